@@ -368,15 +368,25 @@ class StarModel:
                 "status", "result_type", "referee_id", "player_of_the_match_key")
         return self._get("fact_matches_current_detail", build)
 
+    @property
+    def events_once(self) -> DataFrame:
+        """The live event feed with one row per event id.
+
+        Re-sends of an event differ only in ``received_at``; should two copies
+        ever disagree, the earliest delivered copy wins.
+        """
+        def build():
+            cols = ["received_at", "match_id", "team_id", "player_id", "minute", "event_type",
+                    "event_ts"]
+            return first_wins(self.raw["cur_match_events"], ["event_id"], cols)
+        return self._get("events_once", build)
+
     @property
     def _events_resolved(self) -> DataFrame:
         """Current events, one per event id, with match, team and player keys."""
         def build():
-            # Re-sends of an event differ only in received_at; should two copies
-            # ever disagree, the earliest delivered copy wins.
-            cols = ["match_id", "team_id", "player_id", "minute", "event_type"]
-            e = first_wins(self.raw["cur_match_events"].select("event_id", "received_at", *cols),
-                           ["event_id"], ["received_at", *cols]).drop("received_at")
+            e = self.events_once.select("event_id", "match_id", "team_id", "player_id", "minute",
+                                        "event_type")
             matches = self._match_keys(CURRENT).withColumnRenamed("source_match_id", "_mid")
             xw = F.broadcast(self.team_id_crosswalk.where(F.col("team_key").isNotNull())
                              .select("team_id", "team_key"))
