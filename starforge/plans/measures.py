@@ -251,7 +251,9 @@ def evaluate(model: StarModel, measures: Sequence[str], by: Sequence[str] = ("te
         m = MEASURES[name]
         f = m.fact(model)
         if "team_name" in by or "team_name" in where:
-            f = f.where(F.col("team_key").isNotNull()).join(teams, "team_key", "inner")
+            f = f.where(F.col("team_key").isNotNull())
+            if "team_name" not in f.columns:
+                f = f.join(teams, "team_key", "inner")
         for col, val in where.items():
             vals = val if isinstance(val, (list, tuple, set)) else [val]
             f = f.where(F.col(col).isin(*vals))
@@ -264,8 +266,10 @@ def evaluate(model: StarModel, measures: Sequence[str], by: Sequence[str] = ("te
         keys = reduce(lambda a, b: a.unionByName(b),
                       [p.select(*by) for _, p in parts]).distinct()
         out = keys
-        for _, p in parts:
-            out = out.join(p, [out[c].eqNullSafe(p[c]) for c in by], "left").drop(*[p[c] for c in by])
+        for m, p in parts:
+            p = p.select(*[F.col(c).alias(f"_by_{c}") for c in by], m.name)
+            cond = [F.col(c).eqNullSafe(F.col(f"_by_{c}")) for c in by]
+            out = out.join(p, cond, "left").drop(*[f"_by_{c}" for c in by])
     sel = [F.col(c) for c in by]
     for m, _ in parts:
         sel.append(F.coalesce(F.col(m.name), F.lit(0)).cast("long").alias(m.name) if m.zero
