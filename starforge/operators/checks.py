@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CHECK_COLUMNS = ("table_name", "check_type", "column_name", "violations")
@@ -59,3 +59,72 @@ def assert_no_violations(report: DataFrame) -> list[tuple]:
     if bad:
         raise IntegrityError(f"model integrity checks failed: {bad}")
     return bad
+
+
+def constraint_report(tables: dict[str, DataFrame],
+                      unique: Sequence[tuple[str, Sequence[str]]],
+                      not_null: Sequence[tuple[str, str]],
+                      foreign: Sequence[tuple[str, str, str, str]]) -> DataFrame:
+    """Every constraint of a set of tables, evaluated in three shuffles in all.
+
+    ``unique`` lists (table, key columns), ``not_null`` (table, column) and
+    ``foreign`` (child table, column, parent table, parent column).  Key values
+    are compared as text, which is exact for the integer and text keys used
+    here.  All unique checks share one aggregation, all required-column checks
+    another, and all foreign keys one anti join, however many tables there are.
+    """
+    def key_text(cols: Sequence[str]) -> Column:
+        if len(cols) == 1:
+            return F.col(cols[0]).cast("string")
+        return F.to_json(F.struct(*[F.col(c) for c in cols]))
+
+    def has_all(cols: Sequence[str]) -> Column:
+        return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
+
+    keys = reduce(DataFrame.unionByName, [
+        tables[t].where(has_all(cols)).select(F.lit(t).alias("table_name"),
+                                              F.lit(",".join(cols)).alias("column_name"),
+                                              key_text(cols).alias("k"))
+        for t, cols in unique])
+    dup = (keys.groupBy("table_name", "column_name", "k").agg(F.count(F.lit(1)).alias("n"))
+           .groupBy("table_name", "column_name")
+           .agg(F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0)).alias("violations")))
+    unique_rows = (_spec_frame(tables, [(t, ",".join(c)) for t, c in unique])
+                   .join(dup, ["table_name", "column_name"], "left")
+                   .select("table_name", F.lit("unique").alias("check_type"), "column_name",
+                           F.coalesce("violations", F.lit(0)).cast("long").alias("violations")))
+
+    by_table: dict[str, list[str]] = {}
+    for t, c in not_null:
+        by_table.setdefault(t, []).append(c)
+    nulls = reduce(DataFrame.unionByName, [
+        tables[t].select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).isNull().alias("missing"))
+            for c in cols])).alias("x")).select(F.lit(t).alias("table_name"), "x.*")
+        for t, cols in by_table.items()])
+    null_rows = (nulls.groupBy("table_name", "column_name")
+                 .agg(F.count_if("missing").alias("violations"))
+                 .select("table_name", F.lit("not_null").alias("check_type"), "column_name",
+                         F.col("violations").cast("long").alias("violations")))
+
+    children = reduce(DataFrame.unionByName, [
+        tables[c].where(F.col(col).isNotNull()).select(
+            F.lit(c).alias("table_name"), F.lit(col).alias("column_name"),
+            F.lit(f"{p}.{pcol}").alias("parent"), F.col(col).cast("string").alias("k"))
+        for c, col, p, pcol in foreign])
+    parents = reduce(DataFrame.unionByName, [
+        tables[p].where(F.col(pcol).isNotNull()).select(
+            F.lit(f"{p}.{pcol}").alias("parent"), F.col(pcol).cast("string").alias("k"))
+        for p, pcol in sorted({(p, pcol) for _, _, p, pcol in foreign})]).distinct()
+    orphans = (children.join(parents, ["parent", "k"], "left_anti")
+               .groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("violations")))
+    fk_rows = (_spec_frame(tables, [(c, col) for c, col, _, _ in foreign])
+               .join(orphans, ["table_name", "column_name"], "left")
+               .select("table_name", F.lit("foreign_key").alias("check_type"), "column_name",
+                       F.coalesce("violations", F.lit(0)).cast("long").alias("violations")))
+    return unique_rows.unionByName(null_rows).unionByName(fk_rows)
+
+
+def _spec_frame(tables: dict[str, DataFrame], specs: Sequence[tuple[str, str]]) -> DataFrame:
+    spark = next(iter(tables.values())).sparkSession
+    return spark.createDataFrame(list(specs), "table_name string, column_name string")

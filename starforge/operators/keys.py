@@ -17,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark import StorageLevel
 
 _LOW_BITS = 1 << 33
 
@@ -48,6 +49,22 @@ def pin(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _pinned_layout(df: DataFrame, cols: list[Column], partitions: int | None) -> DataFrame:
+    """``df`` range-partitioned and sorted on ``cols``, pinned in the checkpoint folder.
+
+    Sampling the range bounds reads the whole input once and the shuffle reads
+    it again, so the input is cached for the duration: its plan (scans and
+    lookups) runs once.  A lost cache block is recomputed from the same rows,
+    and the pinned layout no longer depends on it.
+    """
+    src = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        laid_out = src.repartitionByRange(_partitions(df, partitions), *cols).sortWithinPartitions(*cols)
+        return pin(laid_out)
+    finally:
+        src.unpersist(blocking=False)
+
+
 def _sort_cols(order: Sequence[Column | str]) -> list[Column]:
     out = []
     for c in order:
@@ -70,8 +87,7 @@ def rank_key(df: DataFrame, order: Sequence[Column | str], name: str,
     distinct keys; identical rows are interchangeable.
     """
     cols = _sort_cols(order)
-    laid_out = df.repartitionByRange(_partitions(df, partitions), *cols).sortWithinPartitions(*cols)
-    pinned = pin(laid_out)
+    pinned = _pinned_layout(df, cols, partitions)
     tagged = (pinned.withColumn("_p", F.spark_partition_id())
               .withColumn("_m", F.monotonically_increasing_id()))
     counts = dict(tagged.groupBy("_p").agg(F.count(F.lit(1)).alias("n")).collect())
@@ -101,8 +117,7 @@ def positions_within(df: DataFrame, group: Sequence[str], order: Sequence[Column
     several range partitions; per (partition, group) counts give offsets.
     """
     cols = [F.col(g) for g in group] + _sort_cols(order)
-    laid_out = df.repartitionByRange(_partitions(df, partitions), *cols).sortWithinPartitions(*cols)
-    pinned = pin(laid_out)
+    pinned = _pinned_layout(df, cols, partitions)
     tagged = (pinned.withColumn("_p", F.spark_partition_id())
               .withColumn("_m", F.monotonically_increasing_id()))
     runs = (tagged.groupBy("_p", *group)

@@ -15,12 +15,11 @@ import json
 import time
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.config import ModelConfig
-from starforge.operators.checks import (CHECK_COLUMNS, IntegrityError, check_foreign_key,
-                                        check_not_null, check_unique, union_checks)
+from starforge.operators.checks import CHECK_COLUMNS, IntegrityError, constraint_report
 from starforge.plans.model import StarModel
 from starforge.sources import storage
 
@@ -70,20 +69,14 @@ FOREIGN_KEYS: tuple[tuple[str, str, str, str], ...] = (
 
 def integrity_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Violation counts of every key, required-column and foreign-key constraint."""
-    parts = []
+    unique, not_null = [], []
     for name, key in MODEL_TABLES:
-        df = tables[name]
-        parts.append(check_unique(df, name, [key]))
-        required = [key] + [c for c in df.columns if c == "source"]
-        if name == "dim_team":
-            parts.append(check_unique(df, name, ["team_name"]))
-            required.append("team_name")
-        if name == "dim_venue":
-            parts.append(check_unique(df, name, ["stadium_name", "city"]))
-        parts.append(check_not_null(df, name, required))
-    for child, col, parent, pcol in FOREIGN_KEYS:
-        parts.append(check_foreign_key(tables[child], child, col, tables[parent], pcol))
-    return union_checks(parts)
+        unique.append((name, [key]))
+        not_null.append((name, key))
+        not_null += [(name, c) for c in tables[name].columns if c == "source"]
+    unique += [("dim_team", ["team_name"]), ("dim_venue", ["stadium_name", "city"])]
+    not_null.append(("dim_team", "team_name"))
+    return constraint_report(tables, unique, not_null, FOREIGN_KEYS)
 
 
 def _report_frame(spark: SparkSession, rows: Sequence) -> DataFrame:
@@ -137,12 +130,16 @@ class ModelBuild:
             if storage.is_complete(self.spark, path):
                 statuses.append((name, "reused"))
                 continue
-            getattr(model, name).write.mode("overwrite").parquet(path)
+            obs = Observation(f"stage_{name}")
+            (getattr(model, name).observe(obs, F.count(F.lit(1)).alias("rows"))
+             .write.mode("overwrite").parquet(path))
             statuses.append((name, "built"))
+            storage.write_text(self.spark, f"{path}.rows", str(obs.get["rows"]))
         staged = {name: self.spark.read.parquet(self.table_path(name)) for name, _ in MODEL_TABLES}
         run_checks(self.spark, staged)
         self.publish()
-        counts = {name: df.count() for name, df in staged.items()}
+        counts = {name: int(storage.read_text(self.spark, f"{self.table_path(name)}.rows") or -1)
+                  for name, _ in MODEL_TABLES}
         rows = [(name, status, counts[name], self.table_path(name)) for name, status in statuses]
         return self.spark.createDataFrame(
             rows, "table_name string, status string, row_count bigint, path string")
