@@ -191,3 +191,31 @@ def live_card_windows(spark: SparkSession, root: str) -> DataFrame:
     table, checkpoint = _job_dirs(spark, "cards", root)
     card_windows(spark, root, table, checkpoint, file_glob="cur_match_events*.parquet")
     return latest_version_table(spark, table, WINDOW_SCHEMA)
+
+
+# Reference SQL (DuckDB, raw feeds as views) of the final tables of the three jobs.
+_FIRST_COPY = """(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY event_id
+    ORDER BY received_at, match_id NULLS LAST, team_id NULLS LAST, player_id NULLS LAST, minute NULLS LAST,
+    event_type NULLS LAST, event_ts NULLS LAST) AS rn FROM cur_match_events) r WHERE rn = 1)"""
+
+INGESTED_EVENTS_SQL = f"""
+SELECT event_id, match_id, team_id, player_id, minute, event_type, event_ts, received_at FROM {_FIRST_COPY} e
+"""
+
+RUNNING_SCORES_SQL = f"""
+SELECT e.match_id, count(*) FILTER (WHERE e.team_id = m.home_team_id) AS home_goals,
+       count(*) FILTER (WHERE e.team_id = m.away_team_id) AS away_goals
+FROM (SELECT * FROM {_FIRST_COPY} f WHERE event_type = 'Goal') e
+LEFT JOIN (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY match_id ORDER BY updated_at DESC) AS rn
+           FROM cur_matches) x WHERE rn = 1) m ON m.match_id = e.match_id
+GROUP BY e.match_id
+"""
+
+CARD_WINDOWS_SQL = f"""
+SELECT to_timestamp(floor(epoch(event_ts) / 900) * 900) AS window_start,
+       to_timestamp(floor(epoch(event_ts) / 900) * 900 + 900) AS window_end,
+       count(*) FILTER (WHERE event_type = 'Yellow Card') AS yellow,
+       count(*) FILTER (WHERE event_type = 'Red Card') AS red
+FROM {_FIRST_COPY} e WHERE event_type IN ('Yellow Card', 'Red Card')
+GROUP BY 1, 2
+"""

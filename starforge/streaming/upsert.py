@@ -82,3 +82,11 @@ def incremental_match_upsert(spark: SparkSession, root: str) -> DataFrame:
     weeks = [r[0] for r in feed.select(week.alias("w")).distinct().orderBy("w").collect()]
     table.merge_all((f"week-{w}", feed.where(week == w)) for w in weeks)
     return table.read()
+
+
+# Reference SQL (DuckDB, raw feeds as views): the table after the whole feed is merged.
+LATEST_MATCHES_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY match_id ORDER BY updated_at DESC) AS rn FROM cur_matches) x
+WHERE rn = 1
+"""
