@@ -42,21 +42,83 @@ def outcome_frame(matches: DataFrame, teams: DataFrame) -> DataFrame:
             .select("match_id", F.to_date("date").alias("match_date"), *FEATURES, label.alias("label")))
 
 
-def fit_and_score(frame: DataFrame, cutoff: dt.date = CUTOFF, reg: float = 0.01) -> DataFrame:
-    """Fit on matches before ``cutoff``; class probabilities of the others."""
-    train = frame.where(F.col("match_date") < F.lit(cutoff))
-    test = frame.where(~(F.col("match_date") < F.lit(cutoff)) | F.col("match_date").isNull())
+def _pipeline(reg: float) -> Pipeline:
     filled = [f"{c}_f" for c in FEATURES]
-    pipeline = Pipeline(stages=[
+    return Pipeline(stages=[
         Imputer(inputCols=list(FEATURES), outputCols=filled, strategy="mean"),
         VectorAssembler(inputCols=filled, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(family="multinomial", regParam=reg, elasticNetParam=0.0, maxIter=100),
     ])
-    fitted = pipeline.fit(train)
+
+
+def _probabilities(scored: DataFrame) -> DataFrame:
     p = vector_to_array(F.col("probability"))
-    return fitted.transform(test).select(
-        "match_id", *[p[i].cast("double").alias(f"p_{name}") for i, name in enumerate(LABELS)])
+    return scored.select("match_id", "label",
+                         *[p[i].cast("double").alias(f"p_{name}") for i, name in enumerate(LABELS)])
+
+
+def _frequencies(train: DataFrame) -> list[float]:
+    counts = dict(train.groupBy("label").count().collect())
+    total = sum(counts.values())
+    return [counts.get(float(k), 0) / total for k in range(len(LABELS))]
+
+
+def _with_frequencies(df: DataFrame, freq: list[float]) -> DataFrame:
+    return df.select("match_id", "label",
+                     *[F.lit(f).cast("double").alias(f"p_{name}") for f, name in zip(freq, LABELS)])
+
+
+def _row_loss(probs: DataFrame) -> F.Column:
+    picked = (F.when(F.col("label") == 0, F.col("p_home")).when(F.col("label") == 1, F.col("p_draw"))
+              .otherwise(F.col("p_away")))
+    return -F.log(F.greatest(picked, F.lit(1e-15)))
+
+
+def log_loss(probs: DataFrame) -> float:
+    """Mean negative log probability of the true label."""
+    return float(probs.agg(F.avg(_row_loss(probs))).first()[0])
+
+
+def _significant_gain(model: DataFrame, base: DataFrame, z: float) -> tuple[bool, float]:
+    """Paired comparison of per-match losses: is the model better by ``z`` standard errors?"""
+    m = model.select("match_id", _row_loss(model).alias("lm"))
+    b = base.select("match_id", _row_loss(base).alias("lb"))
+    d = m.join(b, "match_id").select((F.col("lm") - F.col("lb")).alias("d"))
+    mean, sd, n = d.agg(F.avg("d"), F.stddev_samp("d"), F.count(F.lit(1))).first()
+    if not n or mean is None:
+        return False, 0.0
+    se = (sd or 0.0) / (n ** 0.5)
+    return mean + z * se < 0, mean
+
+
+def fit_and_score(frame: DataFrame, cutoff: dt.date = CUTOFF,
+                  regs: tuple[float, ...] = (0.001, 0.01, 0.1, 1.0), z: float = 2.0) -> DataFrame:
+    """Fit on matches before ``cutoff``; class probabilities of the others.
+
+    The regularisation is chosen on the last fifth of the training dates.  The
+    training label frequencies are a candidate too, and a fitted model replaces
+    them only when its per-match losses on that validation slice are lower by
+    more than ``z`` standard errors: when the features carry no signal, the
+    frequencies are the honest forecast.
+    """
+    train = frame.where(F.col("match_date") < F.lit(cutoff))
+    test = frame.where(~(F.col("match_date") < F.lit(cutoff)) | F.col("match_date").isNull())
+    day = F.datediff(F.col("match_date"), F.lit(dt.date(1970, 1, 1)))
+    split = train.select(day.alias("d")).approxQuantile("d", [0.8], 0.001)[0]
+    fit_part, val = train.where(day < split), train.where(day >= split)
+    base = _with_frequencies(val, _frequencies(fit_part))
+    best_reg, best_gain = None, 0.0
+    for reg in regs:
+        better, gain = _significant_gain(_probabilities(_pipeline(reg).fit(fit_part).transform(val)),
+                                         base, z)
+        if better and gain < best_gain:
+            best_reg, best_gain = reg, gain
+    if best_reg is None:
+        out = _with_frequencies(test, _frequencies(train))
+    else:
+        out = _probabilities(_pipeline(best_reg).fit(train).transform(test))
+    return out.drop("label")
 
 
 def match_outcome_model(spark: SparkSession, root: str) -> DataFrame:
