@@ -52,6 +52,14 @@ CARD_RULES = (
     ("yellow_card", "Yellow"),
 )
 
+# Tables whose size is fixed by their source feeds (teams, stages, editions,
+# venues of the current edition, awards); each is cached once per session.
+SMALL_TABLES = frozenset({
+    "team_name_overrides", "dim_confederation", "dim_tournament", "dim_team", "team_id_crosswalk",
+    "dim_stage", "dim_team_current_attributes", "dim_venue_current_attributes", "manual_awards",
+    "historical_award_winners", "fact_awards",
+})
+
 # Event types of the live feed that the facts select.
 GOAL_EVENTS = ("Goal", "Penalty Shootout Goal")
 SHOOTOUT_GOAL = "Penalty Shootout Goal"
@@ -71,6 +79,7 @@ class StarModel:
         self.raw = RawFeeds(spark, root)
         self.row_counts: dict[str, int] = {}
         self._memo: dict[str, DataFrame] = {}
+        self._locks: dict[str, threading.RLock] = {}
 
     # ------------------------------------------------------------------ cache
     @classmethod
@@ -87,9 +96,35 @@ class StarModel:
             return model
 
     def _get(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        if name not in self._memo:
-            self._memo[name] = build()
-        return self._memo[name]
+        with self._lock_for(name):
+            if name not in self._memo:
+                df = build()
+                if name in SMALL_TABLES:
+                    # Fixed-size and deterministic: cached so that every query of
+                    # the session reads it once; a lost block is simply recomputed.
+                    df = df.cache()
+                self._memo[name] = df
+            return self._memo[name]
+
+    def _lock_for(self, name: str) -> threading.RLock:
+        with self._lock:
+            return self._locks.setdefault(name, threading.RLock())
+
+    def build_all(self, threads: int = 4, names=None) -> None:
+        """Materialise every table, independent ones concurrently.
+
+        Spark runs jobs submitted from several threads side by side, so small
+        dimension jobs no longer leave the cluster idle while they wait in
+        line.  A table's lock makes a dependency build exactly once, whichever
+        thread reaches it first.
+        """
+        from concurrent.futures import ThreadPoolExecutor
+
+        def touch(name: str) -> None:
+            getattr(self, name).write.format("noop").mode("overwrite").save()
+
+        with ThreadPoolExecutor(max_workers=threads) as pool:
+            list(pool.map(touch, names or TABLE_NAMES))
 
     def _keyed(self, name: str, df: DataFrame, order, key: str) -> DataFrame:
         keyed, rows = rank_key(df, order, key)
@@ -531,7 +566,8 @@ class StarModel:
             both = hist.unionByName(manual).join(teams, "team_name", "inner")
             keyed = small_rank_key(both, [source_rank("source"), F.col("tournament_id"),
                                           F.col("award_name").asc_nulls_last(),
-                                          F.col("player_name").asc_nulls_last()], "award_key")
+                                          F.col("player_name").asc_nulls_last(),
+                                          F.col("team_key").asc_nulls_last()], "award_key")
             return keyed.select("award_key", "source", "tournament_id", "award_name",
                                 "player_name", "team_key")
         return self._get("fact_awards", build)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import time
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -107,8 +108,9 @@ class ModelBuild:
     """One build of the model from a raw-feed folder into a warehouse folder."""
 
     def __init__(self, spark: SparkSession, root: str, warehouse: str | None = None,
-                 config: ModelConfig | None = None):
+                 config: ModelConfig | None = None, threads: int = 4):
         self.spark = spark
+        self.threads = threads
         self.root = root
         self.config = config or ModelConfig()
         self.warehouse = warehouse or storage.workspace(spark, "warehouse")
@@ -122,19 +124,12 @@ class ModelBuild:
     def run(self, stop_after: int | None = None) -> DataFrame:
         """Stage every table (reusing finished ones), check, publish; returns the manifest."""
         model = StarModel.open(self.spark, self.root, self.config)
-        statuses = []
-        for i, (name, _) in enumerate(MODEL_TABLES):
-            if stop_after is not None and i >= stop_after:
-                raise BuildInterrupted(f"stopped before {name}")
-            path = self.table_path(name)
-            if storage.is_complete(self.spark, path):
-                statuses.append((name, "reused"))
-                continue
-            obs = Observation(f"stage_{name}")
-            (getattr(model, name).observe(obs, F.count(F.lit(1)).alias("rows"))
-             .write.mode("overwrite").parquet(path))
-            statuses.append((name, "built"))
-            storage.write_text(self.spark, f"{path}.rows", str(obs.get["rows"]))
+        names = [name for name, _ in MODEL_TABLES]
+        todo = names if stop_after is None else names[:stop_after]
+        with ThreadPoolExecutor(max_workers=self.threads) as pool:
+            statuses = list(pool.map(lambda n: (n, self._stage(model, n)), todo))
+        if stop_after is not None and stop_after < len(names):
+            raise BuildInterrupted(f"stopped before {names[stop_after]}")
         staged = {name: self.spark.read.parquet(self.table_path(name)) for name, _ in MODEL_TABLES}
         run_checks(self.spark, staged)
         self.publish()
@@ -144,6 +139,17 @@ class ModelBuild:
         return self.spark.createDataFrame(
             rows, "table_name string, status string, row_count bigint, path string")
 
+    def _stage(self, model: StarModel, name: str) -> str:
+        """Write one table unless a finished copy is staged already."""
+        path = self.table_path(name)
+        if storage.is_complete(self.spark, path):
+            return "reused"
+        obs = Observation(f"stage_{name}")
+        (getattr(model, name).observe(obs, F.count(F.lit(1)).alias("rows"))
+         .write.mode("overwrite").parquet(path))
+        storage.write_text(self.spark, f"{path}.rows", str(obs.get["rows"]))
+        return "built"
+
     def publish(self) -> None:
         doc = {"build_id": self.build_id, "staging": self.staging, "published_at": time.time(),
                "tables": {name: self.table_path(name) for name, _ in MODEL_TABLES}}

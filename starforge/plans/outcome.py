@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
@@ -48,7 +50,7 @@ def _pipeline(reg: float) -> Pipeline:
         Imputer(inputCols=list(FEATURES), outputCols=filled, strategy="mean"),
         VectorAssembler(inputCols=filled, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(family="multinomial", regParam=reg, elasticNetParam=0.0, maxIter=100),
+        LogisticRegression(family="multinomial", regParam=reg, elasticNetParam=0.0, maxIter=40),
     ])
 
 
@@ -93,7 +95,7 @@ def _significant_gain(model: DataFrame, base: DataFrame, z: float) -> tuple[bool
 
 
 def fit_and_score(frame: DataFrame, cutoff: dt.date = CUTOFF,
-                  regs: tuple[float, ...] = (0.001, 0.01, 0.1, 1.0), z: float = 2.0) -> DataFrame:
+                  regs: tuple[float, ...] = (0.01, 0.1, 1.0), z: float = 2.0) -> DataFrame:
     """Fit on matches before ``cutoff``; class probabilities of the others.
 
     The regularisation is chosen on the last fifth of the training dates.  The
@@ -102,6 +104,8 @@ def fit_and_score(frame: DataFrame, cutoff: dt.date = CUTOFF,
     more than ``z`` standard errors: when the features carry no signal, the
     frequencies are the honest forecast.
     """
+    # Every candidate fit reads the frame many times: keep one row per match cached.
+    frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
     train = frame.where(F.col("match_date") < F.lit(cutoff))
     test = frame.where(~(F.col("match_date") < F.lit(cutoff)) | F.col("match_date").isNull())
     day = F.datediff(F.col("match_date"), F.lit(dt.date(1970, 1, 1)))

@@ -33,7 +33,8 @@ def _per_year(model: StarModel, fact: DataFrame, aggs: dict) -> DataFrame:
     t = F.broadcast(model.dim_tournament.select("tournament_id", "year"))
     per_year = per_t.join(t, "tournament_id", "inner").groupBy("year").agg(
         *[F.sum(k).alias(k) for k in aggs])
-    return (F.broadcast(_years(model)).join(per_year, "year", "left")
+    # One row per edition year on both sides: the aggregated side is broadcast.
+    return (_years(model).join(F.broadcast(per_year), "year", "left")
             .select("year", *[F.coalesce(F.col(k), F.lit(0)).cast("long").alias(k) for k in aggs]))
 
 
