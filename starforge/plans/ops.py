@@ -2,9 +2,9 @@
 
 A build writes every modelled table as Parquet into a staging folder named
 after its inputs, reads the staged tables back, checks keys, required columns
-and foreign keys, and only then publishes: it atomically replaces a small
-pointer file naming the staged folder.  Readers go through the pointer, so a
-half-written table is never visible.  Keys are deterministic for equal input,
+and foreign keys, and only then publishes: it adds a new, atomically renamed
+pointer file naming the staged folder, and readers follow the newest pointer,
+so a half-written table is never visible.  Keys are deterministic for equal input,
 so a resumed build keeps every table that finished (its folder carries
 Spark's _SUCCESS marker) and rebuilds only the rest.
 """
@@ -46,6 +46,10 @@ MODEL_TABLES: tuple[tuple[str, str], ...] = (
     ("fact_bookings", "booking_key"),
 )
 
+# Tables whose constraints the integrity report covers: every built table
+# except the literal alias list, which is configuration.
+CHECKED_TABLES = tuple(t for t in MODEL_TABLES if t[0] != "team_name_overrides")
+
 # Foreign keys: (table, column) -> (parent table, parent key).
 FOREIGN_KEYS: tuple[tuple[str, str, str, str], ...] = (
     ("team_id_crosswalk", "team_key", "dim_team", "team_key"),
@@ -71,7 +75,7 @@ FOREIGN_KEYS: tuple[tuple[str, str, str, str], ...] = (
 def integrity_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Violation counts of every key, required-column and foreign-key constraint."""
     unique, not_null = [], []
-    for name, key in MODEL_TABLES:
+    for name, key in CHECKED_TABLES:
         unique.append((name, [key]))
         not_null.append((name, key))
         not_null += [(name, c) for c in tables[name].columns if c == "source"]
@@ -116,7 +120,7 @@ class ModelBuild:
         self.warehouse = warehouse or storage.workspace(spark, "warehouse")
         self.build_id = storage.fingerprint(storage.abs_root(root), repr(self.config.cache_key()))
         self.staging = f"{self.warehouse}/builds/{self.build_id}"
-        self.pointer = f"{self.warehouse}/published.json"
+        self.pointers = f"{self.warehouse}/published"
 
     def table_path(self, name: str) -> str:
         return f"{self.staging}/{name}"
@@ -133,7 +137,7 @@ class ModelBuild:
         staged = {name: self.spark.read.parquet(self.table_path(name)) for name, _ in MODEL_TABLES}
         run_checks(self.spark, staged)
         self.publish()
-        counts = {name: int(storage.read_text(self.spark, f"{self.table_path(name)}.rows") or -1)
+        counts = {name: int(storage.read_text(self.spark, f"{self.table_path(name)}/_rows") or -1)
                   for name, _ in MODEL_TABLES}
         rows = [(name, status, counts[name], self.table_path(name)) for name, status in statuses]
         return self.spark.createDataFrame(
@@ -147,20 +151,21 @@ class ModelBuild:
         obs = Observation(f"stage_{name}")
         (getattr(model, name).observe(obs, F.count(F.lit(1)).alias("rows"))
          .write.mode("overwrite").parquet(path))
-        storage.write_text(self.spark, f"{path}.rows", str(obs.get["rows"]))
+        storage.write_text(self.spark, f"{path}/_rows", str(obs.get["rows"]))
         return "built"
 
     def publish(self) -> None:
         doc = {"build_id": self.build_id, "staging": self.staging, "published_at": time.time(),
                "tables": {name: self.table_path(name) for name, _ in MODEL_TABLES}}
-        storage.write_text(self.spark, self.pointer, json.dumps(doc))
+        storage.write_text(self.spark, f"{self.pointers}/{time.time_ns():020d}.json", json.dumps(doc))
 
 
 def published_tables(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
-    """The tables of the last published build of ``warehouse``."""
-    doc = storage.read_text(spark, f"{warehouse}/published.json")
-    if doc is None:
+    """The tables of the newest published build of ``warehouse``."""
+    names = [n for n in storage.list_names(spark, f"{warehouse}/published") if n.endswith(".json")]
+    if not names:
         return {}
+    doc = storage.read_text(spark, f"{warehouse}/published/{max(names)}")
     return {name: spark.read.parquet(path) for name, path in json.loads(doc)["tables"].items()}
 
 
@@ -182,6 +187,6 @@ def restart_model_build(spark: SparkSession, root: str) -> DataFrame:
         build.run(stop_after=len(MODEL_TABLES) // 2)
     except BuildInterrupted:
         pass
-    if storage.read_text(spark, build.pointer) is not None:
+    if published_tables(spark, build.warehouse):
         raise RuntimeError("a stopped build must not publish")
     return build.run().withColumn("published", F.lit(True))

@@ -50,17 +50,21 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: a temporary file renamed into place."""
+def write_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small text file atomically: written aside, then renamed into place.
+
+    An existing file is never replaced; the call returns False instead, so
+    callers that publish new states write new names (versioned files).
+    """
     fs, p = _fs(spark, path)
+    if fs.exists(p):
+        return False
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(path + ".__writing__")
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    return bool(fs.rename(tmp, p))
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

@@ -15,3 +15,14 @@ def test_table_matches_reference_sql(spark, scale, table):
     root = data_root(scale)
     model = StarModel.open(spark, root)
     assert_same(getattr(model, table), duck(root), table_sql(table))
+
+
+def test_as_written_scope_keeps_historical_spellings(spark):
+    from starforge.config import ModelConfig
+    root = data_root("sf0.01")
+    merged = StarModel.open(spark, root).dim_team
+    as_written = StarModel.open(spark, root, ModelConfig(alias_scope="as_written")).dim_team
+    names = {r["team_name"] for r in as_written.collect()}
+    assert {"West Valdoria", "East Valdoria", "Zembaru", "Zembaru DR"} <= names
+    assert "West Valdoria" not in {r["team_name"] for r in merged.collect()}
+    assert as_written.count() == merged.count() + 3

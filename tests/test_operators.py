@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.exprs import (collapse_flags, flag_to_bool, full_name,
                                        parse_stoppage_minute, presence_flag, score_text)
-from starforge.operators.checks import constraint_report
+from starforge.operators.checks import check_counts, constraint_report
 from starforge.operators.conform import (first_wins, latest_version, new_members, resolve_alias,
                                          scope_filter)
 from starforge.operators.keys import positions_within, rank_key
@@ -114,3 +114,11 @@ def test_constraint_report_counts_violations(spark):
 def test_score_text(spark):
     df = spark.createDataFrame([(2, 1), (None, 1)], "h int, a int")
     assert _values(df.select(score_text("h", "a").alias("s")), "s") == ["2 - 1", None]
+
+
+def test_check_counts_reports_missing_groups(spark):
+    actual = spark.createDataFrame([("Goal", 3), ("Assist", 2)], "event_type string, actual long")
+    expected = spark.createDataFrame([("Goal", 3), ("Red Card", 1)], "event_type string, expected long")
+    got = {r["event_type"]: (r["actual"], r["expected"], r["matches"])
+           for r in check_counts(actual, expected, ["event_type"]).collect()}
+    assert got == {"Goal": (3, 3, True), "Assist": (2, 0, False), "Red Card": (0, 1, False)}
