@@ -374,6 +374,18 @@ SELECT metric, source, value FROM (
       WHERE player_key IS NULL)) x
 """, ("src", "fact_matches", "fact_goals", "fact_bookings", "fact_match_events_current")),
     "dim_referee_current": ("SELECT * FROM dim_referee_current", ("dim_referee_current",)),
+    "team_cards_by_year": ("""
+SELECT d.team_name, b.year, b.card_type, count(*) AS cards FROM bookings_with_year b
+JOIN dim_team d ON d.team_key = b.team_key GROUP BY d.team_name, b.year, b.card_type
+""", ("bookings_with_year", "dim_team")),
+    "venue_goal_rates": ("""
+SELECT v.stadium_name, v.city, count(*) AS matches, sum(m.home_score + m.away_score) AS goals,
+       avg(m.home_score + m.away_score) AS goals_per_match, a.capacity, a.elevation_meters
+FROM fact_matches m JOIN fact_matches_current_detail d ON d.match_key = m.match_key AND d.status = 'Completed'
+JOIN dim_venue v ON v.venue_key = m.venue_key
+LEFT JOIN dim_venue_current_attributes a ON a.venue_key = m.venue_key
+WHERE m.source = 'current' GROUP BY v.venue_key, v.stadium_name, v.city, a.capacity, a.elevation_meters
+""", ("fact_matches", "fact_matches_current_detail", "dim_venue", "dim_venue_current_attributes")),
 }
 
 REPORT_CTES["gm"] = ("""

@@ -355,3 +355,34 @@ def referee_card_rates_from(model: StarModel) -> DataFrame:
 def referee_card_rates(model: StarModel) -> DataFrame:
     """Cards shown per completed match for each referee id, from the event feed."""
     return referee_card_rates_from(model)
+
+
+@model_job
+def team_cards_by_year(model: StarModel) -> DataFrame:
+    """Cards per team, edition year and card type, to follow discipline across editions."""
+    per_match = model.fact_bookings.groupBy("match_key", "team_key", "card_type").agg(
+        F.count(F.lit(1)).alias("cards"))
+    matches = model.fact_matches.select("match_key", "tournament_id")
+    t = F.broadcast(model.dim_tournament.select("tournament_id", "year"))
+    teams = F.broadcast(model.dim_team.select("team_key", "team_name"))
+    return (per_match.join(matches, "match_key", "inner").join(t, "tournament_id", "inner")
+            .groupBy("team_key", "year", "card_type").agg(F.sum("cards").cast("long").alias("cards"))
+            .join(teams, "team_key", "inner")
+            .select("team_name", "year", "card_type", "cards"))
+
+
+@model_job
+def venue_goal_rates(model: StarModel) -> DataFrame:
+    """Goals per completed current match at each venue, beside capacity and elevation."""
+    done = model.fact_matches_current_detail.where(F.col("status") == "Completed").select("match_key")
+    m = (model.fact_matches.where((F.col("source") == CURRENT) & F.col("venue_key").isNotNull())
+         .join(done, "match_key", "left_semi"))
+    per_venue = m.groupBy("venue_key").agg(
+        F.count(F.lit(1)).cast("long").alias("matches"),
+        F.sum(F.col("home_score") + F.col("away_score")).cast("long").alias("goals"),
+        F.avg(F.col("home_score") + F.col("away_score")).cast("double").alias("goals_per_match"))
+    v = model.dim_venue.select("venue_key", "stadium_name", "city")
+    a = model.dim_venue_current_attributes.select("venue_key", "capacity", "elevation_meters")
+    return (per_venue.join(v, "venue_key", "inner").join(a, "venue_key", "left")
+            .select("stadium_name", "city", "matches", "goals", "goals_per_match", "capacity",
+                    "elevation_meters"))
