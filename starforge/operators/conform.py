@@ -90,3 +90,19 @@ def new_members(candidates: DataFrame, dim: DataFrame, on: str) -> DataFrame:
     """Candidates whose ``on`` value is not yet in ``dim`` (NULL candidates drop, as NOT IN)."""
     return (candidates.where(F.col(on).isNotNull())
             .join(dim.select(on).where(F.col(on).isNotNull()), on, "left_anti"))
+
+
+# Largest table, in rows, that joins may copy to every executor.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, rows: int | None = None,
+                       limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """A broadcast hint for a join side whose row count is checked to be under ``limit``.
+
+    Larger sides get no hint, so the planner shuffles both sides (or adaptive
+    execution broadcasts at run time when the measured size allows).
+    ``rows`` passes a count already known; otherwise the side is counted.
+    """
+    n = df.count() if rows is None else rows
+    return F.broadcast(df) if n <= limit else df

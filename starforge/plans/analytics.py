@@ -59,7 +59,7 @@ def head_to_head(model: StarModel) -> DataFrame:
 def host_advantage(model: StarModel) -> DataFrame:
     """Win, draw and loss rates of host sides against all others, historical editions."""
     s = _played_sides(model).where(F.col("source") == HISTORICAL)
-    t = F.broadcast(model.dim_tournament.select("tournament_id", "host_country"))
+    t = model.bounded("dim_tournament", model.dim_tournament.select("tournament_id", "host_country"))
     hosts = F.transform(F.split(F.col("host_country"), ", "), lambda x: F.trim(x))
     s = s.join(t, "tournament_id", "inner").withColumn(
         "is_host", F.coalesce(F.array_contains(hosts, F.col("team_name")), F.lit(False)))
@@ -147,7 +147,7 @@ def _men_goals(model: StarModel) -> DataFrame:
          .where(scope_filter("tournament_name", cfg.include_pattern, cfg.exclude_pattern))
          .select("tournament_id"))
     m = (model.raw["hist_matches"].select("match_id", "tournament_id")
-         .join(F.broadcast(t), "tournament_id", "left_semi"))
+         .join(model.bounded("hist_tournaments", t), "tournament_id", "left_semi"))
     g = (model.raw["hist_goals"].select("goal_id", "match_id", "player_id", "own_goal")
          .where(~F.col("own_goal").eqNullSafe(F.lit(1))))
     return g.join(m, "match_id", "inner")
@@ -182,7 +182,7 @@ def current_scorer_leaderboard(model: StarModel) -> DataFrame:
     per = per.where(F.col("goals") + F.col("assists") >= 1).join(players, "player_key", "inner")
     order = [F.col("goals").desc(), F.col("assists").desc(), F.col("raw_player_id").asc()]
     top = per.orderBy(*order).limit(20)
-    teams = F.broadcast(model.dim_team.select("team_key", "team_name"))
+    teams = model.bounded("dim_team", model.dim_team.select("team_key", "team_name"))
     return (top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
             .join(teams, "team_key", "left")
             .select("position", "raw_player_id", "player_name", "team_name",
@@ -198,7 +198,7 @@ def squad_value_by_team(model: StarModel) -> DataFrame:
         F.count("market_value_eur").cast("long").alias("valued_players"),
         F.sum("market_value_eur").cast("long").alias("total_value"),
         F.max("market_value_eur").cast("long").alias("max_value"))
-    teams = F.broadcast(model.dim_team.select("team_key", "team_name"))
+    teams = model.bounded("dim_team", model.dim_team.select("team_key", "team_name"))
     return p.join(teams, "team_key", "inner").select("team_name", "players", "valued_players",
                                                      "total_value", "max_value")
 
@@ -206,7 +206,7 @@ def squad_value_by_team(model: StarModel) -> DataFrame:
 @model_job
 def group_standings(model: StarModel) -> DataFrame:
     """Group tables of the current edition from completed group-stage matches."""
-    stages = F.broadcast(model.raw["cur_stages"].where(F.col("stage_name") == "Group Stage")
+    stages = model.bounded("cur_stages", model.raw["cur_stages"].where(F.col("stage_name") == "Group Stage")
                          .select("stage_id"))
     m = (model.latest_cur_matches.where(F.col("status") == "Completed")
          .join(stages, "stage_id", "left_semi"))
@@ -224,7 +224,7 @@ def group_standings(model: StarModel) -> DataFrame:
         F.sum("gf").alias("goals_for"), F.sum("ga").alias("goals_against"))
     teams = model.raw["cur_teams"].select("team_id", "team_name", "group_letter")
     cols = ["played", "wins", "draws", "losses", "goals_for", "goals_against"]
-    t = F.broadcast(teams).join(agg, "team_id", "left").select(
+    t = model.bounded("cur_teams", teams).join(agg, "team_id", "left").select(
         "group_letter", "team_name", *[F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c) for c in cols])
     t = t.withColumn("goal_difference", (F.col("goals_for") - F.col("goals_against")).cast("int")) \
          .withColumn("points", (3 * F.col("wins") + F.col("draws")).cast("int"))
@@ -306,7 +306,7 @@ def score_goal_mismatch(model: StarModel) -> DataFrame:
 @model_job
 def conformance_check(model: StarModel) -> DataFrame:
     """Per alias: whether its source spelling survived as a team and its target exists."""
-    names = F.broadcast(model.dim_team.select("team_name"))
+    names = model.bounded("dim_team", model.dim_team.select("team_name"))
     a = model.team_name_overrides
     src = names.select(F.col("team_name").alias("source_name"), F.lit(True).alias("source_survives"))
     tgt = names.select(F.col("team_name").alias("canonical_name"),
@@ -408,7 +408,7 @@ def elo_ratings(model: StarModel) -> DataFrame:
         F.col("home_team_key").isNotNull() & F.col("away_team_key").isNotNull() &
         (F.col("home_team_key") != F.col("away_team_key")))
     table = elo_table(model.spark, m)
-    teams = F.broadcast(model.dim_team.select("team_key", "team_name"))
+    teams = model.bounded("dim_team", model.dim_team.select("team_key", "team_name"))
     return table.join(teams, "team_key", "inner").select("team_name", "rating", "matches")
 
 

@@ -23,7 +23,7 @@ from starforge.plans.model import StarModel, model_job
 
 def _per_team(model: StarModel, agg: DataFrame, cols: Sequence[str], zero: bool = True) -> DataFrame:
     """Every dim_team team with the aggregated columns; missing counts become 0."""
-    teams = F.broadcast(model.dim_team.select("team_key", "team_name"))
+    teams = model.bounded("dim_team", model.dim_team.select("team_key", "team_name"))
     out = teams.join(agg, "team_key", "left")
     sel = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) if zero else F.col(c) for c in cols]
     return out.select("team_name", *sel)
@@ -52,7 +52,7 @@ def _played_agg(model: StarModel) -> DataFrame:
 
 
 def _titles_agg(model: StarModel) -> DataFrame:
-    teams = F.broadcast(model.dim_team.select("team_key", F.col("team_name").alias("winner")))
+    teams = model.bounded("dim_team", model.dim_team.select("team_key", F.col("team_name").alias("winner")))
     return (model.dim_tournament.join(teams, "winner", "inner").groupBy("team_key")
             .agg(F.count(F.lit(1)).alias("titles")))
 
@@ -131,7 +131,7 @@ def avg_possession(model: StarModel) -> DataFrame:
     """Mean possession share per team over its current-edition stat rows."""
     s = model.fact_match_team_stats_current.groupBy("team_key").agg(
         F.avg(F.col("possession_pct").cast("double")).alias("avg_possession"))
-    teams = F.broadcast(model.dim_team.select("team_key", "team_name"))
+    teams = model.bounded("dim_team", model.dim_team.select("team_key", "team_name"))
     return teams.join(s, "team_key", "inner").select("team_name", "avg_possession")
 
 
@@ -143,7 +143,7 @@ def avg_shots_per_match(model: StarModel) -> DataFrame:
     s = per_match.groupBy("team_key").agg(
         F.try_divide(F.sum("shots").cast("double"), F.count(F.lit(1)).cast("double"))
         .alias("avg_shots"))
-    teams = F.broadcast(model.dim_team.select("team_key", "team_name"))
+    teams = model.bounded("dim_team", model.dim_team.select("team_key", "team_name"))
     return teams.join(s, "team_key", "inner").select("team_name", "avg_shots")
 
 
@@ -165,7 +165,7 @@ def avg_xg_per_match(model: StarModel) -> DataFrame:
     s = (_detail_sides(model).where(F.col("home_xg").isNotNull() & F.col("away_xg").isNotNull())
          .groupBy("team_key")
          .agg(F.avg((F.col("home_xg") + F.col("away_xg")).cast("double")).alias("avg_xg")))
-    teams = F.broadcast(model.dim_team.select("team_key", "team_name"))
+    teams = model.bounded("dim_team", model.dim_team.select("team_key", "team_name"))
     return teams.join(s, "team_key", "inner").select("team_name", "avg_xg")
 
 
@@ -175,7 +175,7 @@ def total_xg_and_goals(model: StarModel) -> DataFrame:
     s = _detail_sides(model).groupBy("team_key").agg(
         F.sum(F.col("home_xg") + F.col("away_xg")).cast("double").alias("total_xg"),
         F.sum(F.col("home_score") + F.col("away_score")).cast("long").alias("total_goals"))
-    teams = F.broadcast(model.dim_team.select("team_key", "team_name"))
+    teams = model.bounded("dim_team", model.dim_team.select("team_key", "team_name"))
     return teams.join(s, "team_key", "inner").select("team_name", "total_xg", "total_goals")
 
 
@@ -245,7 +245,7 @@ def evaluate(model: StarModel, measures: Sequence[str], by: Sequence[str] = ("te
     grouping columns, so facts never multiply each other's rows.
     """
     where = dict(where or {})
-    teams = F.broadcast(model.dim_team.select("team_key", "team_name"))
+    teams = model.bounded("dim_team", model.dim_team.select("team_key", "team_name"))
     parts = []
     for name in measures:
         m = MEASURES[name]

@@ -27,10 +27,10 @@ from pyspark.sql import types as T
 from starforge.config import CURRENT, HISTORICAL, MANUAL, ModelConfig
 from starforge.functions.exprs import (cast_date, collapse_flags, flag_to_bool, full_name,
                                        parse_stoppage_minute, presence_flag)
-from starforge.operators.conform import (first_wins, latest_version, new_members, one_per_key,
+from starforge.operators.conform import (broadcast_if_small, first_wins, latest_version, new_members, one_per_key,
                                          resolve_alias, scope_filter)
 from starforge.operators.keys import rank_key, small_rank_key
-from starforge.sources.feeds import RawFeeds
+from starforge.sources.feeds import FEED_SCHEMAS, RawFeeds
 
 DEC = T.DecimalType(18, 6)
 
@@ -126,6 +126,17 @@ class StarModel:
         with ThreadPoolExecutor(max_workers=threads) as pool:
             list(pool.map(touch, names or TABLE_NAMES))
 
+    def size_of(self, name: str) -> int:
+        """Rows of a modelled table or raw feed, counted once per session."""
+        if name not in self.row_counts:
+            df = self.raw[name] if name in FEED_SCHEMAS else getattr(self, name)
+            self.row_counts[name] = df.count()
+        return self.row_counts[name]
+
+    def bounded(self, name: str, df: DataFrame) -> DataFrame:
+        """``df``, a projection of table or feed ``name``, hinted for broadcast when small."""
+        return broadcast_if_small(df, rows=self.size_of(name))
+
     def _keyed(self, name: str, df: DataFrame, order, key: str) -> DataFrame:
         keyed, rows = rank_key(df, order, key)
         self.row_counts[name] = rows
@@ -210,7 +221,7 @@ class StarModel:
         def build():
             t = self.raw["cur_teams"].select(
                 "team_id", "team_name", self.canonical("team_name").alias("canonical_name"))
-            dim = F.broadcast(self.dim_team.select(F.col("team_name").alias("canonical_name"),
+            dim = self.bounded("dim_team", self.dim_team.select(F.col("team_name").alias("canonical_name"),
                                                    "team_key"))
             return t.join(dim, "canonical_name", "left").select(
                 "team_id", "team_name", "canonical_name", "team_key")
@@ -253,7 +264,7 @@ class StarModel:
             t = self.raw["cur_teams"].select("team_id", "fifa_code", "group_letter",
                                              "fifa_ranking_pre_tournament", "elo_rating",
                                              "manager_name")
-            xw = F.broadcast(self.team_id_crosswalk.where(F.col("team_key").isNotNull())
+            xw = self.bounded("team_id_crosswalk", self.team_id_crosswalk.where(F.col("team_key").isNotNull())
                              .select("team_id", "team_key"))
             return t.join(xw, "team_id", "inner").select(
                 "team_key", "fifa_code", "group_letter", "fifa_ranking_pre_tournament",
@@ -306,7 +317,7 @@ class StarModel:
     def dim_player_current(self) -> DataFrame:
         def build():
             p = one_per_key(self.raw["cur_squads_and_players"], ["player_id"])
-            xw = F.broadcast(self.team_id_crosswalk.where(F.col("team_key").isNotNull())
+            xw = self.bounded("team_id_crosswalk", self.team_id_crosswalk.where(F.col("team_key").isNotNull())
                              .select("team_id", "team_key"))
             p = p.join(xw, "team_id", "inner").select(
                 F.col("player_id").alias("raw_player_id"), "team_key", "player_name", "position",
@@ -322,7 +333,7 @@ class StarModel:
         """Both sources' matches with resolved keys and the current-only detail columns."""
         def build():
             tourn = self.dim_tournament.select("tournament_id")
-            h = (self.raw["hist_matches"].join(F.broadcast(tourn), "tournament_id", "left_semi")
+            h = (self.raw["hist_matches"].join(self.bounded("dim_tournament", tourn), "tournament_id", "left_semi")
                  .select(F.lit(HISTORICAL).alias("source"),
                          F.col("match_id").alias("source_match_id"), "tournament_id",
                          cast_date("match_date").alias("match_date"), "stage_name",
@@ -338,12 +349,12 @@ class StarModel:
                          ("result_type", "string"), ("referee_id", "long"),
                          ("player_of_the_match_id", "long")):
                 h = h.withColumn(c, F.lit(None).cast(t))
-            stages = F.broadcast(self.raw["cur_stages"].select("stage_id", "stage_name"))
-            venues = F.broadcast(self.raw["cur_venues"].select("venue_id", "stadium_name", "city"))
+            stages = self.bounded("cur_stages", self.raw["cur_stages"].select("stage_id", "stage_name"))
+            venues = self.bounded("cur_venues", self.raw["cur_venues"].select("venue_id", "stadium_name", "city"))
             xw = self.team_id_crosswalk
-            home = F.broadcast(xw.select(F.col("team_id").alias("home_team_id"),
+            home = self.bounded("team_id_crosswalk", xw.select(F.col("team_id").alias("home_team_id"),
                                          F.col("canonical_name").alias("home_name")))
-            away = F.broadcast(xw.select(F.col("team_id").alias("away_team_id"),
+            away = self.bounded("team_id_crosswalk", xw.select(F.col("team_id").alias("away_team_id"),
                                          F.col("canonical_name").alias("away_name")))
             c = (self.latest_cur_matches
                  .join(stages, "stage_id", "left").join(venues, "venue_id", "left")
@@ -360,19 +371,18 @@ class StarModel:
                          "home_penalty_score", "away_penalty_score", "status", "result_type",
                          "referee_id", "player_of_the_match_id"))
             both = h.unionByName(c)
-            stage = F.broadcast(self.dim_stage.where(F.col("stage_name").isNotNull())
+            stage = self.bounded("dim_stage", self.dim_stage.where(F.col("stage_name").isNotNull())
                                 .select("stage_name", "stage_key"))
             venue = self.dim_venue.where(F.col("city").isNotNull()).select(
                 "stadium_name", "city", "venue_key")
-            if self.row_counts.get("dim_venue", 0) <= 1_000_000:
-                venue = F.broadcast(venue)
+            venue = self.bounded("dim_venue", venue)
             teams = self.dim_team.select("team_name", "team_key")
             both = (both.join(stage, "stage_name", "left")
                     .join(venue, ["stadium_name", "city"], "left")
-                    .join(F.broadcast(teams.select(F.col("team_name").alias("home_name"),
+                    .join(self.bounded("dim_team", teams.select(F.col("team_name").alias("home_name"),
                                                    F.col("team_key").alias("home_team_key"))),
                           "home_name", "left")
-                    .join(F.broadcast(teams.select(F.col("team_name").alias("away_name"),
+                    .join(self.bounded("dim_team", teams.select(F.col("team_name").alias("away_name"),
                                                    F.col("team_key").alias("away_team_key"))),
                           "away_name", "left")
                     .drop("stage_name", "stadium_name", "city", "home_name", "away_name"))
@@ -423,7 +433,7 @@ class StarModel:
             e = self.events_once.select("event_id", "match_id", "team_id", "player_id", "minute",
                                         "event_type")
             matches = self._match_keys(CURRENT).withColumnRenamed("source_match_id", "_mid")
-            xw = F.broadcast(self.team_id_crosswalk.where(F.col("team_key").isNotNull())
+            xw = self.bounded("team_id_crosswalk", self.team_id_crosswalk.where(F.col("team_key").isNotNull())
                              .select("team_id", "team_key"))
             players = self.dim_player_current.select(
                 F.col("raw_player_id").alias("player_id"), "player_key")
@@ -444,7 +454,7 @@ class StarModel:
     def fact_goals(self) -> DataFrame:
         def build():
             g = one_per_key(self.raw["hist_goals"], ["goal_id"])
-            teams = F.broadcast(self.dim_team.select("team_name", "team_key"))
+            teams = self.bounded("dim_team", self.dim_team.select("team_name", "team_key"))
             hist = (g.select("goal_id", "match_id",
                              self.hist_team_name("team_name").alias("team_name"),
                              full_name("given_name", "family_name").alias("player_name"),
@@ -474,7 +484,7 @@ class StarModel:
     def fact_bookings(self) -> DataFrame:
         def build():
             b = one_per_key(self.raw["hist_bookings"], ["booking_id"])
-            teams = F.broadcast(self.dim_team.select("team_name", "team_key"))
+            teams = self.bounded("dim_team", self.dim_team.select("team_name", "team_key"))
             card = collapse_flags([(F.col(c) == 1, label) for c, label in CARD_RULES])
             hist = (b.select("booking_id", "match_id",
                              self.canonical("team_name").alias("team_name"),
@@ -504,7 +514,7 @@ class StarModel:
         def build():
             s = one_per_key(self.raw["cur_match_team_stats"], ["match_id", "team_id"])
             matches = self._match_keys(CURRENT).withColumnRenamed("source_match_id", "_mid")
-            xw = F.broadcast(self.team_id_crosswalk.where(F.col("team_key").isNotNull())
+            xw = self.bounded("team_id_crosswalk", self.team_id_crosswalk.where(F.col("team_key").isNotNull())
                              .select("team_id", "team_key"))
             s = (s.join(matches, F.col("match_id").cast("string") == F.col("_mid"), "inner")
                  .join(xw, "team_id", "inner")
@@ -553,8 +563,8 @@ class StarModel:
     @property
     def fact_awards(self) -> DataFrame:
         def build():
-            teams = F.broadcast(self.dim_team.select("team_name", "team_key"))
-            tourn = F.broadcast(self.dim_tournament.select("tournament_id"))
+            teams = self.bounded("dim_team", self.dim_team.select("team_name", "team_key"))
+            tourn = self.bounded("dim_tournament", self.dim_tournament.select("tournament_id"))
             hist = (self.historical_award_winners.join(tourn, "tournament_id", "left_semi")
                     .select(F.lit(HISTORICAL).alias("source"), "tournament_id", "award_name",
                             "player_name", self.canonical("team_name").alias("team_name")))
@@ -578,7 +588,7 @@ class StarModel:
         """Each match as two side rows, so one team filter covers both roles."""
         def build():
             m = self.fact_matches
-            names = F.broadcast(self.dim_team.select("team_key", "team_name"))
+            names = self.bounded("dim_team", self.dim_team.select("team_key", "team_name"))
             m = (m.join(names.select(F.col("team_key").alias("home_team_key"),
                                      F.col("team_name").alias("home_name")), "home_team_key", "left")
                  .join(names.select(F.col("team_key").alias("away_team_key"),

@@ -19,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.operators.conform import latest_version
+from starforge.operators.conform import broadcast_if_small, latest_version
 from starforge.sources.feeds import read_feed
 
 CUTOFF = dt.date(2026, 7, 9)
@@ -34,10 +34,11 @@ def outcome_frame(matches: DataFrame, teams: DataFrame) -> DataFrame:
         F.col("away_score").isNotNull())
     t = teams.select("team_id", F.col("elo_rating").cast("double").alias("elo"),
                      F.col("fifa_ranking_pre_tournament").cast("double").alias("rank"))
-    home = F.broadcast(t.select(F.col("team_id").alias("home_team_id"),
-                                F.col("elo").alias("home_elo"), F.col("rank").alias("home_rank")))
-    away = F.broadcast(t.select(F.col("team_id").alias("away_team_id"),
-                                F.col("elo").alias("away_elo"), F.col("rank").alias("away_rank")))
+    t = broadcast_if_small(t)
+    home = t.select(F.col("team_id").alias("home_team_id"),
+                    F.col("elo").alias("home_elo"), F.col("rank").alias("home_rank"))
+    away = t.select(F.col("team_id").alias("away_team_id"),
+                    F.col("elo").alias("away_elo"), F.col("rank").alias("away_rank"))
     label = (F.when(F.col("home_score") > F.col("away_score"), 0)
              .when(F.col("home_score") == F.col("away_score"), 1).otherwise(2)).cast("double")
     return (m.join(home, "home_team_id", "left").join(away, "away_team_id", "left")

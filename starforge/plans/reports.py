@@ -30,11 +30,12 @@ def _per_tournament(model: StarModel, fact: DataFrame, aggs: dict) -> DataFrame:
 
 def _per_year(model: StarModel, fact: DataFrame, aggs: dict) -> DataFrame:
     per_t = _per_tournament(model, fact, aggs)
-    t = F.broadcast(model.dim_tournament.select("tournament_id", "year"))
+    t = model.bounded("dim_tournament", model.dim_tournament.select("tournament_id", "year"))
     per_year = per_t.join(t, "tournament_id", "inner").groupBy("year").agg(
         *[F.sum(k).alias(k) for k in aggs])
-    # One row per edition year on both sides: the aggregated side is broadcast.
-    return (_years(model).join(F.broadcast(per_year), "year", "left")
+    # One row per edition year on both sides: the aggregated side is no larger
+    # than the edition dimension.
+    return (_years(model).join(model.bounded("dim_tournament", per_year), "year", "left")
             .select("year", *[F.coalesce(F.col(k), F.lit(0)).cast("long").alias(k) for k in aggs]))
 
 
@@ -77,7 +78,7 @@ def top_teams_by_wins(model: StarModel) -> DataFrame:
 def matches_by_host(model: StarModel) -> DataFrame:
     """Matches per host label of their edition; joint hosts stay one label."""
     per_t = model.fact_matches.groupBy("tournament_id").agg(F.count(F.lit(1)).alias("matches"))
-    t = F.broadcast(model.dim_tournament.select("tournament_id", "host_country"))
+    t = model.bounded("dim_tournament", model.dim_tournament.select("tournament_id", "host_country"))
     return (per_t.join(t, "tournament_id", "inner").groupBy("host_country")
             .agg(F.sum("matches").cast("long").alias("matches")))
 
@@ -85,7 +86,7 @@ def matches_by_host(model: StarModel) -> DataFrame:
 @model_job
 def team_summary(model: StarModel) -> DataFrame:
     """Played, wins, draws, losses and titles per team."""
-    teams = F.broadcast(model.dim_team.select("team_key", "team_name"))
+    teams = model.bounded("dim_team", model.dim_team.select("team_key", "team_name"))
     out = (teams.join(M._played_agg(model), "team_key", "left")
            .join(M._wdl_agg(model), "team_key", "left")
            .join(M._titles_agg(model), "team_key", "left"))
@@ -157,7 +158,7 @@ def cards_by_year(model: StarModel) -> DataFrame:
 def cards_by_team(model: StarModel) -> DataFrame:
     """Cards per team and card type; a booking without a type is its own group."""
     c = model.fact_bookings.groupBy("team_key", "card_type").agg(F.count(F.lit(1)).alias("cards"))
-    teams = F.broadcast(model.dim_team.select("team_key", "team_name"))
+    teams = model.bounded("dim_team", model.dim_team.select("team_key", "team_name"))
     return c.join(teams, "team_key", "inner").select("team_name", "card_type",
                                                      F.col("cards").cast("long").alias("cards"))
 
@@ -168,7 +169,7 @@ def cards_by_source(model: StarModel) -> DataFrame:
     per_match = model.fact_bookings.groupBy("match_key", "source").agg(
         F.count(F.lit(1)).alias("cards"))
     matches = model.fact_matches.select("match_key", "tournament_id")
-    t = F.broadcast(model.dim_tournament.select("tournament_id", "year"))
+    t = model.bounded("dim_tournament", model.dim_tournament.select("tournament_id", "year"))
     return (per_match.join(matches, "match_key", "inner").join(t, "tournament_id", "inner")
             .groupBy("year", "source").agg(F.sum("cards").cast("long").alias("cards")))
 
@@ -188,7 +189,7 @@ def edition_awards(model: StarModel) -> DataFrame:
     """Manual current-edition awards whose canonical team is a modelled team."""
     a = model.manual_awards
     team = model.canonical("team_name") if model.config.alias_scope == "all" else F.col("team_name")
-    teams = F.broadcast(model.dim_team.select("team_name"))
+    teams = model.bounded("dim_team", model.dim_team.select("team_name"))
     return (a.select("award_name", "player_name", team.alias("team_name"), "tournament_id")
             .join(teams, "team_name", "left_semi")
             .select("award_name", "player_name", "team_name", "tournament_id"))
@@ -202,7 +203,7 @@ def edition_kpis(model: StarModel) -> DataFrame:
         F.count_if(F.col("penalty_shootout")).alias("shootout_matches"))
     g = model.fact_goals.where((F.col("source") == CURRENT) & F.col("penalty"))
     g = _per_tournament(model, g, {"shootout_goals": F.count(F.lit(1))})
-    t = F.broadcast(model.dim_tournament.select("tournament_id"))
+    t = model.bounded("dim_tournament", model.dim_tournament.select("tournament_id"))
     out = t.join(m, "tournament_id", "left").join(g, "tournament_id", "left")
     return out.select("tournament_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                                          for c in ("matches", "shootout_matches", "shootout_goals")])
@@ -248,7 +249,7 @@ def top_players_by_value(model: StarModel) -> DataFrame:
         "raw_player_id", "player_name", "team_key", "market_value_eur")
     order = [F.col("market_value_eur").desc(), F.col("raw_player_id").asc()]
     top = _ranked_top(p, order, 15)
-    teams = F.broadcast(model.dim_team.select("team_key", "team_name"))
+    teams = model.bounded("dim_team", model.dim_team.select("team_key", "team_name"))
     return top.join(teams, "team_key", "left").select(
         F.col("position").cast("int").alias("position"), "raw_player_id", "player_name",
         "team_name", "market_value_eur")
@@ -267,7 +268,7 @@ def venue_details(model: StarModel) -> DataFrame:
 def match_card(model: StarModel) -> DataFrame:
     """Home team, away team and score text for every modelled match."""
     m = model.fact_matches
-    teams = F.broadcast(model.dim_team.select("team_key", "team_name"))
+    teams = model.bounded("dim_team", model.dim_team.select("team_key", "team_name"))
     return (m.join(teams.select(F.col("team_key").alias("home_team_key"),
                                 F.col("team_name").alias("home_team")), "home_team_key", "left")
             .join(teams.select(F.col("team_key").alias("away_team_key"),
@@ -281,7 +282,7 @@ def match_timeline(model: StarModel) -> DataFrame:
     """Ordered event timeline of every current match."""
     e = model.fact_match_events_current
     players = model.dim_player_current.select("player_key", "player_name")
-    teams = F.broadcast(model.dim_team.select("team_key", "team_name"))
+    teams = model.bounded("dim_team", model.dim_team.select("team_key", "team_name"))
     matches = model.fact_matches.where(F.col("source") == CURRENT).select("match_key", "source_match_id")
     # One match holds a bounded number of events, so a window per match is safe.
     w = Window.partitionBy("match_key").orderBy(F.col("minute").asc_nulls_last(), F.col("event_key"))
@@ -295,7 +296,7 @@ def match_timeline(model: StarModel) -> DataFrame:
 def match_team_comparison(model: StarModel) -> DataFrame:
     """Possession, shots, shots on target and corners of both teams per current match."""
     s = model.fact_match_team_stats_current
-    teams = F.broadcast(model.dim_team.select("team_key", "team_name"))
+    teams = model.bounded("dim_team", model.dim_team.select("team_key", "team_name"))
     matches = model.fact_matches.select("match_key", "source_match_id")
     return (s.join(matches, "match_key", "inner").join(teams, "team_key", "inner")
             .select("source_match_id", "team_name",
@@ -310,7 +311,7 @@ def match_officials(model: StarModel) -> DataFrame:
     players = model.dim_player_current.select(
         F.col("player_key").alias("player_of_the_match_key"),
         F.col("player_name").alias("player_of_the_match"), "team_key")
-    teams = F.broadcast(model.dim_team.select("team_key", F.col("team_name").alias("potm_team")))
+    teams = model.bounded("dim_team", model.dim_team.select("team_key", F.col("team_name").alias("potm_team")))
     matches = model.fact_matches.select("match_key", "source_match_id")
     return (d.join(matches, "match_key", "inner")
             .join(players, "player_of_the_match_key", "left").join(teams, "team_key", "left")
@@ -363,8 +364,8 @@ def team_cards_by_year(model: StarModel) -> DataFrame:
     per_match = model.fact_bookings.groupBy("match_key", "team_key", "card_type").agg(
         F.count(F.lit(1)).alias("cards"))
     matches = model.fact_matches.select("match_key", "tournament_id")
-    t = F.broadcast(model.dim_tournament.select("tournament_id", "year"))
-    teams = F.broadcast(model.dim_team.select("team_key", "team_name"))
+    t = model.bounded("dim_tournament", model.dim_tournament.select("tournament_id", "year"))
+    teams = model.bounded("dim_team", model.dim_team.select("team_key", "team_name"))
     return (per_match.join(matches, "match_key", "inner").join(t, "tournament_id", "inner")
             .groupBy("team_key", "year", "card_type").agg(F.sum("cards").cast("long").alias("cards"))
             .join(teams, "team_key", "inner")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starforge.operators.conform import first_wins, latest_version
+from starforge.operators.conform import broadcast_if_small, first_wins, latest_version
 from starforge.sources import storage
 from starforge.sources.feeds import FEED_SCHEMAS, read_feed
 
@@ -135,7 +135,7 @@ def running_scores(spark: SparkSession, source: str, matches: DataFrame, table:
     goals = (event_stream(spark, source, file_glob, files_per_batch)
              .where(F.col("event_type") == "Goal")
              .dropDuplicates(["event_id"])
-             .join(F.broadcast(matches.select("match_id", "home_team_id", "away_team_id")),
+             .join(broadcast_if_small(matches.select("match_id", "home_team_id", "away_team_id")),
                    "match_id", "left"))
     counts = goals.groupBy("match_id").agg(
         F.count_if(F.col("team_id") == F.col("home_team_id")).cast("long").alias("home_goals"),
