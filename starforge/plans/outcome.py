@@ -9,6 +9,7 @@ scores the later ones; the scored rows carry the three class probabilities.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 
@@ -113,10 +114,15 @@ def fit_and_score(frame: DataFrame, cutoff: dt.date = CUTOFF,
     split = train.select(day.alias("d")).approxQuantile("d", [0.8], 0.001)[0]
     fit_part, val = train.where(day < split), train.where(day >= split)
     base = _with_frequencies(val, _frequencies(fit_part))
+
+    def candidate(reg: float) -> tuple[bool, float]:
+        return _significant_gain(_probabilities(_pipeline(reg).fit(fit_part).transform(val)), base, z)
+
+    # The candidate fits are independent jobs; Spark runs them side by side.
+    with ThreadPoolExecutor(max_workers=len(regs)) as pool:
+        results = list(pool.map(candidate, regs))
     best_reg, best_gain = None, 0.0
-    for reg in regs:
-        better, gain = _significant_gain(_probabilities(_pipeline(reg).fit(fit_part).transform(val)),
-                                         base, z)
+    for reg, (better, gain) in zip(regs, results):
         if better and gain < best_gain:
             best_reg, best_gain = reg, gain
     if best_reg is None:

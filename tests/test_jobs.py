@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starforge.operators.checks import IntegrityError
 from starforge.plans import analytics, measures, ops, outcome
 from starforge.plans.model import StarModel
+from starforge.sources.database import export_tables, read_table
 from starforge.sources.feeds import FEED_SCHEMAS
 from starforge.sources.landing import csv_scan, land_feeds
 from starforge.streaming import events as live
@@ -54,6 +55,29 @@ def test_csv_scan_keeps_quotes_newlines_and_nulls(spark):
     assert rows[1] == (2, "Türmen", None, "TÜR", "B", None, 2054, None)
 
 
+def test_database_export_round_trips_every_row(spark):
+    opts = {"url": "jdbc:derby:memory:starforge_test;create=true",
+            "driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    # Made-up rows: a null in each column, a repeated row, non-ASCII text.
+    teams = spark.createDataFrame(
+        [(1, "Türmen", 12.5), (2, None, 3.0), (2, None, 3.0), (3, "Curaçavo", None)],
+        "team_key int, team_name string, rating double")
+    matches = spark.range(0, 2500, numPartitions=6).select(
+        F.col("id").alias("match_key"), (F.col("id") % 7).cast("int").alias("home_goals"),
+        F.when(F.col("id") % 5 == 0, None).otherwise(F.col("id") * 2).alias("attendance"))
+    report = {r["table_name"]: tuple(r) for r in
+              export_tables(spark, {"t_teams": teams, "t_matches": matches}, opts).collect()}
+    assert report["t_teams"] == ("t_teams", 4, 4, 3)
+    assert report["t_matches"] == ("t_matches", 2500, 2500, 3)
+    for name, df in (("t_teams", teams), ("t_matches", matches)):
+        back = read_table(spark, name, opts)
+        back = back.toDF(*[c.lower() for c in back.columns]).select(*df.columns)
+        assert rows_of_spark(back) == rows_of_spark(df)
+    # A second export replaces the tables instead of appending to them.
+    again = export_tables(spark, {"t_teams": teams}, opts).collect()[0]
+    assert tuple(again) == ("t_teams", 4, 4, 3)
+
+
 # ------------------------------------------------------- build and restart
 def test_resumed_build_equals_uninterrupted_build(spark):
     root = data_root("sf0.001")
