@@ -1,9 +1,10 @@
 """The conformed star model, built lazily from the raw feeds.
 
 ``StarModel`` exposes every modelled table as a DataFrame.  Small dimensions
-are plain plans; tables that need a surrogate key are laid out once, pinned
-with a reliable checkpoint and reused by every query of the session, so a
-report never rebuilds the facts it reads.
+are plain plans; tables that need a surrogate key are keyed over a reliable
+checkpoint, written once as Parquet in the shared workspace and reused by
+every query of the session, so a report never rebuilds the facts it reads and
+scans only the columns it needs.
 
 Build order follows the table dependencies:
 
@@ -18,6 +19,7 @@ from __future__ import annotations
 import functools
 import os
 import threading
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +32,7 @@ from starforge.functions.exprs import (cast_date, collapse_flags, flag_to_bool,
 from starforge.operators.conform import (broadcast_if_small, first_wins, latest_version, new_members, one_per_key,
                                          resolve_alias, scope_filter)
 from starforge.operators.keys import rank_key, small_rank_key
+from starforge.sources import storage
 from starforge.sources.feeds import FEED_SCHEMAS, RawFeeds
 
 DEC = T.DecimalType(18, 6)
@@ -80,6 +83,7 @@ class StarModel:
         self.row_counts: dict[str, int] = {}
         self._memo: dict[str, DataFrame] = {}
         self._locks: dict[str, threading.RLock] = {}
+        self._folder: str | None = None
 
     # ------------------------------------------------------------------ cache
     @classmethod
@@ -140,7 +144,22 @@ class StarModel:
     def _keyed(self, name: str, df: DataFrame, order, key: str) -> DataFrame:
         keyed, rows = rank_key(df, order, key)
         self.row_counts[name] = rows
-        return keyed
+        return self._stored(name, keyed)
+
+    def _stored(self, name: str, df: DataFrame) -> DataFrame:
+        """``df`` written once as Parquet in the shared workspace and read back.
+
+        Queries then scan a columnar table: they read only the columns they
+        use, filters reach the scan, and the rows sorted by key give tight
+        row-group statistics for key lookups.  The written table also
+        survives the loss of any executor.
+        """
+        with self._lock:
+            if self._folder is None:
+                self._folder = storage.workspace(self.spark, "model", uuid.uuid4().hex)
+        path = f"{self._folder}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
 
     # ------------------------------------------------------------ name rules
     def canonical(self, c: Column | str) -> Column:
