@@ -50,9 +50,12 @@ class MatchTable:
         if touched and storage.exists(self.spark, self.data):
             current = self.spark.read.parquet(self.data).where(F.col(BUCKET).isin(*touched))
             merged = current.select(*MATCH_COLUMNS, BUCKET).unionByName(incoming)
-        newest = latest_version(merged, ["match_id"], "updated_at").select(*MATCH_COLUMNS, BUCKET)
+        # One shuffle: the bucket is a function of the match id, so rows hashed
+        # by bucket are already grouped for the newest version of each match,
+        # and each bucket folder is written by one task.
+        newest = latest_version(merged.repartition(BUCKET), [BUCKET, "match_id"], "updated_at")
         # The result replaces the buckets it was read from, so cut the lineage first.
-        newest = pin(newest.repartition(BUCKET))
+        newest = pin(newest.select(*MATCH_COLUMNS, BUCKET))
         (newest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.data))
         storage.write_text(self.spark, f"{self.commits}/{batch_id}", batch_id)
