@@ -136,6 +136,18 @@ SELECT team_name, wins, row_number() OVER (ORDER BY wins DESC, team_name) AS pos
 SELECT t.host_country, count(*) AS matches FROM fact_matches m
 JOIN dim_tournament t ON t.tournament_id = m.tournament_id GROUP BY t.host_country
 """, ("fact_matches", "dim_tournament")),
+    "host_countries": ("""
+SELECT h.tournament_id, h.year, h.host_label, h.host_position, h.joint_hosts, h.host_country, d.team_key,
+       COALESCE(m.matches, 0) AS matches
+FROM (SELECT tournament_id, year, host_label, joint_hosts, host_position, trim(part) AS host_country
+      FROM (SELECT tournament_id, year, host_country AS host_label, len(parts) AS joint_hosts,
+                   unnest(range(1, len(parts) + 1)) AS host_position, unnest(parts) AS part
+            FROM (SELECT *, string_split(host_country, ', ') AS parts FROM dim_tournament))) h
+LEFT JOIN aliases a ON a.source_name = h.host_country
+LEFT JOIN dim_team d ON d.team_name = COALESCE(a.canonical_name, h.host_country)
+LEFT JOIN (SELECT tournament_id, count(*) AS matches FROM fact_matches GROUP BY tournament_id) m
+  ON m.tournament_id = h.tournament_id
+""", ("dim_tournament", "aliases", "dim_team", "fact_matches")),
     "team_summary": ("""
 SELECT p.team_name, p.matches AS played, w.wins, w.draws, w.losses, t.titles
 FROM played p JOIN wdl w ON w.team_key = p.team_key JOIN titles t ON t.team_key = p.team_key

@@ -74,6 +74,30 @@ def top_teams_by_wins(model: StarModel) -> DataFrame:
     return w.withColumn("position", F.row_number().over(order))
 
 
+@model_job
+def host_countries(model: StarModel) -> DataFrame:
+    """One row per host country of each edition, for host maps.
+
+    A joint host label ("A, B") splits into its countries in listed order.
+    Each row keeps the label, the number of joint hosts, the conformed team
+    of that country when one exists, and the edition's modelled matches.
+    """
+    parts = F.split(F.col("host_country"), ", ")
+    hosts = (model.dim_tournament
+             .select("tournament_id", "year", F.col("host_country").alias("host_label"),
+                     F.size(parts).alias("joint_hosts"), F.posexplode(parts).alias("_pos", "_part"))
+             .select("tournament_id", "year", "host_label", "joint_hosts",
+                     (F.col("_pos") + 1).alias("host_position"),
+                     F.trim(F.col("_part")).alias("host_country")))
+    teams = model.bounded("dim_team", model.dim_team.select("team_key", "team_name"))
+    per_t = model.fact_matches.groupBy("tournament_id").agg(F.count(F.lit(1)).alias("matches"))
+    return (hosts.join(teams, model.hist_team_name(F.col("host_country")) == F.col("team_name"), "left")
+            .join(per_t, "tournament_id", "left")
+            .select("tournament_id", "year", "host_label", "host_position", "joint_hosts",
+                    "host_country", "team_key",
+                    F.coalesce(F.col("matches"), F.lit(0)).cast("long").alias("matches")))
+
+
 @model_job
 def matches_by_host(model: StarModel) -> DataFrame:
     """Matches per host label of their edition; joint hosts stay one label."""
