@@ -148,6 +148,17 @@ LEFT JOIN dim_team d ON d.team_name = COALESCE(a.canonical_name, h.host_country)
 LEFT JOIN (SELECT tournament_id, count(*) AS matches FROM fact_matches GROUP BY tournament_id) m
   ON m.tournament_id = h.tournament_id
 """, ("dim_tournament", "aliases", "dim_team", "fact_matches")),
+    "stage_goal_rates": ("""
+SELECT t.year, s.stage_name, s.is_knockout, count(*) AS matches, sum(m.home_score + m.away_score) AS goals,
+       sum(m.home_score + m.away_score) / count(*) AS goals_per_match,
+       avg(CASE WHEN m.home_score = m.away_score THEN 1.0 ELSE 0.0 END) AS draw_share,
+       avg(CASE WHEN m.extra_time THEN 1.0 ELSE 0.0 END) AS extra_time_share,
+       avg(CASE WHEN m.penalty_shootout THEN 1.0 ELSE 0.0 END) AS shootout_share
+FROM fact_matches m JOIN dim_tournament t ON t.tournament_id = m.tournament_id
+LEFT JOIN dim_stage s ON s.stage_key = m.stage_key
+WHERE m.home_score IS NOT NULL AND m.away_score IS NOT NULL
+GROUP BY m.tournament_id, m.stage_key, t.year, s.stage_name, s.is_knockout
+""", ("fact_matches", "dim_tournament", "dim_stage")),
     "team_summary": ("""
 SELECT p.team_name, p.matches AS played, w.wins, w.draws, w.losses, t.titles
 FROM played p JOIN wdl w ON w.team_key = p.team_key JOIN titles t ON t.team_key = p.team_key

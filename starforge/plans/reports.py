@@ -98,6 +98,28 @@ def host_countries(model: StarModel) -> DataFrame:
                     F.coalesce(F.col("matches"), F.lit(0)).cast("long").alias("matches")))
 
 
+@model_job
+def stage_goal_rates(model: StarModel) -> DataFrame:
+    """Goals per match for each stage of each edition, group and knockout rounds compared.
+
+    Only matches with both scores count; extra-time and shootout shares show how
+    often the stage went beyond regular time.
+    """
+    scored = model.fact_matches.where(F.col("home_score").isNotNull() & F.col("away_score").isNotNull())
+    per = scored.groupBy("tournament_id", "stage_key").agg(
+        F.count(F.lit(1)).cast("long").alias("matches"),
+        F.sum(F.col("home_score") + F.col("away_score")).cast("long").alias("goals"),
+        F.avg((F.col("home_score") == F.col("away_score")).cast("double")).alias("draw_share"),
+        F.avg(F.coalesce(F.col("extra_time"), F.lit(False)).cast("double")).alias("extra_time_share"),
+        F.avg(F.coalesce(F.col("penalty_shootout"), F.lit(False)).cast("double")).alias("shootout_share"))
+    t = model.bounded("dim_tournament", model.dim_tournament.select("tournament_id", "year"))
+    st = model.bounded("dim_stage", model.dim_stage.select("stage_key", "stage_name", "is_knockout"))
+    return (per.join(t, "tournament_id", "inner").join(st, "stage_key", "left")
+            .select("year", "stage_name", "is_knockout", "matches", "goals",
+                    (F.col("goals") / F.col("matches")).alias("goals_per_match"),
+                    "draw_share", "extra_time_share", "shootout_share"))
+
+
 @model_job
 def matches_by_host(model: StarModel) -> DataFrame:
     """Matches per host label of their edition; joint hosts stay one label."""
