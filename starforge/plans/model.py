@@ -158,7 +158,9 @@ class StarModel:
             if self._folder is None:
                 self._folder = storage.workspace(self.spark, "model", uuid.uuid4().hex)
         path = f"{self._folder}/{name}"
-        df.write.mode("errorifexists").parquet(path)
+        # The folder belongs to this model alone; overwriting lets a failed
+        # build of the table be retried.
+        df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
     # ------------------------------------------------------------ name rules
