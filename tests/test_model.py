@@ -1,5 +1,8 @@
 """The modelled tables equal their reference SQL, at sf0.01 and on the odd tables."""
 
+import contextlib
+import io
+
 import pytest
 
 from starforge.plans.model import TABLE_NAMES, StarModel
@@ -26,3 +29,17 @@ def test_as_written_scope_keeps_historical_spellings(spark):
     assert {"West Valdoria", "East Valdoria", "Zembaru", "Zembaru DR"} <= names
     assert "West Valdoria" not in {r["team_name"] for r in merged.collect()}
     assert as_written.count() == merged.count() + 3
+
+
+def test_keyed_tables_are_columnar_and_pruned(spark):
+    model = StarModel.open(spark, data_root("sf0.01"))
+    for name in ("fact_matches", "fact_goals", "fact_bookings", "fact_match_events_current",
+                 "dim_player_current"):
+        files = getattr(model, name).inputFiles()
+        assert files and all(".parquet" in f for f in files), name
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        model.fact_goals.where(~model.fact_goals["own_goal"]).select("match_key").explain("formatted")
+    plan = buf.getvalue()
+    assert "ReadSchema: struct<match_key:bigint,own_goal:boolean>" in plan
+    assert "own_goal" in plan.split("PushedFilters:")[1].split("]")[0]
