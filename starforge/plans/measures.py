@@ -241,8 +241,8 @@ def evaluate(model: StarModel, measures: Sequence[str], by: Sequence[str] = ("te
 
     ``by`` may name ``team_name`` and/or ``tournament_id``; ``where`` maps the
     same attributes to a value or a list of values.  Each measure aggregates
-    its own fact first; the small per-group results are then joined on the
-    grouping columns, so facts never multiply each other's rows.
+    its own fact first; the small per-group results are then stacked and
+    folded by the grouping columns, so facts never multiply each other's rows.
     """
     where = dict(where or {})
     teams = model.bounded("dim_team", model.dim_team.select("team_key", "team_name"))
@@ -263,13 +263,12 @@ def evaluate(model: StarModel, measures: Sequence[str], by: Sequence[str] = ("te
         rows = [p.withColumn("_k", F.lit(0)) for _, p in parts]
         out = reduce(lambda a, b: a.join(b, "_k", "inner"), rows).drop("_k")
     else:
-        keys = reduce(lambda a, b: a.unionByName(b),
-                      [p.select(*by) for _, p in parts]).distinct()
-        out = keys
-        for m, p in parts:
-            p = p.select(*[F.col(c).alias(f"_by_{c}") for c in by], m.name)
-            cond = [F.col(c).eqNullSafe(F.col(f"_by_{c}")) for c in by]
-            out = out.join(p, cond, "left").drop(*[f"_by_{c}" for c in by])
+        # Each part holds one row per group: stack the parts (a measure's column
+        # is null in the others' rows) and fold them with one aggregation, not
+        # one join per measure.  NULL group values form one group, as slicers do.
+        stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
+                         [p for _, p in parts])
+        out = stacked.groupBy(*by).agg(*[F.max(m.name).alias(m.name) for m, _ in parts])
     sel = [F.col(c) for c in by]
     for m, _ in parts:
         sel.append(F.coalesce(F.col(m.name), F.lit(0)).cast("long").alias(m.name) if m.zero
