@@ -99,6 +99,19 @@ class StarModel:
                 cls._registry[key] = model
             return model
 
+    @classmethod
+    def from_published(cls, spark: SparkSession, root: str, tables: dict[str, DataFrame],
+                       config: ModelConfig | None = None) -> "StarModel":
+        """A model whose tables are read from a published build, not rebuilt.
+
+        ``tables`` maps table names to frames, as ``ops.published_tables``
+        returns them.  Queries on this model scan the published Parquet
+        tables; only tables missing from ``tables`` are built from ``root``.
+        """
+        model = cls(spark, root, config)
+        model._memo.update(tables)
+        return model
+
     def _get(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         with self._lock_for(name):
             if name not in self._memo:
@@ -413,6 +426,8 @@ class StarModel:
 
     @property
     def fact_matches(self) -> DataFrame:
+        if "fact_matches" in self._memo:
+            return self._memo["fact_matches"]
         return self._matches_keyed.select(
             "match_key", "source", "source_match_id", "tournament_id", "match_date",
             "stage_key", "venue_key", "home_team_key", "away_team_key", "home_score",
@@ -468,6 +483,8 @@ class StarModel:
 
     @property
     def fact_match_events_current(self) -> DataFrame:
+        if "fact_match_events_current" in self._memo:
+            return self._memo["fact_match_events_current"]
         return self._events_resolved.select("event_key", "match_key", "team_key", "player_key",
                                             "minute", "event_type")
 

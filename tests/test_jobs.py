@@ -96,6 +96,21 @@ def test_resumed_build_equals_uninterrupted_build(spark):
         assert rows_of_spark(a[name]) == rows_of_spark(b[name]), name
 
 
+def test_reports_on_a_published_build_equal_reports_on_a_fresh_model(spark):
+    from starforge.plans import reports
+    root = data_root("sf0.001")
+    warehouse = _fresh("wh-pub-")
+    ops.ModelBuild(spark, root, warehouse).run()
+    tables = ops.published_tables(spark, warehouse)
+    published = StarModel.from_published(spark, root, tables)
+    assert all(warehouse in f for f in published.fact_goals.inputFiles())
+    assert all(warehouse in f for f in published.fact_matches.inputFiles())
+    fresh = StarModel.open(spark, root)
+    for job in (reports.goals_by_year, reports.top_teams_by_wins, reports.host_countries,
+                measures.measure_filter_context):
+        assert rows_of_spark(job.on_model(published)) == rows_of_spark(job.on_model(fresh))
+
+
 def test_integrity_checks_pass_and_catch_violations(spark):
     root = data_root("sf0.01")
     report = ops.model_integrity_checks(spark, root)
