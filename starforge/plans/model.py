@@ -127,7 +127,7 @@ class StarModel:
         with self._lock:
             return self._locks.setdefault(name, threading.RLock())
 
-    def build_all(self, threads: int = 4, names=None) -> None:
+    def build_all(self, threads: int = 8, names=None) -> None:
         """Materialise every table, independent ones concurrently.
 
         Spark runs jobs submitted from several threads side by side, so small

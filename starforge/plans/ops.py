@@ -112,7 +112,7 @@ class ModelBuild:
     """One build of the model from a raw-feed folder into a warehouse folder."""
 
     def __init__(self, spark: SparkSession, root: str, warehouse: str | None = None,
-                 config: ModelConfig | None = None, threads: int = 4):
+                 config: ModelConfig | None = None, threads: int = 8):
         self.spark = spark
         self.threads = threads
         self.root = root
