@@ -70,6 +70,7 @@ def goals_by_year(model: StarModel) -> DataFrame:
 def top_teams_by_wins(model: StarModel) -> DataFrame:
     """Teams with at least one win, ranked by wins, then name."""
     w = M.wins_draws_losses.on_model(model).where(F.col("wins") > 0).select("team_name", "wins")
+    # One row per team, bounded by the team dimension: one ordered partition is fine.
     order = Window.orderBy(F.col("wins").desc(), F.col("team_name").asc())
     return w.withColumn("position", F.row_number().over(order))
 
