@@ -10,6 +10,7 @@ or resuming after a stop, never changes a committed result.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from starforge.sources.feeds import FEED_SCHEMAS, read_feed
 
 MATCH_COLUMNS = [f.name for f in FEED_SCHEMAS["cur_matches"]]
 BUCKET = "bucket"
+WEEK = "delivery_week"
 
 
 class MatchTable:
@@ -80,10 +82,17 @@ def incremental_match_upsert(spark: SparkSession, root: str) -> DataFrame:
     """
     path = storage.workspace(spark, "matches", storage.fingerprint(storage.abs_root(root)))
     table = MatchTable(spark, path)
-    feed = read_feed(spark, root, "cur_matches")
+    # Stage the feed once, partitioned by delivery week, in a folder of this
+    # run: each batch then reads only its own week's files, and the weeks are
+    # the folder's partition names, so the feed is scanned once, not per batch.
+    staged = f"{path}/_deliveries/{uuid.uuid4().hex}"
     week = F.date_format(F.date_trunc("week", "updated_at"), "yyyyMMdd")
-    weeks = [r[0] for r in feed.select(week.alias("w")).distinct().orderBy("w").collect()]
-    table.merge_all((f"week-{w}", feed.where(week == w)) for w in weeks)
+    feed = read_feed(spark, root, "cur_matches")
+    feed.withColumn(WEEK, week).repartition(WEEK).write.partitionBy(WEEK).parquet(staged)
+    weeks = sorted(n.split("=", 1)[1] for n in storage.list_names(spark, staged)
+                   if n.startswith(f"{WEEK}="))
+    table.merge_all((f"week-{w}", spark.read.schema(feed.schema).parquet(f"{staged}/{WEEK}={w}"))
+                    for w in weeks)
     return table.read()
 
 
