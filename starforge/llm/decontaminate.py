@@ -13,12 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm.tables import lower_ascii, read_table
+from starforge.llm.tables import broadcast_if_small, lower_ascii, read_table
 from starforge.operators.keys import pin
 
 WINDOW_WORDS = 13
 HIT_SHARE = 20
-BROADCAST_BYTES = 32 << 20
 _BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _DOC = ["doc_id", "text_hash"]
 
@@ -28,12 +27,6 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(lower_ascii(F.coalesce(text, F.lit(""))), _BREAK), "")
 
 
-def _sized(small: DataFrame) -> DataFrame:
-    """``small`` marked for broadcast if its measured text is under the limit, else left to a shuffle join."""
-    size = small.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(small) if size <= BROADCAST_BYTES else small
-
-
 def window_runs(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
     """Runs of item windows that share their rarest word.
 
@@ -41,7 +34,7 @@ def window_runs(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
     it on), width (words per window), last (windows in the run less one), run
     (the run's words) and passage (a key of the item's whole word sequence).
     """
-    vocabulary = _sized(items.select(F.explode("words").alias("word")).distinct())
+    vocabulary = broadcast_if_small(items.select(F.explode("words").alias("word")).distinct())
     seen = (docs.select(F.explode(words_of(F.col("text"))).alias("word"))
             .join(vocabulary, "word", "left_semi").groupBy("word").count())
     rarity = (items.select("passage", F.posexplode("words").alias("at", "word")).join(seen, "word")
@@ -74,7 +67,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
     listed = benchmark.select("item_id", words_of(F.col("text")).alias("words")).where("size(words) > 0")
     listed = listed.withColumn("passage", F.md5(F.array_join("words", " ")))
     items = pin(listed.select("passage", "words").distinct())
-    runs = _sized(pin(window_runs(source, items, window)))
+    runs = broadcast_if_small(pin(window_runs(source, items, window)))
 
     placed = source.withColumn("words", words_of(F.col("text"))).select(
         *_DOC, F.size("words").alias("n"), F.posexplode("words").alias("at", "word"))

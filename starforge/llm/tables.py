@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+BROADCAST_BYTES = 32 << 20
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` of a data folder; the folder may be on any file system Spark reads."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -27,3 +30,9 @@ def lower_ascii(text: Column) -> Column:
     ascii_only = F.octet_length(text) == F.char_length(text)
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     return F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, upper, upper.lower()))
+
+
+def broadcast_if_small(side: DataFrame) -> DataFrame:
+    """``side`` marked for broadcast if its measured content is under the limit, else left to a shuffle join."""
+    size = side.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(side) if size <= BROADCAST_BYTES else side
