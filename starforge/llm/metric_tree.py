@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from starforge.llm.tables import read_table
 
 TREE_VECTORS = 8192
-PAGE_VECTORS = 1024
+PAGE_VECTORS = 2048
 FANOUT = 8
 QUERIES_AT_ONCE = 2048
 TOP = 20
+_SEARCHED_TOGETHER = 64
 QUERY_STEP = 20
 SCALE = 64
 _SLACK = 1e-6
@@ -33,13 +34,14 @@ _SLACK = 1e-6
 
 @dataclass
 class Page:
-    """A node: vectors ``rows`` in a leaf, else the pages below it."""
+    """A node: a leaf's vectors in order of their distance to the pivot, else the pages below it."""
 
     pivot: np.ndarray
     radius: float
     to_parent: float
-    rows: np.ndarray | None = None
-    row_distances: np.ndarray | None = None
+    distances: np.ndarray | None = None
+    ids: np.ndarray | None = None
+    vectors: np.ndarray | None = None
     below: list[Page] | None = None
 
 
@@ -47,11 +49,10 @@ class MetricTree:
     """An M-tree over integer vectors, searched for the highest inner products."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, page_vectors: int = PAGE_VECTORS):
-        order = np.argsort(ids, kind="stable")
-        self.ids, self.vectors = ids[order], vectors[order].astype(np.float64)
-        squares = (self.vectors ** 2).sum(axis=1)
+        self._ids, self._vectors = ids, vectors.astype(np.float64)
+        squares = (self._vectors ** 2).sum(axis=1)
         self.longest = float(squares.max())
-        self._points = np.column_stack([self.vectors, np.sqrt(self.longest - squares)])
+        self._points = np.column_stack([self._vectors, np.sqrt(self.longest - squares)])
         self._page_vectors = page_vectors
         self.root = self._page(np.arange(len(ids)), self._points[0], self._points[0])
 
@@ -59,7 +60,8 @@ class MetricTree:
         distances = np.linalg.norm(self._points[rows] - pivot, axis=1)
         page = Page(pivot, float(distances.max()), float(np.linalg.norm(pivot - parent)))
         if len(rows) <= self._page_vectors:
-            page.rows, page.row_distances = rows, distances
+            order = np.argsort(distances, kind="stable")
+            page.distances, page.ids, page.vectors = distances[order], self._ids[rows[order]], self._vectors[rows[order]]
             return page
         pivots = self._points[rows[np.linspace(0, len(rows) - 1, FANOUT).astype(int)]]
         nearest = np.argmin([np.linalg.norm(self._points[rows] - p, axis=1) for p in pivots], axis=0)
@@ -69,40 +71,55 @@ class MetricTree:
         page.below = [self._page(g, p, pivot) for g, p in zip(groups, pivots) if len(g)]
         return page
 
-    def search(self, query_id: int, query: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``top`` highest inner products, ties to smaller ids, without the query's own id."""
-        query = query.astype(np.float64)
-        point = np.append(query, 0.0)
-        length = float(query @ query) + self.longest
-        ids, scores = np.empty(0, dtype=np.int64), np.empty(0)
-        reach = np.inf
-        pages = [(0.0, 0, float(np.linalg.norm(point - self.root.pivot)), self.root)]
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query ids, vector ids and scores of each query's ``top`` highest inner products.
+
+        Ties go to smaller vector ids, and no query finds its own id.  The
+        queries share one best-first order, each dropping out of pages beyond
+        its own reach, so a page is multiplied with all queries that need it.
+        """
+        queries = queries.astype(np.float64)
+        points = np.column_stack([queries, np.zeros(len(queries))])
+        lengths = (queries ** 2).sum(axis=1) + self.longest
+        reach, least = np.full(len(queries), np.inf), np.full(len(queries), -np.inf)
+        best = (np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64), np.empty(0))
+        away = np.linalg.norm(points - self.root.pivot, axis=1)
+        pages = [(0.0, 0, np.zeros(len(queries)), away, self.root)]
         opened = 1
         while pages:
-            bound, _, distance, page = heapq.heappop(pages)
-            if bound > reach:
-                break
+            _, _, bounds, away, page = heapq.heappop(pages)
+            near = np.flatnonzero(bounds <= reach)
+            if not len(near):
+                continue
             if page.below is None:
-                rows = page.rows[np.abs(page.row_distances - distance) <= reach]
-                rows = rows[self.ids[rows] != query_id]
-                ids = np.concatenate([ids, self.ids[rows]])
-                scores = np.concatenate([scores, self.vectors[rows] @ query])
-                if len(ids) > top:
-                    least = np.partition(scores, -top)[-top]
-                    keep = np.flatnonzero(scores >= least)
-                    keep = keep[np.lexsort((ids[keep], -scores[keep]))[:top]]
-                    ids, scores = ids[keep], scores[keep]
-                if len(ids) == top:
-                    reach = np.sqrt(max(length - 2 * scores.min(), 0.0)) + _SLACK
+                # Only vectors about as far from the pivot as a query can be in its reach.
+                first = np.searchsorted(page.distances, (away[near] - reach[near]).min())
+                last = np.searchsorted(page.distances, (away[near] + reach[near]).max(), side="right")
+                scores = page.vectors[first:last] @ queries[near].T
+                ids = page.ids[first:last]
+                scores[ids[:, None] == query_ids[near]] = -np.inf
+                enough = least[near]
+                if len(scores) > top:
+                    enough = np.maximum(enough, np.partition(scores, -top, axis=0)[-top])
+                row, column = np.nonzero((scores >= enough) & (scores > -np.inf))
+                found = (near[column], ids[row], scores[row, column])
+                best = tuple(map(np.concatenate, zip(best, found)))
+                order = np.lexsort((best[1], -best[2], best[0]))
+                best = tuple(x[order] for x in best)
+                rank = np.arange(len(order)) - np.searchsorted(best[0], best[0])
+                full = best[0][rank == top - 1]
+                least[full] = best[2][rank == top - 1]
+                reach[full] = np.sqrt(np.maximum(lengths[full] - 2 * least[full], 0.0)) + _SLACK
+                best = tuple(x[rank < top] for x in best)
                 continue
             for child in page.below:
-                if abs(distance - child.to_parent) - child.radius > reach:
+                if (np.abs(away[near] - child.to_parent) - child.radius > reach[near]).all():
                     continue
-                away = float(np.linalg.norm(point - child.pivot))
-                if (nearest := max(away - child.radius, 0.0)) <= reach:
-                    heapq.heappush(pages, (nearest, opened, away, child))
-                    opened += 1
-        return ids, scores
+                child_away = np.linalg.norm(points - child.pivot, axis=1)
+                child_bounds = np.where(bounds <= reach, np.maximum(child_away - child.radius, 0.0), np.inf)
+                heapq.heappush(pages, (float(child_bounds.min()), opened, child_bounds, child_away, child))
+                opened += 1
+        return query_ids[best[0]], best[1], best[2]
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame:
@@ -126,9 +143,11 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, top: int = TOP) -> D
         if len(own) and len(asking):
             own, asking = (_distinct(x) for x in (own, asking))
             tree = MetricTree(own["vec_id"].to_numpy(), np.stack(own["vector"]))
-            for query_id, vector in zip(asking["vec_id"], asking["vector"]):
-                ids, scores = tree.search(query_id, np.asarray(vector), top)
-                found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids, "score": scores.astype(np.int64)}))
+            asked_ids, points = asking["vec_id"].to_numpy(), np.stack(asking["vector"])
+            for at in range(0, len(asked_ids), _SEARCHED_TOGETHER):
+                some = slice(at, at + _SEARCHED_TOGETHER)
+                query_ids, ids, scores = tree.search(asked_ids[some], points[some], top)
+                found.append(pd.DataFrame({"query_id": query_ids, "vec_id": ids, "score": scores.astype(np.int64)}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype=np.int64)
 
     partial = (stored.groupBy("tree", "block").cogroup(asked.groupBy("tree", "block"))
