@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import struct
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from functools import lru_cache
 
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm.tables import read_table, tokenizer_file
-from starforge.llm.words import Memo, WordSplitter, byte_symbols, chunks
+from starforge.llm.words import WordMemo, byte_symbols, chunks
 from starforge.operators.keys import positions_within
 
 VOCABULARY = "word_bpe_49k.json"
@@ -35,35 +36,31 @@ SEPARATOR_ID = 1
 _PIECES = "array<struct<piece:int,start:long,length:long,ids_crc32:long>>"
 
 
-class ChunkIds:
-    """Token ids of texts as packed little-endian integers, remembered per chunk and word."""
+class ChunkIds(WordMemo):
+    """Token ids of texts as packed little-endian integers."""
+
+    limit = 700_000
+    joined = staticmethod(b"".join)
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self._words = WordSplitter(path)
+        super().__init__(path)
         self._tokenizer = Tokenizer.from_file(path)
-        self._model = self._tokenizer.model
+        self._tokenize = self._tokenizer.model.tokenize
         self._symbols = str.maketrans(dict(enumerate(byte_symbols())))
-        word_ids = Memo(self._encode_word, limit=600_000)
-        self._of_word = word_ids.__getitem__
-        self._of_chunk = Memo(self._encode_chunk, limit=400_000).__getitem__
 
     def encode(self, text: str) -> bytes:
         """Ids of the whole text; no token spans white space."""
-        return b"".join(map(self._of_chunk, chunks(text)))
-
-    def _encode_word(self, word: str) -> bytes:
-        tokens = self._model.tokenize(word.encode("utf-8", "replace").decode("latin-1").translate(self._symbols))
-        return struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
-
-    def _encode_chunk(self, chunk: str) -> bytes:
-        words, specials = self._words.split(chunk)
-        if not specials:
-            return b"".join(map(self._of_word, words))
-        ids = self._tokenizer.encode(chunk, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return b"".join(map(self.__getitem__, chunks(text)))
+
+    def of_word(self, word: str) -> bytes:
+        symbols = word.encode("utf-8", "replace").decode("latin-1").translate(self._symbols)
+        return array("I", [t.id for t in self._tokenize(symbols)]).tobytes()
+
+    def of_special(self, token: str) -> bytes:
+        return struct.pack("<I", self._tokenizer.token_to_id(token))
 
 
 @lru_cache(maxsize=2)

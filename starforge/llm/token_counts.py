@@ -16,38 +16,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm.tables import read_table, tokenizer_file
-from starforge.llm.words import Memo, WordSplitter, byte_symbols, chunks
+from starforge.llm.words import WordMemo, byte_symbols, chunks
 
 VOCABULARY = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
 
 
-class MergeCounter:
+class MergeCounter(WordMemo):
     """Counts the tokens of texts under one vocabulary file with word-end symbols."""
 
-    def __init__(self, path: str):
-        self._words = WordSplitter(path)
-        vocab, end = self._words.vocab, self._words.word_end
+    def read_model(self, model: dict) -> None:
+        vocab, end = model["vocab"], model["end_of_word_suffix"]
         self._inner = [vocab[s] for s in byte_symbols()]
         self._last = [vocab[s + end] for s in byte_symbols()]
         # Both sides' ids packed in one integer -> rank and merged id packed in another.
         self._pairs = {vocab[a] << 16 | vocab[b]: rank << 16 | vocab[a + b]
-                       for rank, (a, b) in enumerate(self._words.merges)}
-        self._word_counts = Memo(self.count_word, limit=800_000)
-        self._chunk_counts = Memo(self._count_chunk, limit=500_000)
+                       for rank, (a, b) in enumerate(model["merges"])}
 
     def count(self, text: str | None) -> int:
         """Tokens of the whole text; null and empty texts have none.
 
         No token spans white space, so the text is counted chunk by chunk.
         """
-        return sum(map(self._chunk_counts.__getitem__, chunks(text))) if text else 0
+        return sum(map(self.__getitem__, chunks(text))) if text else 0
 
-    def _count_chunk(self, chunk: str) -> int:
-        words, specials = self._words.split(chunk)
-        return len(specials) + sum(map(self._word_counts.__getitem__, words))
+    def of_special(self, token: str) -> int:
+        return 1
 
-    def count_word(self, word: str) -> int:
+    joined = staticmethod(sum)
+
+    def of_word(self, word: str) -> int:
         """Initial symbols minus merges of one word.
 
         Heap entries pack a pair's rank, merged id and left position into one
