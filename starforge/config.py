@@ -12,7 +12,7 @@ from datetime import date
 
 HISTORICAL = "historical"
 CURRENT = "current"
-MANUAL = "manual_current"
+MANUAL = "manual_2026"
 
 # Team-name aliases: source spelling -> canonical name.  Five respellings of
 # current-edition names, two split teams merged into their parent, one rename.

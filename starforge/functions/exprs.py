@@ -61,15 +61,6 @@ def collapse_flags(rules: Sequence[tuple[Column, str]]) -> Column:
     return expr
 
 
-def recode(c: Column | str, mapping: dict, default=None) -> Column:
-    """Map values through ``mapping``; anything else becomes ``default``."""
-    c = F.col(c) if isinstance(c, str) else c
-    expr = None
-    for k, v in mapping.items():
-        expr = F.when(c == F.lit(k), F.lit(v)) if expr is None else expr.when(c == F.lit(k), F.lit(v))
-    return expr.otherwise(F.lit(default))
-
-
 def score_text(home: Column | str, away: Column | str) -> Column:
     """'2 - 1' from two integer scores; NULL when either is NULL."""
     h = F.col(home) if isinstance(home, str) else home

@@ -22,45 +22,10 @@ def _row(df: DataFrame, table: str, check: str, column: str, violations) -> Data
                      F.coalesce(violations, F.lit(0)).cast("long").alias("violations"))
 
 
-def check_unique(df: DataFrame, table: str, cols: Sequence[str]) -> DataFrame:
-    """Rows whose key value occurs more than once; rows with a NULL key part are exempt."""
-    not_null = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-    dup = (df.where(not_null).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-           .where(F.col("_n") > 1))
-    return _row(dup.agg(F.sum("_n").alias("v")), table, "unique", ",".join(cols), F.col("v"))
-
-
-def check_not_null(df: DataFrame, table: str, cols: Sequence[str]) -> DataFrame:
-    """NULL counts of required columns, in one pass over the table."""
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"_{i}") for i, c in enumerate(cols)])
-    parts = [_row(counts, table, "not_null", c, F.col(f"_{i}")) for i, c in enumerate(cols)]
-    return reduce(DataFrame.unionByName, parts)
-
-
-def check_foreign_key(child: DataFrame, table: str, col: str, parent: DataFrame,
-                      parent_col: str) -> DataFrame:
-    """Non-NULL child keys that have no parent row; a NULL key passes."""
-    keys = parent.select(F.col(parent_col).alias(col)).where(F.col(col).isNotNull())
-    orphans = child.select(col).where(F.col(col).isNotNull()).join(keys, col, "left_anti")
-    return _row(orphans.agg(F.count(F.lit(1)).alias("v")), table, "foreign_key", col, F.col("v"))
-
-
-def union_checks(parts: Sequence[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)
-
-
 class IntegrityError(RuntimeError):
     """Raised when a unique, not-null or foreign-key check finds violations."""
 
 
-def assert_no_violations(report: DataFrame) -> list[tuple]:
-    """Fail when any check counts a violation; returns the offending rows."""
-    bad = [tuple(r) for r in report.where(F.col("violations") > 0).collect()]
-    if bad:
-        raise IntegrityError(f"model integrity checks failed: {bad}")
-    return bad
-
-
 def constraint_report(tables: dict[str, DataFrame],
                       unique: Sequence[tuple[str, Sequence[str]]],
                       not_null: Sequence[tuple[str, str]],
@@ -112,12 +77,14 @@ def constraint_report(tables: dict[str, DataFrame],
             F.lit(c).alias("table_name"), F.lit(col).alias("column_name"),
             F.lit(f"{p}.{pcol}").alias("parent"), F.col(col).cast("string").alias("k"))
         for c, col, p, pcol in foreign])
+    # Counted before the join: a key that many rows share becomes one row.
+    children = children.groupBy("table_name", "column_name", "parent", "k").agg(F.count(F.lit(1)).alias("n"))
     parents = reduce(DataFrame.unionByName, [
         tables[p].where(F.col(pcol).isNotNull()).select(
             F.lit(f"{p}.{pcol}").alias("parent"), F.col(pcol).cast("string").alias("k"))
         for p, pcol in sorted({(p, pcol) for _, _, p, pcol in foreign})]).distinct()
     orphans = (children.join(parents, ["parent", "k"], "left_anti")
-               .groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("violations")))
+               .groupBy("table_name", "column_name").agg(F.sum("n").alias("violations")))
     fk_rows = (_spec_frame(tables, [(c, col) for c, col, _, _ in foreign])
                .join(orphans, ["table_name", "column_name"], "left")
                .select("table_name", F.lit("foreign_key").alias("check_type"), "column_name",

@@ -92,17 +92,17 @@ def new_members(candidates: DataFrame, dim: DataFrame, on: str) -> DataFrame:
             .join(dim.select(on).where(F.col(on).isNotNull()), on, "left_anti"))
 
 
-# Largest table, in rows, that joins may copy to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Most that a join may copy to every executor, and what a column of a row is reckoned at.
+BROADCAST_BYTES = 32 << 20
+COLUMN_BYTES = 64
 
 
-def broadcast_if_small(df: DataFrame, rows: int | None = None,
-                       limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """A broadcast hint for a join side whose row count is checked to be under ``limit``.
+def broadcast_if_small(df: DataFrame, rows: int | None = None) -> DataFrame:
+    """A broadcast hint for a join side whose counted rows and columns fit ``BROADCAST_BYTES``.
 
     Larger sides get no hint, so the planner shuffles both sides (or adaptive
     execution broadcasts at run time when the measured size allows).
     ``rows`` passes a count already known; otherwise the side is counted.
     """
     n = df.count() if rows is None else rows
-    return F.broadcast(df) if n <= limit else df
+    return F.broadcast(df) if n * len(df.columns) * COLUMN_BYTES <= BROADCAST_BYTES else df

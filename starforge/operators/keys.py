@@ -11,7 +11,6 @@ in its low 33 bits.  Only one number per partition reaches the driver.
 
 from __future__ import annotations
 
-import os
 import tempfile
 from collections.abc import Sequence
 
@@ -127,9 +126,3 @@ def positions_within(df: DataFrame, group: Sequence[str], order: Sequence[Column
     out = (tagged.join(runs, ["_p", *group], "inner")
            .withColumn(name, (F.col("_off") + F.col("_m") - F.col("_m0") + 1).cast("long")))
     return out.select(*df.columns, name)
-
-
-def scratch_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder under the session's shared checkpoint folder for job outputs."""
-    base = ensure_checkpoint_dir(spark)
-    return os.path.join(base, *parts)

@@ -1,24 +1,19 @@
-"""Analytics over the model and the raw feeds: form, streaks, ratings, feed health.
+"""Analytics over the model and the raw feeds: form, streaks, feed health.
 
 Per-team sequences (rolling form, streaks) are numbered with
 ``positions_within``, which spreads a hot team over several range partitions
-instead of putting all of its rows in one window task.  The Elo replay is an
-inherently sequential recurrence: its matches are range-partitioned in date
-order and replayed one partition per job, carrying only the small rating
-table from one job to the next.
+instead of putting all of its rows in one window task.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.config import CURRENT, HISTORICAL
 from starforge.functions.exprs import result_points
-from starforge.operators.conform import latest_version, scope_filter
-from starforge.operators.keys import pin, positions_within
+from starforge.operators.conform import scope_filter
+from starforge.operators.keys import positions_within
 from starforge.plans.model import StarModel, model_job, source_rank
 
 
@@ -346,74 +341,3 @@ def model_quality_report(model: StarModel) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-# ------------------------------------------------------------------- ratings
-ELO_START = 1500.0
-ELO_K = 20.0
-
-
-def _elo_replay(rows, ratings: dict, counts: dict) -> None:
-    """Apply the Elo update to matches in order, updating ``ratings`` in place."""
-    for home, away, hs, as_ in rows:
-        rh = ratings.get(home, ELO_START)
-        ra = ratings.get(away, ELO_START)
-        expected = 1.0 / (1.0 + math.pow(10.0, (ra - rh) / 400.0))
-        score = 1.0 if hs > as_ else (0.5 if hs == as_ else 0.0)
-        delta = ELO_K * (score - expected)
-        ratings[home] = rh + delta
-        ratings[away] = ra - delta
-        counts[home] = counts.get(home, 0) + 1
-        counts[away] = counts.get(away, 0) + 1
-
-
-def elo_table(spark: SparkSession, matches: DataFrame, rows_per_partition: int = 500_000) -> DataFrame:
-    """Final Elo rating and matches rated per team key.
-
-    ``matches`` holds (team_key home, team_key away, home_score, away_score)
-    plus the ordering columns match_date, source, source_match_id.  Matches
-    are range-partitioned in replay order and pinned; each partition is then
-    replayed on an executor in its own job, seeded with the ratings left by
-    the partitions before it.  Only the rating table (one entry per team)
-    travels between jobs.
-    """
-    order = side_order()
-    n = matches.count()
-    parts = max(1, -(-n // rows_per_partition))
-    laid = (matches.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-            .select("home_team_key", "away_team_key", "home_score", "away_score"))
-    pinned = pin(laid)
-    rdd = pinned.rdd
-    ratings: dict = {}
-    counts: dict = {}
-    sc = spark.sparkContext
-    for p in range(rdd.getNumPartitions()):
-        seed_r, seed_c = dict(ratings), dict(counts)
-
-        def replay(it, seed_r=seed_r, seed_c=seed_c):
-            r, c = dict(seed_r), dict(seed_c)
-            _elo_replay(((x[0], x[1], x[2], x[3]) for x in it), r, c)
-            return [(r, c)]
-
-        ratings, counts = sc.runJob(rdd, replay, [p])[0]
-    rows = [(k, float(v), int(counts[k])) for k, v in ratings.items()]
-    return spark.createDataFrame(rows, "team_key long, rating double, matches long")
-
-
-@model_job
-def elo_ratings(model: StarModel) -> DataFrame:
-    """Elo rating of every team after replaying all modelled matches in date order."""
-    m = model.fact_matches.where(
-        F.col("home_score").isNotNull() & F.col("away_score").isNotNull() &
-        F.col("home_team_key").isNotNull() & F.col("away_team_key").isNotNull() &
-        (F.col("home_team_key") != F.col("away_team_key")))
-    table = elo_table(model.spark, m)
-    teams = model.bounded("dim_team", model.dim_team.select("team_key", "team_name"))
-    return table.join(teams, "team_key", "inner").select("team_name", "rating", "matches")
-
-
-def latest_completed(model: StarModel) -> DataFrame:
-    """Latest version of each current match, completed with both scores."""
-    return latest_version(model.raw["cur_matches"], ["match_id"], "updated_at").where(
-        (F.col("status") == "Completed") & F.col("home_score").isNotNull() &
-        F.col("away_score").isNotNull())

@@ -33,7 +33,7 @@ def _team_sides(model: StarModel) -> DataFrame:
     """Side rows of a resolved team, with a flag for the second row of a self-meeting."""
     s = model.sides.where(F.col("team_key").isNotNull())
     return s.withColumn("_repeat", (F.col("side") == "away") &
-                        (F.col("team_key") == F.col("opponent_key")))
+                        F.col("team_key").eqNullSafe(F.col("opponent_key")))
 
 
 def _wdl_agg(model: StarModel) -> DataFrame:

@@ -17,7 +17,6 @@ Build order follows the table dependencies:
 from __future__ import annotations
 
 import functools
-import os
 import threading
 import uuid
 from collections.abc import Callable
@@ -33,7 +32,7 @@ from starforge.operators.conform import (broadcast_if_small, first_wins, latest_
                                          resolve_alias, scope_filter)
 from starforge.operators.keys import rank_key, small_rank_key
 from starforge.sources import storage
-from starforge.sources.feeds import FEED_SCHEMAS, RawFeeds
+from starforge.sources.feeds import FEED_SCHEMAS, RawFeeds, feed_state
 
 DEC = T.DecimalType(18, 6)
 
@@ -60,7 +59,7 @@ CARD_RULES = (
 SMALL_TABLES = frozenset({
     "team_name_overrides", "dim_confederation", "dim_tournament", "dim_team", "team_id_crosswalk",
     "dim_stage", "dim_team_current_attributes", "dim_venue_current_attributes", "manual_awards",
-    "historical_award_winners", "fact_awards",
+    "fact_awards",
 })
 
 # Event types of the live feed that the facts select.
@@ -72,7 +71,7 @@ CARD_EVENTS = ("Yellow Card", "Red Card")
 class StarModel:
     """Every modelled table of one raw-feed folder, built on first use."""
 
-    _registry: dict[tuple, "StarModel"] = {}
+    _registry: dict[tuple, tuple[str, "StarModel"]] = {}
     _lock = threading.Lock()
 
     def __init__(self, spark: SparkSession, root: str, config: ModelConfig | None = None):
@@ -88,15 +87,15 @@ class StarModel:
     # ------------------------------------------------------------------ cache
     @classmethod
     def open(cls, spark: SparkSession, root: str, config: ModelConfig | None = None) -> "StarModel":
-        """The session's model of ``root``, shared by all queries that read it."""
+        """The session's model of ``root``, shared by all queries until a feed's files change."""
         config = config or ModelConfig()
-        key = (spark.sparkContext.applicationId, id(spark), os.path.abspath(root)
-               if "://" not in root else root, config.cache_key())
+        key = (spark.sparkContext.applicationId, id(spark), storage.abs_root(root), config.cache_key())
+        state = feed_state(spark, root)
         with cls._lock:
-            model = cls._registry.get(key)
-            if model is None:
+            known, model = cls._registry.get(key, ("", None))
+            if model is None or known != state:
                 model = cls(spark, root, config)
-                cls._registry[key] = model
+                cls._registry[key] = state, model
             return model
 
     @classmethod
@@ -332,7 +331,7 @@ class StarModel:
             ids = (self.latest_cur_matches.select(F.col("referee_id").alias("raw_referee_id"))
                    .where(F.col("raw_referee_id").isNotNull()).distinct())
             if self.raw.has("cur_referees"):
-                refs = self.spark.read.parquet(os.path.join(self.root, "cur_referees.parquet"))
+                refs = self.raw["cur_referees"]
                 refs = refs.select(F.col("referee_id").alias("raw_referee_id"),
                                    F.col("name").alias("referee_name"), "country",
                                    F.col("avg_cards_per_game").cast(DEC).alias("avg_cards_per_game"))
@@ -566,56 +565,34 @@ class StarModel:
 
     @property
     def manual_awards(self) -> DataFrame:
-        """The hand-entered award rows of the current edition, as landed."""
+        """The hand-entered award rows: the ``manual_awards`` feed, else the configured ones."""
         def build():
-            rows = [(a, p, t) for a, p, t in self.config.manual_awards]
-            df = self.spark.createDataFrame(rows, "award_name string, player_name string, team_name string")
+            if self.raw.has("manual_awards"):
+                return self.raw["manual_awards"].select("award_name", "player_name", "team_name", "tournament_id")
+            df = self.spark.createDataFrame(list(self.config.manual_awards),
+                                            "award_name string, player_name string, team_name string")
             return df.withColumn("tournament_id", F.lit(self.config.current_edition["tournament_id"]))
         return self._get("manual_awards", build)
 
-    @property
-    def historical_award_winners(self) -> DataFrame:
-        """Historical award winners: the ``hist_award_winners`` feed when present.
-
-        Without that feed, the edition's top scorers (non-own goals, in-scope
-        editions) are derived from the goal feed as its 'Golden Boot' winners.
-        """
-        def build():
-            if self.raw.has("hist_award_winners"):
-                w = self.spark.read.parquet(os.path.join(self.root, "hist_award_winners.parquet"))
-                return w.select("tournament_id", "award_name",
-                                full_name("given_name", "family_name").alias("player_name"),
-                                "team_name")
-            g = one_per_key(self.raw["hist_goals"], ["goal_id"]).where(
-                (F.col("own_goal") != 1) & F.col("player_id").isNotNull())
-            per = (g.groupBy("tournament_id", "player_id")
-                   .agg(F.count(F.lit(1)).alias("goals"),
-                        F.min_by(full_name("given_name", "family_name"), "goal_id").alias("player_name"),
-                        F.min_by("team_name", "goal_id").alias("team_name")))
-            best = per.groupBy("tournament_id").agg(F.max("goals").alias("goals"))
-            return (per.join(best, ["tournament_id", "goals"], "inner")
-                    .select("tournament_id", F.lit("Golden Boot").alias("award_name"),
-                            "player_name", "team_name"))
-        return self._get("historical_award_winners", build)
-
     @property
     def fact_awards(self) -> DataFrame:
         def build():
             teams = self.bounded("dim_team", self.dim_team.select("team_name", "team_key"))
             tourn = self.bounded("dim_tournament", self.dim_tournament.select("tournament_id"))
-            hist = (self.historical_award_winners.join(tourn, "tournament_id", "left_semi")
-                    .select(F.lit(HISTORICAL).alias("source"), "tournament_id", "award_name",
-                            "player_name", self.canonical("team_name").alias("team_name")))
             manual_team = (self.canonical("team_name") if self.config.alias_scope == "all"
                            else F.col("team_name"))
-            manual = self.manual_awards.select(F.lit(MANUAL).alias("source"), "tournament_id",
-                                               "award_name", "player_name",
+            awards = self.manual_awards.select(F.lit(MANUAL).alias("source"), F.col("award_name").alias("_native"),
+                                               "tournament_id", "award_name", "player_name",
                                                manual_team.alias("team_name"))
-            both = hist.unionByName(manual).join(teams, "team_name", "inner")
-            keyed = small_rank_key(both, [source_rank("source"), F.col("tournament_id"),
-                                          F.col("award_name").asc_nulls_last(),
-                                          F.col("player_name").asc_nulls_last(),
-                                          F.col("team_key").asc_nulls_last()], "award_key")
+            # Only recorded awards count: without the historical feed there are none.
+            if self.raw.has("hist_award_winners"):
+                awards = awards.unionByName(
+                    self.raw["hist_award_winners"].join(tourn, "tournament_id", "left_semi").select(
+                        F.lit(HISTORICAL).alias("source"), F.col("award_winner_id").alias("_native"), "tournament_id",
+                        "award_name", full_name("given_name", "family_name").alias("player_name"),
+                        self.canonical("team_name").alias("team_name")))
+            keyed = small_rank_key(awards.join(teams, "team_name", "inner"),
+                                   [source_rank("source"), "_native", F.col("player_name").asc_nulls_last()], "award_key")
             return keyed.select("award_key", "source", "tournament_id", "award_name",
                                 "player_name", "team_key")
         return self._get("fact_awards", build)

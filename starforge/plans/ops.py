@@ -23,6 +23,7 @@ from starforge.config import ModelConfig
 from starforge.operators.checks import CHECK_COLUMNS, IntegrityError, constraint_report
 from starforge.plans.model import StarModel
 from starforge.sources import storage
+from starforge.sources.feeds import feed_state
 
 # Tables in dependency order, each with its key column.
 MODEL_TABLES: tuple[tuple[str, str], ...] = (
@@ -118,7 +119,7 @@ class ModelBuild:
         self.root = root
         self.config = config or ModelConfig()
         self.warehouse = warehouse or storage.workspace(spark, "warehouse")
-        self.build_id = storage.fingerprint(storage.abs_root(root), repr(self.config.cache_key()))
+        self.build_id = storage.fingerprint(storage.abs_root(root), repr(self.config.cache_key()), feed_state(spark, root))
         self.staging = f"{self.warehouse}/builds/{self.build_id}"
         self.pointers = f"{self.warehouse}/published"
 

@@ -2,7 +2,7 @@
 
 Each constant is the final SELECT of one query; ``REPORT_NEEDS`` names the
 model tables it reads, and ``query_sql`` prefixes them as common table
-expressions from ``model_sql``.  Approximate queries, the Elo replay and the
+expressions from ``model_sql``.  Approximate queries and the
 learned model have no entry: their results are checked against exact
 versions or held-out quality in the tests instead.
 """
@@ -142,7 +142,7 @@ SELECT h.tournament_id, h.year, h.host_label, h.host_position, h.joint_hosts, h.
 FROM (SELECT tournament_id, year, host_label, joint_hosts, host_position, trim(part) AS host_country
       FROM (SELECT tournament_id, year, host_country AS host_label, len(parts) AS joint_hosts,
                    unnest(range(1, len(parts) + 1)) AS host_position, unnest(parts) AS part
-            FROM (SELECT *, string_split(host_country, ', ') AS parts FROM dim_tournament))) h
+            FROM (SELECT *, regexp_split_to_array(host_country, ', | / ') AS parts FROM dim_tournament))) h
 LEFT JOIN aliases a ON a.source_name = h.host_country
 LEFT JOIN dim_team d ON d.team_name = COALESCE(a.canonical_name, h.host_country)
 LEFT JOIN (SELECT tournament_id, count(*) AS matches FROM fact_matches GROUP BY tournament_id) m
@@ -396,7 +396,6 @@ SELECT metric, source, value FROM (
   UNION ALL SELECT 'events_without_player', 'current', (SELECT count(*) FROM fact_match_events_current
       WHERE player_key IS NULL)) x
 """, ("src", "fact_matches", "fact_goals", "fact_bookings", "fact_match_events_current")),
-    "dim_referee_current": ("SELECT * FROM dim_referee_current", ("dim_referee_current",)),
     "team_cards_by_year": ("""
 SELECT d.team_name, b.year, b.card_type, count(*) AS cards FROM bookings_with_year b
 JOIN dim_team d ON d.team_key = b.team_key GROUP BY d.team_name, b.year, b.card_type

@@ -79,11 +79,11 @@ def top_teams_by_wins(model: StarModel) -> DataFrame:
 def host_countries(model: StarModel) -> DataFrame:
     """One row per host country of each edition, for host maps.
 
-    A joint host label ("A, B") splits into its countries in listed order.
+    A joint host label ("A, B" or "A / B") splits into its countries in listed order.
     Each row keeps the label, the number of joint hosts, the conformed team
     of that country when one exists, and the edition's modelled matches.
     """
-    parts = F.split(F.col("host_country"), ", ")
+    parts = F.split(F.col("host_country"), ", | / ")
     hosts = (model.dim_tournament
              .select("tournament_id", "year", F.col("host_country").alias("host_label"),
                      F.size(parts).alias("joint_hosts"), F.posexplode(parts).alias("_pos", "_part"))

@@ -7,11 +7,11 @@ files and lets Spark prune columns and push filters into the scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from starforge.sources import storage
+
 S, I, L, D, B, TS = (T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType(),
                      T.BooleanType(), T.TimestampType())
 
@@ -85,17 +85,32 @@ FEED_SCHEMAS: dict[str, T.StructType] = {
 FEED_NAMES: tuple[str, ...] = tuple(FEED_SCHEMAS)
 
 
-def feed_path(root: str, name: str) -> str:
-    """Location of a feed under ``root``: a ``.parquet`` file or a folder."""
-    single = os.path.join(root, f"{name}.parquet")
-    if "://" in root or os.path.exists(single):
-        return single
-    return os.path.join(root, name)
+# Feeds that a folder may lack; the model then goes without them.
+OPTIONAL_FEEDS = ("hist_award_winners", "cur_referees", "manual_awards")
+
+
+def feed_path(spark: SparkSession, root: str, name: str) -> str:
+    """Location of a feed under ``root``: ``<name>.parquet`` (a file or folder) or the folder ``<name>``."""
+    base = f"{root.rstrip('/')}/{name}"
+    return base if not storage.exists(spark, f"{base}.parquet") and storage.exists(spark, base) else f"{base}.parquet"
+
+
+def stream_source(spark: SparkSession, root: str, name: str) -> tuple[str, str | None]:
+    """The folder to stream a feed from, and the file name to pick if other feeds share the folder."""
+    path = feed_path(spark, root, name)
+    return (path, None) if storage.is_folder(spark, path) else (root, f"{name}.parquet")
+
+
+def feed_state(spark: SparkSession, root: str) -> str:
+    """A short id of the feeds' files; it changes whenever a file is added, removed or rewritten."""
+    return storage.fingerprint(*[str(f) for name in (*FEED_NAMES, *OPTIONAL_FEEDS)
+                                 for f in storage.list_files(spark, feed_path(spark, root, name))])
 
 
 def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw feed with its declared schema."""
-    return spark.read.schema(FEED_SCHEMAS[name]).parquet(feed_path(root, name))
+    """Read one raw feed, with its declared schema where there is one."""
+    reader = spark.read.schema(FEED_SCHEMAS[name]) if name in FEED_SCHEMAS else spark.read
+    return reader.parquet(feed_path(spark, root, name))
 
 
 class RawFeeds:
@@ -112,5 +127,4 @@ class RawFeeds:
         return self._frames[name]
 
     def has(self, name: str) -> bool:
-        path = feed_path(self.root, name)
-        return "://" in path or os.path.exists(path)
+        return storage.exists(self.spark, feed_path(self.spark, self.root, name))

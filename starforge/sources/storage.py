@@ -1,7 +1,8 @@
 """Folder operations on any Hadoop-compatible file system, plus job folders.
 
 Jobs write under a workspace folder: the ``starforge.workspace`` setting when
-present, else a folder inside the session's shared checkpoint folder.  The
+present, else a folder beside the sessions' own checkpoints, so that a later
+session finds what an earlier one left.  The
 helpers use Hadoop's FileSystem through the session, so the same code works on
 local disks and on cluster storage.
 """
@@ -19,7 +20,8 @@ from starforge.operators.keys import ensure_checkpoint_dir
 def workspace(spark: SparkSession, *parts: str) -> str:
     base = spark.conf.get("starforge.workspace", None)
     if not base:
-        base = ensure_checkpoint_dir(spark).rstrip("/") + "/starforge-workspace"
+        # Spark gives every session a new folder inside the configured one.
+        base = ensure_checkpoint_dir(spark).rstrip("/").rpartition("/")[0] + "/starforge-workspace"
     return "/".join([base.rstrip("/"), *parts])
 
 
@@ -43,6 +45,34 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """(path, length, modification time) of every data file at or under ``path``, in order."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    found, files = [], fs.listFiles(p, True)
+    while files.hasNext():
+        f = files.next()
+        if f.getPath().getName()[0] not in "._":
+            found.append((str(f.getPath()), int(f.getLen()), int(f.getModificationTime())))
+    return sorted(found)
+
+
+def replace_folder(spark: SparkSession, new: str, path: str) -> None:
+    """Move the finished folder ``new`` to ``path``; a folder that was there is kept aside, not deleted."""
+    fs, p = _fs(spark, path)
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    if fs.exists(p):
+        fs.rename(p, jvm_path(new + ".replaced"))
+    fs.mkdirs(p.getParent())
+    fs.rename(jvm_path(new), p)
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
@@ -88,9 +118,5 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, folder.rstrip("/") + "/_SUCCESS")
 
 
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def abs_root(root: str) -> str:
     return root if "://" in root or root.startswith("file:") else os.path.abspath(root)

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starforge.operators.conform import broadcast_if_small, first_wins, latest_version
 from starforge.sources import storage
-from starforge.sources.feeds import FEED_SCHEMAS, read_feed
+from starforge.sources.feeds import FEED_SCHEMAS, read_feed, stream_source
 
 EVENT_SCHEMA = FEED_SCHEMAS["cur_match_events"]
 EVENT_COLUMNS = [f.name for f in EVENT_SCHEMA]
@@ -92,7 +92,8 @@ def _job_dirs(spark: SparkSession, job: str, root: str) -> tuple[str, str]:
 def live_event_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream the event feed of ``root`` into a persistent table, each event once."""
     table, checkpoint = _job_dirs(spark, "events", root)
-    ingest_events(spark, root, table, checkpoint, file_glob="cur_match_events*.parquet")
+    source, file_glob = stream_source(spark, root, "cur_match_events")
+    ingest_events(spark, source, table, checkpoint, file_glob=file_glob)
     return event_table(spark, table)
 
 
@@ -153,7 +154,8 @@ def live_match_scores(spark: SparkSession, root: str) -> DataFrame:
     """Running goals per side for every current match with a goal event."""
     table, checkpoint = _job_dirs(spark, "scores", root)
     matches = latest_version(read_feed(spark, root, "cur_matches"), ["match_id"], "updated_at")
-    running_scores(spark, root, matches, table, checkpoint, file_glob="cur_match_events*.parquet")
+    source, file_glob = stream_source(spark, root, "cur_match_events")
+    running_scores(spark, source, matches, table, checkpoint, file_glob=file_glob)
     return latest_version_table(spark, table, SCORE_SCHEMA)
 
 
@@ -169,9 +171,9 @@ def card_windows(spark: SparkSession, source: str, table: str, checkpoint: str,
     the feed's worst delivery delay so that late cards still count.
     """
     cards = (event_stream(spark, source, file_glob, files_per_batch)
+             .where(F.col("event_type").isin("Yellow Card", "Red Card"))
              .withWatermark("event_ts", lateness)
-             .dropDuplicatesWithinWatermark(["event_id"])
-             .where(F.col("event_type").isin("Yellow Card", "Red Card")))
+             .dropDuplicatesWithinWatermark(["event_id"]))
     counts = (cards.groupBy(F.window("event_ts", "15 minutes"))
               .agg(F.count_if(F.col("event_type") == "Yellow Card").cast("long").alias("yellow"),
                    F.count_if(F.col("event_type") == "Red Card").cast("long").alias("red"))
@@ -189,7 +191,8 @@ def card_windows(spark: SparkSession, source: str, table: str, checkpoint: str,
 def live_card_windows(spark: SparkSession, root: str) -> DataFrame:
     """Cards per fifteen-minute window of event time from the streamed feed."""
     table, checkpoint = _job_dirs(spark, "cards", root)
-    card_windows(spark, root, table, checkpoint, file_glob="cur_match_events*.parquet")
+    source, file_glob = stream_source(spark, root, "cur_match_events")
+    card_windows(spark, source, table, checkpoint, file_glob=file_glob)
     return latest_version_table(spark, table, WINDOW_SCHEMA)
 
 

@@ -1,11 +1,10 @@
-"""Merge batches of the live match feed into a persistent match table.
-
-The table keeps, per match id, the row with the greatest ``updated_at`` seen
-so far.  It is stored partitioned by a hash bucket of the match id, so a
-batch rewrites only the buckets it touches.  Merging is idempotent (the
-newest version wins, and equal versions are identical copies), and a batch
-is marked committed only after its buckets are written; re-running a batch,
-or resuming after a stop, never changes a committed result.
+"""Merge deliveries of the live match feed into a persistent match table.
+
+The table keeps, per match id, the row with the greatest ``updated_at`` seen so
+far.  A merge writes a new version of the table and then commits it by creating
+one small file, whose name holds the version and the delivery.  Readers take the
+newest committed version, so a stop at any point leaves the last one whole, and
+a delivery that is merged again changes nothing.
 """
 
 from __future__ import annotations
@@ -14,85 +13,70 @@ import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starforge.operators.conform import latest_version
-from starforge.operators.keys import pin
 from starforge.sources import storage
-from starforge.sources.feeds import FEED_SCHEMAS, read_feed
+from starforge.sources.feeds import FEED_SCHEMAS, feed_path
 
 MATCH_COLUMNS = [f.name for f in FEED_SCHEMAS["cur_matches"]]
-BUCKET = "bucket"
-WEEK = "delivery_week"
 
 
 class MatchTable:
     """A persistent table of the latest version of every current match."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.buckets = buckets
-        self.data = f"{path}/data"
-        self.commits = f"{path}/_commits"
+        self.commits = f"{path}/commits"
 
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64("match_id"), F.lit(self.buckets)).cast("int")
+    def _commits(self) -> list[tuple[str, str, str]]:
+        """(number, version, delivery) of every commit, oldest first."""
+        return [tuple(n.split("~", 2)) for n in storage.list_names(self.spark, self.commits) if n.count("~") >= 2]
 
     def committed(self) -> set[str]:
-        return set(storage.list_names(self.spark, self.commits))
+        return {delivery for _, _, delivery in self._commits()}
+
+    def merged_parts(self) -> set[str]:
+        """The parts of all committed deliveries."""
+        names = storage.list_names(self.spark, self.commits)
+        return {part for n in names for part in (storage.read_text(self.spark, f"{self.commits}/{n}") or "").split("\n")}
 
-    def merge(self, batch_id: str, batch: DataFrame) -> bool:
-        """Merge one batch; returns False when the batch was already committed."""
-        if batch_id in self.committed():
+    def merge(self, delivery: str, rows: DataFrame, parts: Iterable[str] = ()) -> bool:
+        """Merge one delivery, noting its parts; returns False when it was already committed."""
+        commits = self._commits()
+        if delivery in {c[2] for c in commits}:
             return False
-        incoming = batch.select(*MATCH_COLUMNS).withColumn(BUCKET, self._bucket())
-        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-        merged = incoming
-        if touched and storage.exists(self.spark, self.data):
-            current = self.spark.read.parquet(self.data).where(F.col(BUCKET).isin(*touched))
-            merged = current.select(*MATCH_COLUMNS, BUCKET).unionByName(incoming)
-        # One shuffle: the bucket is a function of the match id, so rows hashed
-        # by bucket are already grouped for the newest version of each match,
-        # and each bucket folder is written by one task.
-        newest = latest_version(merged.repartition(BUCKET), [BUCKET, "match_id"], "updated_at")
-        # The result replaces the buckets it was read from, so cut the lineage first.
-        newest = pin(newest.select(*MATCH_COLUMNS, BUCKET))
-        (newest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.data))
-        storage.write_text(self.spark, f"{self.commits}/{batch_id}", batch_id)
+        version = uuid.uuid4().hex
+        both = self.read().unionByName(rows.select(*MATCH_COLUMNS))
+        latest_version(both, ["match_id"], "updated_at").write.parquet(f"{self.path}/versions/{version}")
+        storage.write_text(self.spark, f"{self.commits}/{len(commits):09d}~{version}~{delivery}", "\n".join(parts or [delivery]))
         return True
 
-    def merge_all(self, batches: Iterable[tuple[str, DataFrame]]) -> list[str]:
-        """Merge batches in the given order, skipping committed ones; returns merged ids."""
-        return [bid for bid, df in batches if self.merge(bid, df)]
+    def merge_all(self, deliveries: Iterable[tuple[str, DataFrame]]) -> list[str]:
+        """Merge deliveries in the given order, skipping committed ones; returns the merged ones."""
+        return [name for name, rows in deliveries if self.merge(name, rows)]
 
     def read(self) -> DataFrame:
-        if not storage.exists(self.spark, self.data):
+        commits = self._commits()
+        if not commits:
             return self.spark.createDataFrame([], FEED_SCHEMAS["cur_matches"])
-        return self.spark.read.parquet(self.data).select(*MATCH_COLUMNS)
+        path = f"{self.path}/versions/{commits[-1][1]}"
+        return self.spark.read.schema(FEED_SCHEMAS["cur_matches"]).parquet(path)
 
 
 def incremental_match_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the current-match feed of ``root`` into its persistent match table.
+    """Merge what is new in the current-match feed of ``root`` into its persistent match table.
 
-    Each delivery week of the feed (by ``updated_at``) is one batch, merged in
-    delivery order; weeks already committed are skipped, so a re-run resumes
-    after the last committed batch.
+    A file counts as merged with its path, length and modification time, so
+    both new and rewritten files are read on the next run, all in one pass.
     """
-    path = storage.workspace(spark, "matches", storage.fingerprint(storage.abs_root(root)))
-    table = MatchTable(spark, path)
-    # Stage the feed once, partitioned by delivery week, in a folder of this
-    # run: each batch then reads only its own week's files, and the weeks are
-    # the folder's partition names, so the feed is scanned once, not per batch.
-    staged = f"{path}/_deliveries/{uuid.uuid4().hex}"
-    week = F.date_format(F.date_trunc("week", "updated_at"), "yyyyMMdd")
-    feed = read_feed(spark, root, "cur_matches")
-    feed.withColumn(WEEK, week).repartition(WEEK).write.partitionBy(WEEK).parquet(staged)
-    weeks = sorted(n.split("=", 1)[1] for n in storage.list_names(spark, staged)
-                   if n.startswith(f"{WEEK}="))
-    table.merge_all((f"week-{w}", spark.read.schema(feed.schema).parquet(f"{staged}/{WEEK}={w}"))
-                    for w in weeks)
+    table = MatchTable(spark, storage.workspace(spark, "matches", storage.fingerprint(storage.abs_root(root))))
+    files = {storage.fingerprint(*map(str, f)): f[0]
+             for f in storage.list_files(spark, feed_path(spark, root, "cur_matches"))}
+    new = sorted(files.keys() - table.merged_parts())
+    if new:
+        rows = spark.read.schema(FEED_SCHEMAS["cur_matches"]).parquet(*[files[m] for m in new])
+        table.merge(storage.fingerprint(*new), rows, new)
     return table.read()
 
 

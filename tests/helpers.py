@@ -9,21 +9,26 @@ import os
 
 import duckdb
 
-from starforge.sources.feeds import FEED_NAMES
+from starforge.sources.feeds import FEED_NAMES, OPTIONAL_FEEDS
+
+# Facts that hand-written rows test; SQL over them reads the modelled tables.
+FACTS = ("fact_goals", "fact_bookings", "fact_match_events_current")
 
 
 def data_root(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def duck(root: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with every raw feed under ``root`` as a view."""
+def duck(root: str, model=None) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with every raw feed under ``root``, and the facts of ``model``, as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in FEED_NAMES:
+    for name in (*FEED_NAMES, *OPTIONAL_FEEDS):
         path = os.path.join(root, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for name in FACTS if model else ():
+        con.register(name, getattr(model, name).toArrow())
     return con
 
 

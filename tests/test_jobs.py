@@ -195,10 +195,10 @@ def test_match_upsert_is_order_free_idempotent_and_resumable(spark):
     b1 = spark.createDataFrame([_match(1, "Live", 10, 1), _match(2, "Scheduled", 5, None)], schema)
     b2 = spark.createDataFrame([_match(1, "Completed", 100, 2)], schema)
     b3 = spark.createDataFrame([_match(1, "Live", 50, 1), _match(3, "Postponed", 1, None)], schema)
-    table = MatchTable(spark, _fresh("matches-"), buckets=4)
+    table = MatchTable(spark, _fresh("matches-"))
     assert table.merge_all([("b2", b2), ("b1", b1)]) == ["b2", "b1"]
     # A stop after two batches, then a resume that replays them and adds the third.
-    resumed = MatchTable(spark, table.path, buckets=4)
+    resumed = MatchTable(spark, table.path)
     assert resumed.merge_all([("b1", b1), ("b2", b2), ("b3", b3)]) == ["b3"]
     got = {r["match_id"]: (r["status"], r["home_score"]) for r in resumed.read().collect()}
     assert got == {1: ("Completed", 2), 2: ("Scheduled", None), 3: ("Postponed", None)}
@@ -220,35 +220,6 @@ def test_quarantine_reasons_in_order(spark):
                    6: "unknown_player", 7: None, 8: "bad_minute"}
 
 
-# ---------------------------------------------------------------- analytics
-def _brute_elo(rows):
-    ratings, counts = {}, {}
-    for h, a, hs, as_ in rows:
-        rh, ra = ratings.get(h, 1500.0), ratings.get(a, 1500.0)
-        e = 1 / (1 + 10 ** ((ra - rh) / 400))
-        s = 1.0 if hs > as_ else 0.5 if hs == as_ else 0.0
-        ratings[h], ratings[a] = rh + 20 * (s - e), ra - 20 * (s - e)
-        counts[h], counts[a] = counts.get(h, 0) + 1, counts.get(a, 0) + 1
-    return ratings, counts
-
-
-def test_elo_equals_brute_force_replay(spark):
-    root = data_root("sf0.01")
-    m = StarModel.open(spark, root).fact_matches.where(
-        "home_score is not null and away_score is not null and home_team_key is not null "
-        "and away_team_key is not null and home_team_key <> away_team_key")
-    ordered = m.orderBy(F.col("match_date").asc_nulls_last(),
-                        F.when(F.col("source") == "historical", 0).otherwise(1), "source_match_id")
-    rows = [(r[0], r[1], r[2], r[3]) for r in
-            ordered.select("home_team_key", "away_team_key", "home_score", "away_score").collect()]
-    ratings, counts = _brute_elo(rows)
-    got = {r["team_key"]: (r["rating"], r["matches"]) for r in
-           analytics.elo_table(spark, m, rows_per_partition=1500).collect()}
-    assert set(got) == set(ratings)
-    for k, (rating, n) in got.items():
-        assert abs(rating - ratings[k]) < 1e-6 and n == counts[k]
-
-
 def test_approximate_queries_are_within_bounds(spark):
     root = data_root("sf0.01")
     con = duck(root)

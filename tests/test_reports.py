@@ -19,4 +19,4 @@ def job(name):
 @pytest.mark.parametrize("name", sorted(REPORT_SQL))
 def test_query_matches_reference_sql(spark, scale, name):
     root = data_root(scale)
-    assert_same(job(name)(spark, root), duck(root), query_sql(name))
+    assert_same(job(name)(spark, root), duck(root, model.StarModel.open(spark, root)), query_sql(name))
