@@ -83,6 +83,8 @@ def document_pieces(docs: DataFrame, path: str, most: int) -> DataFrame:
         encode, end = chunk_ids(path).encode, struct.pack("<I", SEPARATOR_ID)
         return pd.Series([cut(encode(t) + end, most) for t in texts])
 
+    # A deterministic function would be copied into a filter on empty lists, and every text tokenized twice.
+    pieces = pieces.asNondeterministic()
     return (docs.select("doc_id", pieces(F.coalesce("text", F.lit(""))).alias("_pieces"))
             .select("doc_id", F.inline("_pieces")))
 
