@@ -102,13 +102,15 @@ def check_counts(actual: DataFrame, expected: DataFrame, keys: Sequence[str]) ->
 
     ``actual`` and ``expected`` carry the grouping ``keys`` and a count column
     named ``actual`` and ``expected`` respectively.  Groups missing on either
-    side count as 0 there; ``matches`` tells whether the two agree.  Both sides
-    are one row per group, so the full outer join is small.
+    side count as 0 there; ``matches`` tells whether the two agree.  Other
+    columns of ``expected`` are kept.  Both sides are one row per group, so the
+    full outer join is small.
     """
     a = actual.select(*keys, F.col("actual").cast("long").alias("actual"))
-    e = expected.select(*keys, F.col("expected").cast("long").alias("expected"))
+    e = expected.withColumn("expected", F.col("expected").cast("long"))
+    others = [c for c in expected.columns if c not in (*keys, "expected")]
     out = a.join(e, [a[k].eqNullSafe(e[k]) for k in keys] or F.lit(True), "full_outer")
     cols = [F.coalesce(a[k], e[k]).alias(k) for k in keys]
     act = F.coalesce(F.col("actual"), F.lit(0))
     exp = F.coalesce(F.col("expected"), F.lit(0))
-    return out.select(*cols, act.alias("actual"), exp.alias("expected"), (act == exp).alias("matches"))
+    return out.select(*cols, *others, act.alias("actual"), exp.alias("expected"), (act == exp).alias("matches"))

@@ -341,3 +341,40 @@ def model_quality_report(model: StarModel) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+@model_job
+def comeback_record(model: StarModel) -> DataFrame:
+    """How often each team fell behind, and how those matches ended.
+
+    Only matches whose goals all have a minute and add up to the score count,
+    shootouts aside.  Goals of one minute count together, since their order is
+    not recorded.
+    """
+    m = model.fact_matches.where("home_score IS NOT NULL AND away_score IS NOT NULL AND home_team_key != away_team_key")
+    match = ["match_key", "home_team_key", "away_team_key", "home_score", "away_score"]
+    goals = (model.fact_goals.where(~((F.col("source") == CURRENT) & F.col("penalty")))
+             .select("match_key", "team_key", "minute"))
+    per_minute = (m.select(*match).join(goals, "match_key", "inner").groupBy(*match, "minute")
+                  .agg(F.count_if(F.col("team_key") == F.col("home_team_key")).alias("home"),
+                       F.count_if(F.col("team_key") == F.col("away_team_key")).alias("away")))
+    so_far = Window.partitionBy("match_key").orderBy("minute").rowsBetween(Window.unboundedPreceding, 0)
+    lead = per_minute.withColumn("lead", F.sum(F.col("home") - F.col("away")).over(so_far))
+    complete = lead.groupBy(*match).agg(
+        F.sum("home").alias("home"), F.sum("away").alias("away"), F.bool_or(F.col("minute").isNull()).alias("untimed"),
+        F.min("lead").alias("lowest"), F.max("lead").alias("highest")).where(
+        "home = home_score AND away = away_score AND NOT untimed")
+
+    def side(team: str, deficit, margin):
+        return F.struct(F.col(team).alias("team_key"), deficit.cast("int").alias("deficit"), margin.alias("margin"))
+
+    margin = F.col("home_score") - F.col("away_score")
+    behind = complete.select(F.inline(F.array(side("home_team_key", -F.col("lowest"), margin),
+                                              side("away_team_key", F.col("highest"), -margin)))).where("deficit > 0")
+    record = behind.groupBy("team_key").agg(
+        F.count(F.lit(1)).alias("matches_behind"), F.count_if(F.col("margin") > 0).alias("won"),
+        F.count_if(F.col("margin") == 0).alias("drawn"), F.count_if(F.col("margin") < 0).alias("lost"),
+        F.max(F.when(F.col("margin") > 0, F.col("deficit"))).alias("largest_deficit_won"))
+    teams = model.bounded("dim_team", model.dim_team.select("team_key", "team_name"))
+    return record.join(teams, "team_key", "inner").select("team_name", "matches_behind", "won", "drawn", "lost",
+                                                          "largest_deficit_won")

@@ -182,98 +182,125 @@ def total_xg_and_goals(model: StarModel) -> DataFrame:
 # ------------------------------------------------------------ filter context
 @dataclass(frozen=True)
 class Measure:
-    """A named aggregate over one fact, sliced through that fact's team column."""
+    """A named aggregate over one fact; counts without rows are 0, other measures null."""
 
-    name: str
-    fact: Callable[[StarModel], DataFrame]
+    fact: str
     agg: Callable[[], Column]
     zero: bool = True
 
 
-def _goals(model: StarModel) -> DataFrame:
-    return model.fact_goals.join(model.fact_matches.select("match_key", "tournament_id"),
-                                 "match_key", "inner")
-
-
-def _bookings(model: StarModel) -> DataFrame:
-    return model.fact_bookings.join(model.fact_matches.select("match_key", "tournament_id"),
-                                    "match_key", "inner")
-
+MEASURES: dict[str, Measure] = {
+    "matches_played": Measure("matches", lambda: F.count_if("played")),
+    "wins": Measure("matches", lambda: F.count_if("won")),
+    "draws": Measure("matches", lambda: F.count_if("drawn")),
+    "losses": Measure("matches", lambda: F.count_if("lost")),
+    "shootout_matches": Measure("matches", lambda: F.count_if("shootout")),
+    "goals_scored": Measure("goals", lambda: F.count_if(~F.col("own_goal"))),
+    "in_play_penalty_goals": Measure("goals", lambda: F.count_if((F.col("source") == HISTORICAL) & F.col("penalty"))),
+    "shootout_goals": Measure("goals", lambda: F.count_if((F.col("source") == CURRENT) & F.col("penalty"))),
+    "yellow_cards": Measure("cards", lambda: F.count_if(F.col("card_type") == "Yellow")),
+    "second_yellow_cards": Measure("cards", lambda: F.count_if(F.col("card_type") == "Second Yellow")),
+    "red_cards": Measure("cards", lambda: F.count_if(F.col("card_type") == "Red")),
+    "total_cards": Measure("cards", lambda: F.count(F.lit(1))),
+    "avg_possession": Measure("stats", lambda: F.avg(F.col("possession_pct").cast("double")), zero=False),
+}
 
-def _stats(model: StarModel) -> DataFrame:
-    return model.fact_match_team_stats_current.withColumn(
-        "tournament_id", F.lit(model.config.current_edition["tournament_id"]))
+# Attribute -> the dimension that holds it and the key by which facts reach that dimension.
+MATCH_ATTRIBUTES = {
+    "tournament_id": ("dim_tournament", "tournament_id"), "tournament_name": ("dim_tournament", "tournament_id"),
+    "year": ("dim_tournament", "tournament_id"), "host_country": ("dim_tournament", "tournament_id"),
+    "stage_name": ("dim_stage", "stage_key"),
+    "stadium_name": ("dim_venue", "venue_key"), "city": ("dim_venue", "venue_key"), "country": ("dim_venue", "venue_key"),
+}
+TEAM_ATTRIBUTES = {"team_name": ("dim_team", "team_key"), "confederation_name": ("dim_team", "team_key")}
+# Every fact row carries these itself; the card type belongs to cards alone.
+FACT_ATTRIBUTES = ("match_key", "source", "card_type")
 
+_MATCH_FLAGS = ("played", "won", "drawn", "lost", "shootout")
 
-def _sides_once(model: StarModel) -> DataFrame:
-    return _team_sides(model).where(~F.col("_repeat"))
 
+def _match_rows(model: StarModel, per_team: bool) -> DataFrame:
+    """Matches as flags: one row per match, or one per side with that side's view of the result.
 
-MEASURES: dict[str, Measure] = {
-    "matches_played": Measure("matches_played", _sides_once, lambda: F.count(F.lit(1))),
-    "wins": Measure("wins", lambda m: m.sides,
-                    lambda: F.count_if(F.col("goals_for") > F.col("goals_against"))),
-    "draws": Measure("draws", lambda m: m.sides,
-                     lambda: F.count_if(F.col("goals_for") == F.col("goals_against"))),
-    "losses": Measure("losses", lambda m: m.sides,
-                      lambda: F.count_if(F.col("goals_for") < F.col("goals_against"))),
-    "shootout_matches": Measure("shootout_matches", _sides_once,
-                                lambda: F.count_if(F.col("penalty_shootout"))),
-    "goals_scored": Measure("goals_scored", _goals, lambda: F.count_if(~F.col("own_goal"))),
-    "in_play_penalty_goals": Measure("in_play_penalty_goals", _goals, lambda: F.count_if(
-        (F.col("source") == HISTORICAL) & F.col("penalty"))),
-    "shootout_goals": Measure("shootout_goals", _goals, lambda: F.count_if(
-        (F.col("source") == CURRENT) & F.col("penalty"))),
-    "yellow_cards": Measure("yellow_cards", _bookings,
-                            lambda: F.count_if(F.col("card_type") == "Yellow")),
-    "second_yellow_cards": Measure("second_yellow_cards", _bookings,
-                                   lambda: F.count_if(F.col("card_type") == "Second Yellow")),
-    "red_cards": Measure("red_cards", _bookings, lambda: F.count_if(F.col("card_type") == "Red")),
-    "total_cards": Measure("total_cards", _bookings, lambda: F.count(F.lit(1))),
-    "avg_possession": Measure("avg_possession", _stats,
-                              lambda: F.avg(F.col("possession_pct").cast("double")), zero=False),
-}
+    A side that meets itself is counted as played once.
+    """
+    home, away = F.col("home_score"), F.col("away_score")
+    keys = ["match_key", "source", "tournament_id", "stage_key", "venue_key"]
+    shootout = F.col("penalty_shootout").alias("shootout")
+    if not per_team:
+        return model.fact_matches.select(*keys, F.lit(True).alias("played"), (home != away).alias("won"),
+                                         (home == away).alias("drawn"), (home != away).alias("lost"), shootout)
+
+    def side(team: str, first: Column, own: Column, other: Column) -> Column:
+        return F.struct(F.col(team).alias("team_key"), F.lit(team == "home_team_key").alias("at_home"), first.alias("played"), (own > other).alias("won"),
+                        (own == other).alias("drawn"), (own < other).alias("lost"),
+                        (first & F.col("penalty_shootout")).alias("shootout"))
+
+    second = ~F.col("home_team_key").eqNullSafe(F.col("away_team_key"))
+    return model.fact_matches.select(*keys, F.inline(F.array(side("home_team_key", F.lit(True), home, away),
+                                                             side("away_team_key", second, away, home))))
+
+
+def _with_attributes(model: StarModel, fact: DataFrame, names: Sequence[str]) -> DataFrame:
+    """``fact`` with the named dimension attributes; an unresolved key leaves them null."""
+    wanted: dict[tuple[str, str], list[str]] = {}
+    for name in names:
+        place = MATCH_ATTRIBUTES.get(name) or TEAM_ATTRIBUTES.get(name)
+        if place:
+            wanted.setdefault(place, []).append(name)
+    through_match = sorted({key for _, key in wanted if key not in fact.columns})
+    if through_match:
+        fact = fact.join(model.fact_matches.select("match_key", *through_match), "match_key", "inner")
+    for (table, key), columns in wanted.items():
+        columns = [c for c in columns if c != key]
+        if columns:
+            fact = fact.join(model.bounded(table, getattr(model, table).select(key, *columns)), key, "left")
+    return fact
 
 
 def evaluate(model: StarModel, measures: Sequence[str], by: Sequence[str] = ("team_name",),
              where: dict | None = None) -> DataFrame:
     """Evaluate measures grouped by dimension attributes under slicers.
 
-    ``by`` may name ``team_name`` and/or ``tournament_id``; ``where`` maps the
-    same attributes to a value or a list of values.  Each measure aggregates
-    its own fact first; the small per-group results are then stacked and
-    folded by the grouping columns, so facts never multiply each other's rows.
+    ``by`` and ``where`` take any of ``MATCH_ATTRIBUTES``, ``TEAM_ATTRIBUTES``
+    and ``FACT_ATTRIBUTES``; ``where`` maps them to a value or several.  A
+    filter on ``match_key`` drills through to single matches.  ``card_type``
+    filters the card measures alone and can group only those.
+
+    Each fact is aggregated once, with all of its measures, before the small
+    results are folded together.  Within a group a match counts once, however
+    many of its sides the group holds.  Rows without a known team are left out
+    as soon as a team attribute is used.
     """
-    where = dict(where or {})
-    teams = model.bounded("dim_team", model.dim_team.select("team_key", "team_name"))
+    where = {c: list(v) if isinstance(v, (list, tuple, set)) else [v] for c, v in (where or {}).items()}
+    used = list(dict.fromkeys([*by, *where]))
+    if unknown := set(used) - {*MATCH_ATTRIBUTES, *TEAM_ATTRIBUTES, *FACT_ATTRIBUTES}:
+        raise ValueError(f"unknown attributes: {sorted(unknown)}")
+    if "card_type" in by and any(MEASURES[m].fact != "cards" for m in measures):
+        raise ValueError("only card measures can be grouped by card_type")
+    per_team = any(c in TEAM_ATTRIBUTES for c in used)
+    facts = {"matches": lambda: _match_rows(model, per_team), "goals": lambda: model.fact_goals,
+             "cards": lambda: model.fact_bookings,
+             "stats": lambda: model.fact_match_team_stats_current.withColumn("source", F.lit(CURRENT))}
     parts = []
-    for name in measures:
-        m = MEASURES[name]
-        f = m.fact(model)
-        if "team_name" in by or "team_name" in where:
-            f = f.where(F.col("team_key").isNotNull())
-            if "team_name" not in f.columns:
-                f = f.join(teams, "team_key", "inner")
-        for col, val in where.items():
-            vals = val if isinstance(val, (list, tuple, set)) else [val]
-            f = f.where(F.col(col).isin(*vals))
-        parts.append((m, f.groupBy(*by).agg(m.agg().alias(name))))
-    if not by:
-        # One row per measure: join the single rows on a constant key.
-        rows = [p.withColumn("_k", F.lit(0)) for _, p in parts]
-        out = reduce(lambda a, b: a.join(b, "_k", "inner"), rows).drop("_k")
-    else:
-        # Each part holds one row per group: stack the parts (a measure's column
-        # is null in the others' rows) and fold them with one aggregation, not
-        # one join per measure.  NULL group values form one group, as slicers do.
-        stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
-                         [p for _, p in parts])
-        out = stacked.groupBy(*by).agg(*[F.max(m.name).alias(m.name) for m, _ in parts])
-    sel = [F.col(c) for c in by]
-    for m, _ in parts:
-        sel.append(F.coalesce(F.col(m.name), F.lit(0)).cast("long").alias(m.name) if m.zero
-                   else F.col(m.name))
-    return out.select(*sel)
+    for fact in dict.fromkeys(MEASURES[m].fact for m in measures):
+        rows = facts[fact]()
+        if per_team:
+            rows = rows.where(F.col("team_key").isNotNull())
+        rows = _with_attributes(model, rows, used)
+        for column, values in where.items():
+            if column != "card_type" or fact == "cards":
+                rows = rows.where(F.col(column).isin(*values))
+        if fact == "matches" and per_team and "team_name" not in by:
+            # Both sides of a match may be in one group.
+            rows = rows.groupBy(*dict.fromkeys(["match_key", *by])).agg(*[F.bool_or(f).alias(f) for f in _MATCH_FLAGS])
+        parts.append(rows.groupBy(*by).agg(*[MEASURES[m].agg().alias(m) for m in measures if MEASURES[m].fact == fact]))
+    # One row per group and fact: stack them and fold with one aggregation.
+    # Null group values form one group, as slicers do.
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    folded = stacked.groupBy(*by).agg(*[F.max(m).alias(m) for m in measures])
+    return folded.select(*by, *[F.coalesce(m, F.lit(0)).cast("long").alias(m) if MEASURES[m].zero else F.col(m)
+                                for m in measures])
 
 
 @model_job
@@ -281,3 +308,72 @@ def measure_filter_context(model: StarModel) -> DataFrame:
     """Team page of the current edition: every team measure under the edition slicer."""
     return evaluate(model, list(MEASURES), by=("team_name",),
                     where={"tournament_id": model.config.current_edition["tournament_id"]})
+
+
+def _goal_and_card_counts() -> dict[str, Column]:
+    names = {"goals": "goals_scored", "penalty_goals": "in_play_penalty_goals", "shootout_goals": "shootout_goals",
+             "yellow": "yellow_cards", "second_yellow": "second_yellow_cards", "red": "red_cards"}
+    return {short: MEASURES[name].agg() for short, name in names.items()}
+
+
+@model_job
+def match_measures(model: StarModel) -> DataFrame:
+    """Every measure for each single match, as its drill-through shows them.
+
+    Counts are 0 without rows; statistics and expected goals exist only for
+    matches of the current edition and are null elsewhere.
+    """
+    counts = _goal_and_card_counts()
+    goals = model.fact_goals.groupBy("match_key").agg(
+        *[counts[c].alias(c) for c in ("goals", "penalty_goals", "shootout_goals")])
+    cards = model.fact_bookings.groupBy("match_key").agg(
+        *[counts[c].alias(c) for c in ("yellow", "second_yellow", "red")], F.count(F.lit(1)).alias("total_cards"))
+    stats = model.fact_match_team_stats_current.groupBy("match_key").agg(
+        MEASURES["avg_possession"].agg().alias("avg_possession"), F.sum("total_shots").cast("long").alias("total_shots"))
+    detail = model.fact_matches_current_detail.select(
+        "match_key", (F.col("home_xg") + F.col("away_xg")).cast("double").alias("total_xg"))
+    out = model.fact_matches.select("match_key", "source", "source_match_id")
+    for part in (goals, cards, stats, detail):
+        out = out.join(part, "match_key", "left")
+    return out.select("source", "source_match_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+                                                     for c in (*counts, "total_cards")],
+                      "avg_possession", "total_shots", "total_xg")
+
+
+CUBE_SLICERS = ("year", "host_country", "source", "stage_name", "team_name")
+
+
+@model_job
+def measure_cube(model: StarModel) -> DataFrame:
+    """Count measures for every combination of edition, host, source, stage and team slicers.
+
+    ``slicers`` names the slicers a row uses; the others are null there.  The
+    facts are reduced to one row per combination of all slicers first, so only
+    those few rows are expanded into the subsets.  A match counts for each of
+    its teams where teams are told apart, else once: its home side carries it.
+    """
+    counts = _goal_and_card_counts()
+    at_home = F.col("at_home")
+    parts = {
+        "matches": (_match_rows(model, True), {
+            "per_team": F.count_if("played"), "once": F.count_if(at_home),
+            "shootouts_per_team": F.count_if("shootout"), "shootouts_once": F.count_if(at_home & F.col("shootout"))}),
+        "goals": (model.fact_goals, {c: counts[c] for c in ("goals", "penalty_goals", "shootout_goals")}),
+        "cards": (model.fact_bookings, {c: counts[c] for c in ("yellow", "second_yellow", "red")}),
+    }
+    reduced = [_with_attributes(model, fact, CUBE_SLICERS).groupBy(*CUBE_SLICERS)
+               .agg(*[a.alias(c) for c, a in aggs.items()], F.count(F.lit(1)).alias(f"{name}_rows"))
+               for name, (fact, aggs) in parts.items()]
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), reduced)
+
+    def total(c: str) -> Column:
+        return F.coalesce(F.sum(c), F.lit(0)).cast("long")
+
+    by_team = F.grouping("team_name") == 0
+    used = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE_SLICERS])
+    cube = stacked.cube(*CUBE_SLICERS).agg(
+        used.alias("slicers"), F.when(by_team, total("per_team")).otherwise(total("once")).alias("matches"),
+        F.when(by_team, total("shootouts_per_team")).otherwise(total("shootouts_once")).alias("shootout_matches"),
+        *[total(c).alias(c) for c in counts], (total("goals_rows") + total("cards_rows")).alias("_rows"))
+    return (cube.where(F.col("matches") + F.col("_rows") > 0)
+            .select("slicers", *CUBE_SLICERS, "matches", "shootout_matches", *counts))
