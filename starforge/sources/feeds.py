@@ -1,13 +1,14 @@
 """Declared schemas of the raw feeds and a reader for a folder of feeds.
 
-Each feed is a Parquet file ``<root>/<name>.parquet`` or a folder of files
-``<root>/<name>/``.  Reading with a declared schema keeps types stable across
+Each feed is ``<root>/<name>.parquet`` or ``<root>/<name>.csv`` (a file or a
+folder of files), or a folder of Parquet files ``<root>/<name>/``.  Reading with a declared schema keeps types stable across
 files and lets Spark prune columns and push filters into the scan.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.sources import storage
@@ -86,13 +87,24 @@ FEED_NAMES: tuple[str, ...] = tuple(FEED_SCHEMAS)
 
 
 # Feeds that a folder may lack; the model then goes without them.
-OPTIONAL_FEEDS = ("hist_award_winners", "cur_referees", "manual_awards")
+OPTIONAL_SCHEMAS: dict[str, T.StructType] = {
+    "hist_award_winners": _schema(
+        ("award_winner_id", S), ("tournament_id", S), ("award_name", S), ("shared", I), ("player_id", S),
+        ("family_name", S), ("given_name", S), ("team_id", S), ("team_name", S), ("team_code", S)),
+    "cur_referees": _schema(("referee_id", L), ("name", S), ("country", S), ("avg_cards_per_game", D)),
+    "manual_awards": _schema(("award_name", S), ("player_name", S), ("team_name", S), ("tournament_id", S)),
+}
+OPTIONAL_FEEDS: tuple[str, ...] = tuple(OPTIONAL_SCHEMAS)
+
+# Texts that mean "no value" in CSV feeds; case counts.
+NULL_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+               "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
 
 
 def feed_path(spark: SparkSession, root: str, name: str) -> str:
-    """Location of a feed under ``root``: ``<name>.parquet`` (a file or folder) or the folder ``<name>``."""
+    """Location of a feed under ``root``: ``<name>.parquet`` or ``<name>.csv`` (files or folders), or the folder ``<name>``."""
     base = f"{root.rstrip('/')}/{name}"
-    return base if not storage.exists(spark, f"{base}.parquet") and storage.exists(spark, base) else f"{base}.parquet"
+    return next((path for path in (f"{base}.parquet", f"{base}.csv", base) if storage.exists(spark, path)), f"{base}.parquet")
 
 
 def stream_source(spark: SparkSession, root: str, name: str) -> tuple[str, str | None]:
@@ -107,10 +119,37 @@ def feed_state(spark: SparkSession, root: str) -> str:
                                  for f in storage.list_files(spark, feed_path(spark, root, name))])
 
 
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = True) -> DataFrame:
+    """Read a headed CSV as text, turn null tokens into NULL and cast to ``schema``.
+
+    ``multiline`` keeps quoted line breaks intact but reads each file in one
+    task, so large feeds should come as many files; without it Spark splits them.
+    """
+    text = (spark.read.option("header", True).option("escape", '"').option("quote", '"')
+            .option("multiLine", multiline).option("mode", "FAILFAST")
+            .schema(T.StructType([T.StructField(f.name, T.StringType()) for f in schema]))
+            .csv(path))
+    cols = []
+    for f in schema:
+        c = F.when(F.col(f.name).isin(*NULL_TOKENS), None).otherwise(F.col(f.name))
+        if isinstance(f.dataType, T.BooleanType):
+            c = F.lower(c).isin("true", "1", "t", "yes")
+        elif not isinstance(f.dataType, T.StringType):
+            c = c.cast(f.dataType)
+        cols.append(c.alias(f.name))
+    return text.select(*cols)
+
+
+def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A feed with its declared schema; CSV when the path says so, else Parquet."""
+    if path.lower().endswith(".csv"):
+        return csv_scan(spark, path, schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw feed, with its declared schema where there is one."""
-    reader = spark.read.schema(FEED_SCHEMAS[name]) if name in FEED_SCHEMAS else spark.read
-    return reader.parquet(feed_path(spark, root, name))
+    """Read one raw feed with its declared schema."""
+    return read_declared(spark, feed_path(spark, root, name), FEED_SCHEMAS.get(name) or OPTIONAL_SCHEMAS[name])
 
 
 class RawFeeds:

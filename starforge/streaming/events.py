@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starforge.operators.conform import broadcast_if_small, first_wins, latest_version
+from starforge.operators.conform import first_wins, latest_version
 from starforge.sources import storage
 from starforge.sources.feeds import FEED_SCHEMAS, read_feed, stream_source
 
@@ -44,41 +44,52 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _committed(spark: SparkSession, table: str, below: int | None = None) -> DataFrame | None:
-    """Rows of the batch folders of ``table``, optionally only batches before ``below``."""
-    names = [n for n in storage.list_names(spark, table) if n.startswith(f"{BATCH_COL}=")]
-    if below is not None:
-        names = [n for n in names if int(n.split("=", 1)[1]) < below]
-    if not names:
+def _stored(spark: SparkSession, table: str, schema: str, below: int | None = None) -> DataFrame | None:
+    """Rows of the batch folders of ``table`` with their batch id, optionally only batches before ``below``."""
+    batches = [int(n.split("=", 1)[1]) for n in storage.list_names(spark, table) if n.startswith(f"{BATCH_COL}=")]
+    paths = [f"{table}/{BATCH_COL}={b}" for b in sorted(batches) if below is None or b < below]
+    if not paths:
         return None
-    df = spark.read.option("basePath", table).parquet(*[f"{table}/{n}" for n in names])
-    return df.drop(BATCH_COL)
+    return spark.read.schema(f"{schema}, {BATCH_COL} bigint").option("basePath", table).parquet(*paths)
 
 
 # ----------------------------------------------------------------- ingest
+# The UTC day of an event, whatever the session's time zone.
+EVENT_DAY = "coalesce(cast(floor(unix_seconds(event_ts) / 86400) AS int), -1)"
+STORED_EVENTS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in EVENT_SCHEMA) + ", event_day int"
+
+
+def store_new_events(batch: DataFrame, table: str, batch_id: int) -> None:
+    """Write the events of a batch that no earlier batch delivered, in folders by event day.
+
+    Copies of an event share its time, so ids are looked up only among stored
+    events of the batch's own days, not in the whole history.  Within a batch
+    the earliest delivered copy wins.
+    """
+    spark = batch.sparkSession
+    fresh = first_wins(batch.select(*EVENT_COLUMNS), ["event_id"],
+                       ["received_at", "match_id", "team_id", "player_id", "minute",
+                        "event_type", "event_ts"]).withColumn("event_day", F.expr(EVENT_DAY))
+    seen = _stored(spark, table, STORED_EVENTS, below=batch_id)
+    if seen is not None:
+        # As many days as a batch's events span: a few, once the first backlog is in.
+        days = [r[0] for r in batch.select(F.expr(EVENT_DAY)).distinct().collect()]
+        fresh = fresh.join(seen.where(F.col("event_day").isin(days)).select("event_id"), "event_id", "left_anti")
+    fresh.write.mode("overwrite").partitionBy("event_day").parquet(f"{table}/{BATCH_COL}={batch_id}")
+
+
 def ingest_events(spark: SparkSession, source: str, table: str, checkpoint: str,
                   file_glob: str | None = None, files_per_batch: int | None = None) -> None:
     """Append each new event id once to ``table``; run until the feed is drained."""
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # Within a batch the earliest delivered copy of each id wins; ids seen in
-        # earlier batches were delivered earlier still and are left out.
-        fresh = first_wins(batch.select(*EVENT_COLUMNS), ["event_id"],
-                           ["received_at", "match_id", "team_id", "player_id", "minute",
-                            "event_type", "event_ts"])
-        seen = _committed(spark, table, below=batch_id)
-        if seen is not None:
-            fresh = fresh.join(seen.select("event_id"), "event_id", "left_anti")
-        fresh.write.mode("overwrite").parquet(f"{table}/{BATCH_COL}={batch_id}")
-
     q = (event_stream(spark, source, file_glob, files_per_batch).writeStream
-         .foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
+         .foreachBatch(lambda batch, batch_id: store_new_events(batch, table, batch_id))
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _run(q)
 
 
 def event_table(spark: SparkSession, table: str) -> DataFrame:
     """The ingested event table."""
-    df = _committed(spark, table)
+    df = _stored(spark, table, STORED_EVENTS)
     if df is None:
         return spark.createDataFrame([], EVENT_SCHEMA)
     return df.select(*EVENT_COLUMNS)
@@ -91,84 +102,72 @@ def _job_dirs(spark: SparkSession, job: str, root: str) -> tuple[str, str]:
 
 def live_event_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream the event feed of ``root`` into a persistent table, each event once."""
-    table, checkpoint = _job_dirs(spark, "events", root)
+    table, checkpoint = _job_dirs(spark, "events-by-day", root)
     source, file_glob = stream_source(spark, root, "cur_match_events")
     ingest_events(spark, source, table, checkpoint, file_glob=file_glob)
     return event_table(spark, table)
 
 
-# ----------------------------------------------------------------- merges
-def _merge_versions(spark: SparkSession, table: str, key: list[str], batch_id: int,
-                    updates: DataFrame) -> None:
-    """Write version ``batch_id`` of a keyed table: the previous version with ``updates`` applied."""
-    earlier = [int(n.split("=", 1)[1]) for n in storage.list_names(spark, table)
-               if n.startswith("version=") and int(n.split("=", 1)[1]) < batch_id
-               and storage.is_complete(spark, f"{table}/{n}")]
-    merged = updates
-    if earlier:
-        prev = spark.read.parquet(f"{table}/version={max(earlier)}")
-        merged = prev.join(updates.select(*key), key, "left_anti").unionByName(updates)
-    merged.write.mode("overwrite").parquet(f"{table}/version={batch_id}")
-
-
-def latest_version_table(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """The newest complete version of a table written by ``_merge_versions``."""
-    done = [int(n.split("=", 1)[1]) for n in storage.list_names(spark, table)
-            if n.startswith("version=") and storage.is_complete(spark, f"{table}/{n}")]
-    if not done:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{table}/version={max(done)}")
-
-
+# ----------------------------------------------------------------- scores
 SCORE_SCHEMA = "match_id bigint, home_goals bigint, away_goals bigint"
+GOAL_COUNTS = "match_id bigint, team_id bigint, goals bigint"
 
 
-def running_scores(spark: SparkSession, source: str, matches: DataFrame, table: str,
-                   checkpoint: str, file_glob: str | None = None,
-                   files_per_batch: int | None = None) -> None:
-    """Keep goals per side of every match in ``table`` from streamed goal events.
+def running_scores(spark: SparkSession, source: str, table: str, checkpoint: str,
+                   file_glob: str | None = None, files_per_batch: int | None = None) -> None:
+    """Count streamed goal events per match and team into ``table``, each event once.
 
-    ``matches`` is a static table of (match_id, home_team_id, away_team_id).
-    Goal events are de-duplicated by id in the stream's state, joined to the
-    static matches and counted per match; each batch's updated counts are
-    merged into a new version of the score table.
+    A batch only adds its own counts, so its cost does not grow with the
+    matches played before; ``score_table`` adds them up.
     """
-    goals = (event_stream(spark, source, file_glob, files_per_batch)
-             .where(F.col("event_type") == "Goal")
-             .dropDuplicates(["event_id"])
-             .join(broadcast_if_small(matches.select("match_id", "home_team_id", "away_team_id")),
-                   "match_id", "left"))
-    counts = goals.groupBy("match_id").agg(
-        F.count_if(F.col("team_id") == F.col("home_team_id")).cast("long").alias("home_goals"),
-        F.count_if(F.col("team_id") == F.col("away_team_id")).cast("long").alias("away_goals"))
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _merge_versions(spark, table, ["match_id"], batch_id, batch)
+        store_new_events(batch.where(F.col("event_type") == "Goal"), f"{table}/goals", batch_id)
+        new = spark.read.schema(STORED_EVENTS).parquet(f"{table}/goals/{BATCH_COL}={batch_id}")
+        (new.groupBy("match_id", "team_id").agg(F.count(F.lit(1)).alias("goals"))
+         .write.mode("overwrite").parquet(f"{table}/counts/{BATCH_COL}={batch_id}"))
 
-    q = (counts.writeStream.outputMode("update").foreachBatch(write_batch)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    q = (event_stream(spark, source, file_glob, files_per_batch).writeStream
+         .foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
     _run(q)
 
 
+def score_table(spark: SparkSession, table: str, matches: DataFrame) -> DataFrame:
+    """Goals per side of every match with a goal event.
+
+    ``matches`` has one row per match_id with home_team_id and away_team_id.
+    Goals of any other team count for neither side.
+    """
+    counts = _stored(spark, f"{table}/counts", GOAL_COUNTS)
+    if counts is None:
+        return spark.createDataFrame([], SCORE_SCHEMA)
+    side = lambda team: F.sum(F.when(F.col("team_id") == F.col(team), F.col("goals")).otherwise(0))
+    return (counts.groupBy("match_id", "team_id").agg(F.sum("goals").alias("goals"))
+            .join(matches.select("match_id", "home_team_id", "away_team_id"), "match_id", "left")
+            .groupBy("match_id").agg(side("home_team_id").alias("home_goals"), side("away_team_id").alias("away_goals")))
+
+
 def live_match_scores(spark: SparkSession, root: str) -> DataFrame:
     """Running goals per side for every current match with a goal event."""
-    table, checkpoint = _job_dirs(spark, "scores", root)
+    table, checkpoint = _job_dirs(spark, "goal-counts", root)
     matches = latest_version(read_feed(spark, root, "cur_matches"), ["match_id"], "updated_at")
     source, file_glob = stream_source(spark, root, "cur_match_events")
-    running_scores(spark, source, matches, table, checkpoint, file_glob=file_glob)
-    return latest_version_table(spark, table, SCORE_SCHEMA)
+    running_scores(spark, source, table, checkpoint, file_glob=file_glob)
+    return score_table(spark, table, matches)
 
 
+# ----------------------------------------------------------------- cards
 WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, yellow bigint, red bigint"
 
 
 def card_windows(spark: SparkSession, source: str, table: str, checkpoint: str,
                  lateness: str = "4 days", file_glob: str | None = None,
                  files_per_batch: int | None = None) -> None:
-    """Yellow and red cards per fifteen-minute event-time window, merged into ``table``.
+    """Yellow and red cards per fifteen-minute event-time window, updated in ``table``.
 
     The watermark trails the latest event time by ``lateness``; it must exceed
-    the feed's worst delivery delay so that late cards still count.
+    the feed's worst delivery delay so that late cards still count.  Each batch
+    appends the windows it changed.
     """
     cards = (event_stream(spark, source, file_glob, files_per_batch)
              .where(F.col("event_type").isin("Yellow Card", "Red Card"))
@@ -181,19 +180,28 @@ def card_windows(spark: SparkSession, source: str, table: str, checkpoint: str,
                       F.col("window.end").alias("window_end"), "yellow", "red"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _merge_versions(spark, table, ["window_start"], batch_id, batch)
+        batch.write.mode("overwrite").parquet(f"{table}/{BATCH_COL}={batch_id}")
 
     q = (counts.writeStream.outputMode("update").foreachBatch(write_batch)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _run(q)
 
 
+def window_table(spark: SparkSession, table: str) -> DataFrame:
+    """The newest counts of every window."""
+    rows = _stored(spark, table, WINDOW_SCHEMA)
+    if rows is None:
+        return spark.createDataFrame([], WINDOW_SCHEMA)
+    return (rows.groupBy("window_start", "window_end")
+            .agg(*[F.max_by(c, BATCH_COL).alias(c) for c in ("yellow", "red")]))
+
+
 def live_card_windows(spark: SparkSession, root: str) -> DataFrame:
     """Cards per fifteen-minute window of event time from the streamed feed."""
-    table, checkpoint = _job_dirs(spark, "cards", root)
+    table, checkpoint = _job_dirs(spark, "card-counts", root)
     source, file_glob = stream_source(spark, root, "cur_match_events")
     card_windows(spark, source, table, checkpoint, file_glob=file_glob)
-    return latest_version_table(spark, table, WINDOW_SCHEMA)
+    return window_table(spark, table)
 
 
 # Reference SQL (DuckDB, raw feeds as views) of the final tables of the three jobs.

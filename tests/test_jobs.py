@@ -12,8 +12,8 @@ from starforge.operators.checks import IntegrityError
 from starforge.plans import analytics, measures, ops, outcome
 from starforge.plans.model import StarModel
 from starforge.sources.database import export_tables, read_table
-from starforge.sources.feeds import FEED_SCHEMAS
-from starforge.sources.landing import csv_scan, land_feeds
+from starforge.sources.feeds import FEED_SCHEMAS, csv_scan
+from starforge.sources.landing import land_and_profile, land_feeds
 from starforge.streaming import events as live
 from starforge.streaming.quarantine import classify_events
 from starforge.streaming.upsert import MatchTable
@@ -55,6 +55,20 @@ def test_csv_scan_keeps_quotes_newlines_and_nulls(spark):
     assert rows[1] == (2, "Türmen", None, "TÜR", "B", None, 2054, None)
 
 
+def test_csv_feeds_land_with_a_profile_and_keep_the_last_good_table(spark):
+    folder = _fresh("csv-feeds-")
+    path = os.path.join(folder, "manual_awards.csv")
+    # Made-up rows for the test: spaces, a quoted null token, an empty field, a repeated row.
+    with open(path, "w", encoding="utf-8") as f:
+        f.write('award_name,player_name,team_name,tournament_id\nA, x ,"NA",G\nA, x ,na,G\nB,,"a,""b""\nc",G\nA, x ,na,G\n')
+    profile = lambda: {r["column_name"]: tuple(r)[2:] for r in land_and_profile(spark, folder).collect() if r["feed"] == "manual_awards"}
+    want = {"award_name": (4, 0, 2), "player_name": (4, 1, 1), "team_name": (4, 1, 2), "tournament_id": (4, 0, 1)}
+    assert profile() == want and profile() == want
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("award_name,player_name,team_name,tournament_id\nonly one field\n")
+    assert set(profile().values()) == {(None, None, None)}
+
+
 def test_database_export_round_trips_every_row(spark):
     opts = {"url": "jdbc:derby:memory:starforge_test;create=true",
             "driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
@@ -174,13 +188,13 @@ def test_running_scores_and_card_windows(spark):
         _write_batch(spark, source, f"part{i}", rows)
     matches = spark.createDataFrame([(10, 1, 2), (11, 3, 4)],
                                     "match_id long, home_team_id long, away_team_id long")
-    live.running_scores(spark, source, matches, f"{out}/scores", f"{out}/ck1", files_per_batch=1)
+    live.running_scores(spark, source, f"{out}/scores", f"{out}/ck1", files_per_batch=1)
     scores = {r["match_id"]: (r["home_goals"], r["away_goals"])
-              for r in live.latest_version_table(spark, f"{out}/scores", live.SCORE_SCHEMA).collect()}
+              for r in live.score_table(spark, f"{out}/scores", matches).collect()}
     assert scores == {10: (1, 1), 11: (1, 0), 12: (0, 0)}
     live.card_windows(spark, source, f"{out}/cards", f"{out}/ck2", files_per_batch=1)
     cards = {r["window_start"]: (r["yellow"], r["red"])
-             for r in live.latest_version_table(spark, f"{out}/cards", live.WINDOW_SCHEMA).collect()}
+             for r in live.window_table(spark, f"{out}/cards").collect()}
     assert cards == {T0: (2, 0), T0 + dt.timedelta(minutes=30): (0, 1)}
 
 
@@ -264,6 +278,21 @@ def test_outcome_model_beats_label_frequencies(spark):
     assert loss <= base
 
 
+def test_outcome_model_learns_planted_strength_and_else_keeps_frequencies(spark):
+    # Made-up matches: the stronger side always wins, or the result is independent of strength.
+    day = dt.date(2026, 6, 12)
+    schema = "match_id long, match_date date, home_elo double, away_elo double, home_rank double, away_rank double, label double"
+
+    def scored(label):
+        rows = [(i, day + dt.timedelta(days=i % 36), 1500.0 + 37 * i % 400, 1500.0 + 91 * i % 400, 1.0, 2.0, label(i)) for i in range(720)]
+        out = outcome.fit_and_score(spark.createDataFrame(rows, schema)).collect()
+        return {r["match_id"]: (r["p_home"], r["p_draw"], r["p_away"]) for r in out}, {r[0]: int(r[-1]) for r in rows}
+
+    learned, truth = scored(lambda i: 0.0 if 37 * i % 400 > 91 * i % 400 else 2.0)
+    assert sum(p[truth[i]] > 0.5 for i, p in learned.items()) > 0.9 * len(learned)
+    assert len(set(scored(lambda i: float(i // 36 % 3))[0].values())) == 1
+
+
 def duck_free_read(spark, root, name):
     from starforge.sources.feeds import read_feed
     return read_feed(spark, root, name)
