@@ -90,9 +90,8 @@ def rank_key(df: DataFrame, order: Sequence[Column | str], name: str,
     tagged = (pinned.withColumn("_p", F.spark_partition_id())
               .withColumn("_m", F.monotonically_increasing_id()))
     counts = dict(tagged.groupBy("_p").agg(F.count(F.lit(1)).alias("n")).collect())
-    nparts = pinned.rdd.getNumPartitions()
     offsets, running = [], 0
-    for p in range(nparts):
+    for p in range(max(counts, default=-1) + 1):
         offsets.append(running)
         running += counts.get(p, 0)
     offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets] or [F.lit(0).cast("long")]),
