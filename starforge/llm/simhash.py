@@ -152,6 +152,9 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_first_of_group(docs: DataFrame) -> DataFrame:
-    """``docs`` without near duplicates: the smallest doc_id of each group stays."""
+    """``docs`` without near duplicates: the smallest doc_id of each group stays.
+
+    A document is known by its doc_id, so rows that share one stay or go together.
+    """
     kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
