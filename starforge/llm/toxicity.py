@@ -6,15 +6,16 @@ of several widths slide over the embedded words, each filter keeps its maximum
 over the whole text, and a logistic layer turns the maxima into a score.  The
 cut-off between accepted and rejected texts is calibrated per language.
 
-The model is fitted on a bounded sample of labelled documents; every document
-is then scored whole, in parallel.
+The model is fitted on a bounded sample of labelled documents.  All labelled
+documents then calibrate the cut-offs, and every document is scored whole, in
+parallel.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -22,10 +23,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm.tables import read_table
+from starforge.llm.tables import broadcast_if_small, read_table
 
 SAMPLE_PER_LABEL = 3000
 FOLDS = 5
+SCORE_BINS = 1 << 12
 _BUCKETS = 1 << 17
 _BEGINNINGS = (3, 4, 5, 6, 7)
 _WIDTHS = (1, 2, 3)
@@ -216,37 +218,76 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % FOLDS == 0
 
 
-def best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The cut-off with the highest F1, in the middle of its gap; 0.5 if it does as well or a label is missing."""
-    if not 0 < labels.sum() < len(labels):
+def best_threshold(toxic: np.ndarray, clean: np.ndarray) -> float:
+    """The cut-off with the highest F1, in the middle of its gap; 0.5 if it does as well or a label is missing.
+
+    ``toxic`` and ``clean`` say how many documents have a score in each of
+    ``SCORE_BINS`` equal ranges from 0 to 1.
+    """
+    if not (toxic.any() and clean.any()):
         return 0.5
-    order = np.unique(scores)
-    cuts = np.array([0.5, *(order[:-1] + order[1:]) / 2])
-    f1 = [2 * labels[scores >= c].sum() / ((scores >= c).sum() + labels.sum()) for c in cuts]
-    return float(cuts[int(np.argmax(f1))])
+    filled = np.flatnonzero(toxic + clean)
+    cuts = np.array([0.5, *(filled[:-1] + 1 + filled[1:]) / (2 * SCORE_BINS)])
+    first = np.array([SCORE_BINS // 2, *filled[1:]])  # the lowest range at or over each cut
+    hit, passed = (np.cumsum(n[::-1])[::-1][first] for n in (toxic, toxic + clean))
+    return float(cuts[int(np.argmax(2 * hit / (passed + toxic.sum())))])
+
+
+def scorer(spark: SparkSession, model: ConvClassifier) -> Callable[[str], Column]:
+    """A function of a text column that scores it with ``model``."""
+    shared = spark.sparkContext.broadcast(model.forget())
+
+    @F.pandas_udf("double")
+    def toxicity(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series(shared.value.scores(texts.tolist()))
+        shared.value.forget()  # the worker goes on to other tasks
+
+    return toxicity
+
+
+def language_thresholds(scored: DataFrame) -> dict[str, float]:
+    """The best cut-off of each language over all rows of ``scored`` (lang, toxic, fitted, toxicity).
+
+    Fitted documents score better than new ones do.  So the others stand for all
+    documents of their language and label, in their full number, and fitted
+    ones count only where there are no others.
+    """
+    place = F.least(F.floor(F.col("toxicity") * SCORE_BINS), F.lit(SCORE_BINS - 1)).cast("int")
+    counts: dict[str, np.ndarray] = {}
+    for r in scored.groupBy("lang", "toxic", "fitted", place.alias("place")).count().collect():
+        counts.setdefault(str(r["lang"]), np.zeros((2, 2, SCORE_BINS)))[int(r["toxic"]), int(r["fitted"]), r["place"]] += r["count"]
+
+    def whole(new: np.ndarray, fitted: np.ndarray) -> np.ndarray:
+        return new * ((new.sum() + fitted.sum()) / new.sum()) if new.any() else fitted
+
+    return {lang: best_threshold(whole(*n[1]), whole(*n[0])) for lang, n in counts.items()}
 
 
 def fit_classifier(docs: DataFrame, labels: DataFrame,
-                   per_label: int = SAMPLE_PER_LABEL) -> tuple[ConvClassifier, dict[str | None, float]]:
+                   per_label: int = SAMPLE_PER_LABEL) -> tuple[ConvClassifier, dict[str, float]]:
     """Fit on at most ``per_label`` labelled documents of each class, never on held-out ones.
 
-    A fifth of the sample is not fitted but calibrates one threshold per
-    language; languages without both labels there keep 0.5.
+    A fifth of the sample is not fitted, so that small tables have new documents
+    too.  All labelled documents that are not held out then decide the threshold
+    of their language; languages without both labels keep 0.5.
     """
     known = (labels.where(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id")))
              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     drawn = F.xxhash64("doc_id")
     picked = [known.where(F.col("toxic") == c).orderBy(drawn, "doc_id").limit(per_label) for c in (0, 1)]
     sample = F.broadcast(picked[0].union(picked[1]))  # at most 2 * per_label rows
-    rows = docs.join(sample, "doc_id").select("doc_id", "toxic", F.coalesce("text", F.lit("")).alias("text"),
-                                              *(["lang"] if "lang" in docs.columns else [F.lit(None).alias("lang")])).collect()
+    rows = docs.join(sample, "doc_id").select("doc_id", "toxic", F.coalesce("text", F.lit("")).alias("text")).collect()
     rows.sort(key=lambda r: (zlib.crc32(f"{r['doc_id']} order".encode()), r["doc_id"]))
-    kept, tuned = rows[len(rows) // FOLDS:], rows[:len(rows) // FOLDS]
+    kept = rows[len(rows) // FOLDS:]
     model = ConvClassifier().fit([r["text"] for r in kept], np.array([r["toxic"] for r in kept]))
-    scores = model.scores([r["text"] for r in tuned])
-    truth, langs = np.array([r["toxic"] for r in tuned]), np.array([str(r["lang"]) for r in tuned])
-    thresholds = {lang: best_threshold(scores[langs == lang], truth[langs == lang]) for lang in set(langs)}
-    return model.forget(), thresholds
+    if not model.fitted or "lang" not in docs.columns:
+        return model, {}
+    fitted = docs.sparkSession.createDataFrame([(i,) for i in {r["doc_id"] for r in kept}], known.select("doc_id").schema)
+    marked = known.join(F.broadcast(fitted.withColumn("fitted", F.lit(True))), "doc_id", "left")
+    scored = docs.select("doc_id", "text", "lang").join(broadcast_if_small(marked), "doc_id").select(
+        "lang", "toxic", F.coalesce("fitted", F.lit(False)).alias("fitted"), scorer(docs.sparkSession, model)("text").alias("toxicity"))
+    return model, language_thresholds(scored)
 
 
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -257,16 +298,9 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     two new ones replace any of the same name.
     """
     model, thresholds = fit_classifier(docs, labels)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    @F.pandas_udf("double")
-    def toxicity(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series(shared.value.scores(texts.tolist()))
-        shared.value.forget()  # the worker goes on to other tasks
-
+    toxicity = scorer(docs.sparkSession, model)
     cut = F.lit(0.5)
-    if thresholds and "lang" in docs.columns:
+    if thresholds:
         by_lang = F.create_map(*[F.lit(x) for pair in thresholds.items() for x in pair])
         cut = F.coalesce(F.element_at(by_lang, F.coalesce(F.col("lang").cast("string"), F.lit("None"))), F.lit(0.5))
     return docs.withColumn("toxicity", toxicity("text")).withColumn("rejected", F.col("toxicity") >= cut)
