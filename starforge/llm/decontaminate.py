@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm.tables import broadcast_if_small, lower_ascii, read_table
+from starforge.llm.tables import broadcast_if_small, lower_ascii, numbered_rows, read_table
 from starforge.operators.keys import pin
 
 WINDOW_WORDS = 13
@@ -108,6 +108,10 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without those that consist of benchmark passages to a twentieth or more."""
-    bad = contamination(docs, benchmark).where("contaminated").select("doc_id").distinct()
-    return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without those that consist of benchmark passages to a twentieth or more.
+
+    Each row is judged by its own text, whatever its doc_id.
+    """
+    rows = numbered_rows(docs)
+    bad = contamination(rows.select(F.col("row").alias("doc_id"), "doc.text"), benchmark).where("contaminated")
+    return rows.join(bad.select(F.col("doc_id").alias("row")), "row", "left_anti").select("doc.*")

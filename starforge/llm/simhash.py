@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm.components import component_roots
-from starforge.llm.tables import read_table
+from starforge.llm.tables import numbered_rows, read_table
 from starforge.operators.keys import pin
 
 SHINGLE_WORDS = 4
@@ -152,9 +152,12 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_first_of_group(docs: DataFrame) -> DataFrame:
-    """``docs`` without near duplicates: the smallest doc_id of each group stays.
+    """``docs`` without near duplicates: one row of each group stays, the one with the smallest doc_id.
 
-    A document is known by its doc_id, so rows that share one stay or go together.
+    Every row is a document of its own, also where rows share a doc_id or are
+    equal.  One without a doc_id stays only if no other of its group has one.
     """
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    rows = numbered_rows(docs)
+    key = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "row")
+    kept = near_duplicates(rows.select(key.alias("doc_id"), "doc.text")).where("doc_id.row = component_id.row").select("doc_id.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")

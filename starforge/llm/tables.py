@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.operators.keys import pin
 
 BROADCAST_BYTES = 32 << 20
 
@@ -16,6 +17,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def numbered_rows(table: DataFrame) -> DataFrame:
+    """(row, doc): every row of ``table`` as a struct, with a number that no other row has.
+
+    The rows are checkpointed, so a number stays with its row however often it is read.
+    """
+    return pin(table.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")))
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """A vocabulary file's path: in ``folder``, else in the folder named by TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

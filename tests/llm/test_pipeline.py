@@ -5,6 +5,7 @@ import os
 import pytest
 
 import corpus_pipeline
+from starforge.llm import decontaminate, simhash
 from starforge.llm.tables import read_table
 from starforge.sources.storage import workspace
 
@@ -47,3 +48,13 @@ def test_every_stage_but_the_last_keeps_the_columns_and_takes_an_empty_table(spa
         assert out.count() == 0
         if name != corpus_pipeline.STAGES[-1][0]:
             assert out.columns == docs.columns
+
+
+def test_rows_without_an_id_and_equal_rows_are_documents_of_their_own(spark):
+    # Made up for the test: unrelated texts, an exact copy under the same id, and a benchmark passage without an id.
+    one, two, passage = (" ".join(f"{w}{i}" for i in range(60)) for w in ("oak", "elm", "fir"))
+    docs = spark.createDataFrame([(None, one), (1, two), (1, two), (None, two), (None, passage), (1, passage)], "doc_id long, text string")
+    kept = simhash.keep_first_of_group(docs)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(None, one), (1, two), (1, passage)], key=str)
+    clean = decontaminate.drop_contaminated(docs, spark.createDataFrame([(7, passage)], "item_id long, text string"))
+    assert sorted(map(tuple, clean.collect()), key=str) == sorted([(None, one), (1, two), (1, two), (None, two)], key=str)
