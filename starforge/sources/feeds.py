@@ -7,6 +7,8 @@ files and lets Spark prune columns and push filters into the scan.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -107,19 +109,13 @@ def feed_path(spark: SparkSession, root: str, name: str) -> str:
     return next((path for path in (f"{base}.parquet", f"{base}.csv", base) if storage.exists(spark, path)), f"{base}.parquet")
 
 
-def stream_source(spark: SparkSession, root: str, name: str) -> tuple[str, str | None]:
-    """The folder to stream a feed from, and the file name to pick if other feeds share the folder."""
-    path = feed_path(spark, root, name)
-    return (path, None) if storage.is_folder(spark, path) else (root, f"{name}.parquet")
-
-
 def feed_state(spark: SparkSession, root: str) -> str:
     """A short id of the feeds' files; it changes whenever a file is added, removed or rewritten."""
     return storage.fingerprint(*[str(f) for name in (*FEED_NAMES, *OPTIONAL_FEEDS)
                                  for f in storage.list_files(spark, feed_path(spark, root, name))])
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = True) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str | list[str], schema: T.StructType, multiline: bool = True) -> DataFrame:
     """Read a headed CSV as text, turn null tokens into NULL and cast to ``schema``.
 
     ``multiline`` keeps quoted line breaks intact but reads each file in one
@@ -140,11 +136,14 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType, multiline: bo
     return text.select(*cols)
 
 
-def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A feed with its declared schema; CSV when the path says so, else Parquet."""
+def read_declared(spark: SparkSession, path: str, schema: T.StructType, files: list[str] | None = None) -> DataFrame:
+    """A feed, or only some of its files, with its declared schema; CSV when the path says so, else Parquet."""
     if path.lower().endswith(".csv"):
-        return csv_scan(spark, path, schema)
-    return spark.read.schema(schema).parquet(path)
+        return csv_scan(spark, files or path, schema)
+    reader = spark.read.schema(schema)
+    if files and storage.is_folder(spark, path):
+        reader = reader.option("basePath", path)
+    return reader.parquet(*(files or [path]))
 
 
 def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -152,6 +151,27 @@ def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_declared(spark, feed_path(spark, root, name), FEED_SCHEMAS.get(name) or OPTIONAL_SCHEMAS[name])
 
 
+def staged_feed(spark: SparkSession, root: str, name: str) -> str:
+    """Copy what is new in a feed to a folder of its own; returns the pattern of all such folders, for a stream to read.
+
+    A stream never reads a path twice and takes one format.  So new and rewritten
+    files, known by path, length and modification time, are stored under new
+    names as Parquet.  A folder appears at once with the list of its files.
+    """
+    inbox = storage.workspace(spark, "live", "inbox", name, storage.fingerprint(storage.abs_root(root)))
+    folders = storage.list_names(spark, inbox)
+    staged = {mark for n in folders for mark in (storage.read_text(spark, f"{inbox}/{n}/_files") or "").split("\n")}
+    path, schema = feed_path(spark, root, name), FEED_SCHEMAS[name]
+    files = {storage.fingerprint(*map(str, f)): f[0] for f in storage.list_files(spark, path)}
+    new = sorted(files.keys() - staged)
+    if new or not folders:
+        aside = storage.workspace(spark, "live", "staging", uuid.uuid4().hex)
+        read_declared(spark, path, schema, [files[m] for m in new]).write.parquet(aside)
+        storage.write_text(spark, f"{aside}/_files", "\n".join(new))
+        storage.replace_folder(spark, aside, f"{inbox}/{storage.fingerprint(*new)}")
+    return f"{inbox}/*"
+
+
 class RawFeeds:
     """Lazy accessor for the raw feeds under one root folder."""
 

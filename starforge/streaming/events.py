@@ -1,7 +1,8 @@
 """Structured Streaming jobs over the live event feed.
 
-The feed is a folder of Parquet files that grows as the provider delivers
-events (in ``received_at`` order).  Every job keeps a checkpoint folder, so a
+The feed grows as the provider delivers events (in ``received_at`` order), by
+new files or by rewriting old ones.  Both are staged in a folder of Parquet
+files that the stream reads.  Every job keeps a checkpoint folder, so a
 stopped job restarts where it left off, and writes through ``foreachBatch``
 into folders named by batch id: replaying a batch after a failure overwrites
 its own folder instead of adding rows twice.
@@ -20,19 +21,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starforge.operators.conform import first_wins, latest_version
 from starforge.sources import storage
-from starforge.sources.feeds import FEED_SCHEMAS, read_feed, stream_source
+from starforge.sources.feeds import FEED_SCHEMAS, read_feed, staged_feed
 
 EVENT_SCHEMA = FEED_SCHEMAS["cur_match_events"]
 EVENT_COLUMNS = [f.name for f in EVENT_SCHEMA]
 BATCH_COL = "batch_id"
 
 
-def event_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                 files_per_batch: int | None = None) -> DataFrame:
+def event_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The event feed folder as a stream, oldest files first."""
     reader = spark.readStream.schema(EVENT_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
@@ -79,9 +77,9 @@ def store_new_events(batch: DataFrame, table: str, batch_id: int) -> None:
 
 
 def ingest_events(spark: SparkSession, source: str, table: str, checkpoint: str,
-                  file_glob: str | None = None, files_per_batch: int | None = None) -> None:
+                  files_per_batch: int | None = None) -> None:
     """Append each new event id once to ``table``; run until the feed is drained."""
-    q = (event_stream(spark, source, file_glob, files_per_batch).writeStream
+    q = (event_stream(spark, source, files_per_batch).writeStream
          .foreachBatch(lambda batch, batch_id: store_new_events(batch, table, batch_id))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _run(q)
@@ -102,9 +100,9 @@ def _job_dirs(spark: SparkSession, job: str, root: str) -> tuple[str, str]:
 
 def live_event_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream the event feed of ``root`` into a persistent table, each event once."""
-    table, checkpoint = _job_dirs(spark, "events-by-day", root)
-    source, file_glob = stream_source(spark, root, "cur_match_events")
-    ingest_events(spark, source, table, checkpoint, file_glob=file_glob)
+    table, checkpoint = _job_dirs(spark, "staged-events", root)
+    source = staged_feed(spark, root, "cur_match_events")
+    ingest_events(spark, source, table, checkpoint)
     return event_table(spark, table)
 
 
@@ -114,7 +112,7 @@ GOAL_COUNTS = "match_id bigint, team_id bigint, goals bigint"
 
 
 def running_scores(spark: SparkSession, source: str, table: str, checkpoint: str,
-                   file_glob: str | None = None, files_per_batch: int | None = None) -> None:
+                   files_per_batch: int | None = None) -> None:
     """Count streamed goal events per match and team into ``table``, each event once.
 
     A batch only adds its own counts, so its cost does not grow with the
@@ -126,7 +124,7 @@ def running_scores(spark: SparkSession, source: str, table: str, checkpoint: str
         (new.groupBy("match_id", "team_id").agg(F.count(F.lit(1)).alias("goals"))
          .write.mode("overwrite").parquet(f"{table}/counts/{BATCH_COL}={batch_id}"))
 
-    q = (event_stream(spark, source, file_glob, files_per_batch).writeStream
+    q = (event_stream(spark, source, files_per_batch).writeStream
          .foreachBatch(write_batch).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     _run(q)
@@ -149,10 +147,10 @@ def score_table(spark: SparkSession, table: str, matches: DataFrame) -> DataFram
 
 def live_match_scores(spark: SparkSession, root: str) -> DataFrame:
     """Running goals per side for every current match with a goal event."""
-    table, checkpoint = _job_dirs(spark, "goal-counts", root)
+    table, checkpoint = _job_dirs(spark, "staged-goal-counts", root)
     matches = latest_version(read_feed(spark, root, "cur_matches"), ["match_id"], "updated_at")
-    source, file_glob = stream_source(spark, root, "cur_match_events")
-    running_scores(spark, source, table, checkpoint, file_glob=file_glob)
+    source = staged_feed(spark, root, "cur_match_events")
+    running_scores(spark, source, table, checkpoint)
     return score_table(spark, table, matches)
 
 
@@ -161,15 +159,14 @@ WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, yellow bigint, re
 
 
 def card_windows(spark: SparkSession, source: str, table: str, checkpoint: str,
-                 lateness: str = "4 days", file_glob: str | None = None,
-                 files_per_batch: int | None = None) -> None:
+                 lateness: str = "4 days", files_per_batch: int | None = None) -> None:
     """Yellow and red cards per fifteen-minute event-time window, updated in ``table``.
 
     The watermark trails the latest event time by ``lateness``; it must exceed
     the feed's worst delivery delay so that late cards still count.  Each batch
     appends the windows it changed.
     """
-    cards = (event_stream(spark, source, file_glob, files_per_batch)
+    cards = (event_stream(spark, source, files_per_batch)
              .where(F.col("event_type").isin("Yellow Card", "Red Card"))
              .withWatermark("event_ts", lateness)
              .dropDuplicatesWithinWatermark(["event_id"]))
@@ -198,9 +195,9 @@ def window_table(spark: SparkSession, table: str) -> DataFrame:
 
 def live_card_windows(spark: SparkSession, root: str) -> DataFrame:
     """Cards per fifteen-minute window of event time from the streamed feed."""
-    table, checkpoint = _job_dirs(spark, "card-counts", root)
-    source, file_glob = stream_source(spark, root, "cur_match_events")
-    card_windows(spark, source, table, checkpoint, file_glob=file_glob)
+    table, checkpoint = _job_dirs(spark, "staged-card-counts", root)
+    source = staged_feed(spark, root, "cur_match_events")
+    card_windows(spark, source, table, checkpoint)
     return window_table(spark, table)
 
 

@@ -198,6 +198,31 @@ def test_running_scores_and_card_windows(spark):
     assert cards == {T0: (2, 0), T0 + dt.timedelta(minutes=30): (0, 1)}
 
 
+def test_live_jobs_read_csv_feeds_and_rewritten_files(spark):
+    # Made-up events for the test.
+    events = [e for rows in _live_batches() for e in rows]
+    for kind in ("csv", "parquet"):
+        root = _fresh(f"live-{kind}-")
+        spark.createDataFrame([(*_match(10, "Live", 1, 0)[:4], 1, 2, *_match(10, "Live", 1, 0)[6:])], FEED_SCHEMAS["cur_matches"]).write.parquet(f"{root}/cur_matches.parquet")
+
+        def deliver(rows):
+            if kind == "parquet":
+                return _write_batch(spark, root, "cur_match_events", rows)
+            with open(f"{root}/cur_match_events.csv", "w", encoding="utf-8") as f:
+                f.write(",".join(FEED_SCHEMAS["cur_match_events"].names) + "\n")
+                f.writelines(",".join(map(str, r)) + "\n" for r in rows)
+
+        deliver(events[:4])
+        assert live.live_event_ingest(spark, root).count() == 3
+        assert {tuple(r) for r in live.live_match_scores(spark, root).collect()} == {(10, 1, 0), (11, 0, 0)}
+        assert [tuple(r)[2:] for r in live.live_card_windows(spark, root).collect()] == [(1, 0)]
+        deliver(events)
+        for _ in range(2):
+            assert live.live_event_ingest(spark, root).count() == 7
+        assert {tuple(r) for r in live.live_match_scores(spark, root).collect()} == {(10, 1, 1), (11, 0, 0), (12, 0, 0)}
+        assert sorted(tuple(r)[2:] for r in live.live_card_windows(spark, root).collect()) == [(0, 1), (2, 0)]
+
+
 # ------------------------------------------------------------------- upsert
 def _match(mid, status, minutes, home_score):
     return (mid, "2026-06-12", 1, 1, 1, 2, home_score, 0, None, None, 1.0, 0.5, status, "Regular",
