@@ -19,7 +19,7 @@ from starforge.operators.keys import pin
 RULES = (("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
          ("allow", "com", "/fr/"), ("block", "com", "/de/"))
 DAMPING = 0.85
-ROUNDS = 8
+TOLERANCE = 1e-4
 BLOCK_SHARE = 0.5
 _LINK = r"""(?i)(?:href|src)\s*=\s*["']?(?:https?:)?//([^/?#"'>\s]+)"""
 
@@ -58,12 +58,15 @@ def host_links(pages: DataFrame) -> DataFrame:
             .groupBy("source", "target").agg(F.sum("weight").alias("weight")))
 
 
-def spread(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING) -> DataFrame:
-    """(host, trust, distrust) after ``rounds`` of propagation from ``seeds`` (host, trust, distrust).
+def spread(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE, damping: float = DAMPING) -> DataFrame:
+    """(host, trust, distrust) once propagation from ``seeds`` (host, trust, distrust) has settled.
 
     Each host passes its trust to the hosts it links to and its distrust to the
-    hosts that link to it, in proportion to the links' weights.  The state is
-    checkpointed every other round.
+    hosts that link to it, in proportion to the links' weights.  Rounds go on
+    until the last one added at most the share ``tolerance`` to the trust and to
+    the distrust of every host.  A host just reached owes all it has to the last
+    round, so no host in reach is left out.  The state is checkpointed every
+    other round.
     """
     out = links.groupBy(F.col("source").alias("host")).agg(F.sum("weight").alias("total"))
     into = links.groupBy(F.col("target").alias("host")).agg(F.sum("weight").alias("total"))
@@ -73,18 +76,20 @@ def spread(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, damping: fl
         F.col("target").alias("host"), F.col("source").alias("to"), (F.col("weight") / F.col("total")).alias("share"), F.lit(False).alias("ahead"))
     edges = pin(forward.unionByName(backward))
     total = seeds.agg(F.sum("trust").alias("t"), F.sum("distrust").alias("d")).first()
-    start = pin(seeds.select("host", (F.col("trust") / F.lit(total.t or 1)).alias("trust"),
-                             (F.col("distrust") / F.lit(total.d or 1)).alias("distrust")))
-    restart = start.select("host", *[(F.col(c) * (1 - damping)).alias(c) for c in ("trust", "distrust")])
-    state = start
-    for k in range(rounds):
-        moved = edges.join(state, "host").select(
-            F.col("to").alias("host"), F.when(F.col("ahead"), damping * F.col("share") * F.col("trust")).otherwise(0.0).alias("trust"),
-            F.when(~F.col("ahead"), damping * F.col("share") * F.col("distrust")).otherwise(0.0).alias("distrust"))
-        state = moved.unionByName(restart).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
-        if k % 2 or k == rounds - 1:
-            state = pin(state)
-    return state
+    start = pin(seeds.select("host", (F.col("trust") * (1 - damping) / F.lit(total.t or 1)).alias("trust"),
+                             (F.col("distrust") * (1 - damping) / F.lit(total.d or 1)).alias("distrust")))
+    # What the last round added spreads by the same rule as the whole, only without the seeds' share.
+    restart = start.withColumns({"new_trust": F.lit(0.0), "new_distrust": F.lit(0.0)})
+    state = start.withColumns({"new_trust": F.col("trust"), "new_distrust": F.col("distrust")})
+    passed = lambda name, ahead: F.when(F.col("ahead") == ahead, damping * F.col("share") * F.col(name)).otherwise(0.0).alias(name)
+    kinds = {"trust": True, "distrust": False, "new_trust": True, "new_distrust": False}
+    unsettled = F.count_if((F.col("new_trust") > tolerance * F.col("trust")) | (F.col("new_distrust") > tolerance * F.col("distrust")))
+    while state.agg(unsettled).first()[0]:
+        for _ in range(2):
+            moved = edges.join(state, "host").select(F.col("to").alias("host"), *[passed(*k) for k in kinds.items()])
+            state = moved.unionByName(restart).groupBy("host").agg(*[F.sum(k).alias(k) for k in kinds])
+        state = pin(state)
+    return state.select("host", "trust", "distrust")
 
 
 def judge(pages: DataFrame, rules=RULES, block_share: float = BLOCK_SHARE) -> DataFrame:
