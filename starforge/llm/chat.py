@@ -2,7 +2,8 @@
 
 Prefix sums of turn sizes cut a conversation into spans of whole turns.  Each
 window shows the system turn, a little history from before its span, and the
-span itself.  Only assistant turns of the span are targets: those repeated as
+span itself.  The system turn's tokens are set aside first; spans and history
+share the rest of the budget.  Only assistant turns of the span are targets: those repeated as
 history are masked, so each assistant text is learned exactly once.
 
 A turn is written as ``<|im_start|>role``, a line end, its text and
@@ -39,9 +40,10 @@ def format_windows(turns: DataFrame, budget: int = BUDGET_TOKENS, history_turns:
     ``turns`` has conv_id, turn, role and text.  A token is estimated as up to
     four letters, a digit or a symbol.  ``spans`` lists the text's turns: start
     and length of the escaped turn text (in code points, start from 1), whether
-    the turn is new in this window, and loss, whether it is a target.  History
-    and system turns are repeated only as far as half the budget allows, and no
-    turn is ever cut: one that exceeds the budget has a window of its own.
+    the turn is new in this window, and loss, whether it is a target.  Every
+    window has the system turn.  A span of several turns takes up to half of what
+    that leaves of the budget, and history as much as then still fits.  No turn
+    is ever cut: one that exceeds its half has a span of its own.
     Null texts and roles are empty; repeated turns stay, ordered by role and
     text; rows without a conv_id form one conversation.  One conversation is
     one sequence, so its turns meet in one row.
@@ -51,27 +53,28 @@ def format_windows(turns: DataFrame, budget: int = BUDGET_TOKENS, history_turns:
     turn = F.struct("turn", role.alias("role"), text.alias("plain"), written.alias("head"), escape(text).alias("body"),
                     (F.regexp_count(text, F.lit(_TOKEN)) + 4).cast("long").alias("size"))
     talks = turns.groupBy("conv_id").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
-    half = budget // 2
-    # Each span takes turns while the prefix sum since its start, with room for what is repeated, fits the budget.
-    starts = F.expr(f"""
+    system = F.expr("if(turns[0].role = 'system', 1, 0)")
+    room = F.expr(f"{budget} - if(system = 1, turns[0].size, 0L)")
+    # Each span takes turns while the prefix sum since its start leaves half the room to history.
+    # The system turn is set aside already, so it adds nothing and the first span goes on after it.
+    starts = F.expr("""
         aggregate(turns, struct(0L AS used, 0 AS n, cast(array() AS array<int>) AS starts), (a, t) -> if(
-            a.n = 0 OR a.used + t.size > {budget - half},
-            struct(t.size AS used, a.n + 1 AS n, array_append(a.starts, a.n) AS starts),
+            a.n = 0 OR (a.used > 0 AND a.used + t.size > room - room div 2),
+            struct(if(a.n < system, 0L, t.size) AS used, a.n + 1 AS n, array_append(a.starts, a.n) AS starts),
             struct(a.used + t.size AS used, a.n + 1 AS n, a.starts AS starts)), a -> a.starts)""")
-    system = F.expr("if(turns[0].role = 'system', 1, 0)")
     windows = F.expr(f"""
         transform(starts, (s, w) -> struct(w AS window, s AS first,
             coalesce(get(starts, w + 1), size(turns)) AS stop,
-            if(w = 0, 0, if(turns[0].size <= {half}, system, 0)) AS system,
+            if(w = 0, 0, system) AS system,
             if(w = 0, array(), filter(sequence(greatest(s - {history_turns}, system), s), i -> i < s
-                AND aggregate(slice(turns, i + 1, s - i), if(system = 1, turns[0].size, 0L), (n, t) -> n + t.size) <= {half})) AS before))""")
+                AND aggregate(slice(turns, i + 1, coalesce(get(starts, w + 1), size(turns)) - i), 0L, (n, t) -> n + t.size) <= room)) AS before))""")
     shown = F.expr("""
         transform(windows, w -> struct(w.window AS window, concat(
             transform(slice(turns, 1, w.system), t -> struct(t.head AS head, t.body AS body, false AS new, false AS loss)),
             transform(w.before, i -> struct(turns[i].head AS head, turns[i].body AS body, false AS new, false AS loss)),
             transform(slice(turns, w.first + 1, w.stop - w.first),
                       t -> struct(t.head AS head, t.body AS body, true AS new, t.role = 'assistant' AS loss))) AS parts))""")
-    laid = (talks.withColumn("starts", starts).withColumn("system", system).withColumn("windows", windows)
+    laid = (talks.withColumn("system", system).withColumn("room", room).withColumn("starts", starts).withColumn("windows", windows)
             .select("conv_id", F.explode(shown).alias("w")).select("conv_id", "w.window", "w.parts"))
     spans = F.expr(f"""
         aggregate(parts, struct(1L AS at, cast(array() AS array<struct<start:bigint,length:bigint,new:boolean,loss:boolean>>) AS spans),

@@ -22,3 +22,16 @@ def test_windows_read_back_each_turn_and_target_once(spark):
         assert (got.n_turns, got.turns_sha256) == (len(own), sha("".join(f"{r}\n{t}\n" for r, t in own)))
         assert (got.loss_chars, got.loss_sha256) == (len(targets), sha(targets))
     assert read_back(format_windows(df.limit(0))).count() == 0
+
+
+def test_every_window_has_the_system_turn_and_history_while_they_fit(spark):
+    # Made up: a system turn of over half the budget, then short questions and answers.
+    rules = "rule " * 120
+    turns = [(1, 0, "system", rules), *((1, i, "user" if i % 2 else "assistant", f"{'word ' * 10}{i}") for i in range(1, 21))]
+    windows = format_windows(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), budget=200).collect()
+    assert len(windows) > 2
+    for w in windows:
+        shown = w.text.split("<|im_start|>")[1:]
+        assert shown[0] == f"system\n{rules}<|im_end|>\n"
+        assert sum(4 + len(t.split("\n", 1)[1].removesuffix("<|im_end|>\n").split()) for t in shown) <= 200
+        assert w.window == 0 or not w.spans[1].new
