@@ -7,9 +7,11 @@ files and lets Spark prune columns and push filters into the scan.
 
 from __future__ import annotations
 
+import csv
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -115,25 +117,44 @@ def feed_state(spark: SparkSession, root: str) -> str:
                                  for f in storage.list_files(spark, feed_path(spark, root, name))])
 
 
+class MissingColumns(ValueError):
+    """A CSV file lacks a column that its feed declares."""
+
+
 def csv_scan(spark: SparkSession, path: str | list[str], schema: T.StructType, multiline: bool = True) -> DataFrame:
-    """Read a headed CSV as text, turn null tokens into NULL and cast to ``schema``.
+    """Read headed CSV files as text, turn null tokens into NULL and cast to ``schema``.
 
-    ``multiline`` keeps quoted line breaks intact but reads each file in one
-    task, so large feeds should come as many files; without it Spark splits them.
+    Columns are found by the header name of each file, in any order; others are
+    ignored, and of two with one name the first counts.  ``multiline`` keeps
+    quoted line breaks intact but reads each file in one task, so large feeds
+    should come as many files; without it Spark splits them.
     """
-    text = (spark.read.option("header", True).option("escape", '"').option("quote", '"')
-            .option("multiLine", multiline).option("mode", "FAILFAST")
-            .schema(T.StructType([T.StructField(f.name, T.StringType()) for f in schema]))
-            .csv(path))
-    cols = []
-    for f in schema:
-        c = F.when(F.col(f.name).isin(*NULL_TOKENS), None).otherwise(F.col(f.name))
-        if isinstance(f.dataType, T.BooleanType):
-            c = F.lower(c).isin("true", "1", "t", "yes")
-        elif not isinstance(f.dataType, T.StringType):
-            c = c.cast(f.dataType)
-        cols.append(c.alias(f.name))
-    return text.select(*cols)
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for one in [path] if isinstance(path, str) else path:
+        for file, length, _ in storage.list_files(spark, one):
+            if length:
+                header = next(csv.reader([storage.first_line(spark, file).lstrip("\ufeff")]), [])
+                layouts.setdefault(tuple(header), []).append(file)
+    frames = []
+    for header, files in layouts.items():
+        if missing := [f.name for f in schema if f.name not in header]:
+            raise MissingColumns(f"{files[0]} has no column {', '.join(missing)}")
+        names = [c if c in schema.names and header.index(c) == i else f"_other{i}" for i, c in enumerate(header)]
+        text = (spark.read.option("header", True).option("escape", '"').option("quote", '"')
+                .option("multiLine", multiline).option("mode", "FAILFAST")
+                .schema(T.StructType([T.StructField(n, T.StringType()) for n in names])).csv(files))
+        frames.append(text.select(*[_typed(f) for f in schema]))
+    return reduce(DataFrame.unionByName, frames) if frames else spark.createDataFrame([], schema)
+
+
+def _typed(field: T.StructField) -> Column:
+    """A column of CSV texts as its declared type."""
+    c = F.when(F.col(field.name).isin(*NULL_TOKENS), None).otherwise(F.col(field.name))
+    if isinstance(field.dataType, T.BooleanType):
+        c = F.lower(c).isin("true", "1", "t", "yes")
+    elif not isinstance(field.dataType, T.StringType):
+        c = c.cast(field.dataType)
+    return c.alias(field.name)
 
 
 def read_declared(spark: SparkSession, path: str, schema: T.StructType, files: list[str] | None = None) -> DataFrame:
@@ -173,12 +194,12 @@ def staged_feed(spark: SparkSession, root: str, name: str) -> str:
 
 
 class RawFeeds:
-    """Lazy accessor for the raw feeds under one root folder."""
+    """Lazy accessor for the raw feeds under one root folder; ``own`` frames stand in for the feeds they name."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, own: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
-        self._frames: dict[str, DataFrame] = {}
+        self._frames: dict[str, DataFrame] = dict(own or {})
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -186,4 +207,4 @@ class RawFeeds:
         return self._frames[name]
 
     def has(self, name: str) -> bool:
-        return storage.exists(self.spark, feed_path(self.spark, self.root, name))
+        return name in self._frames or storage.exists(self.spark, feed_path(self.spark, self.root, name))

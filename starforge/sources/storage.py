@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -74,10 +75,11 @@ def replace_folder(spark: SparkSession, new: str, path: str) -> None:
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, without hidden ones, in order."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
-    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
+    return sorted(n for s in fs.listStatus(p) if not (n := str(s.getPath().getName())).startswith("."))
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> bool:
@@ -90,11 +92,11 @@ def write_text(spark: SparkSession, path: str, text: str) -> bool:
     if fs.exists(p):
         return False
     jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(path + ".__writing__")
+    tmp = jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{uuid.uuid4().hex}")
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    return bool(fs.rename(tmp, p))
+    return not fs.exists(p) and bool(fs.rename(tmp, p))
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -113,6 +115,18 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return "\n".join(lines)
 
 
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file, which may be compressed."""
+    fs, p = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark.sparkContext._jsc.hadoopConfiguration()).getCodec(p)
+    stream = fs.open(p)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8"))
+    line = reader.readLine()
+    reader.close()
+    return line or ""
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """A folder written by a finished Spark job carries a _SUCCESS marker."""
     return exists(spark, folder.rstrip("/") + "/_SUCCESS")

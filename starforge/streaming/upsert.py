@@ -2,13 +2,14 @@
 
 The table keeps, per match id, the row with the greatest ``updated_at`` seen so
 far.  A merge writes a new version of the table and then commits it by creating
-one small file, whose name holds the version and the delivery.  Readers take the
-newest committed version, so a stop at any point leaves the last one whole, and
+one small file, whose name is the next number, so of two merges at once one has to
+start again.  Readers take the newest committed version, so a stop at any point leaves the last one whole, and
 a delivery that is merged again changes nothing.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterable
 
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starforge.operators.conform import latest_version
 from starforge.sources import storage
-from starforge.sources.feeds import FEED_SCHEMAS, feed_path
+from starforge.sources.feeds import FEED_SCHEMAS, feed_path, read_declared
 
 MATCH_COLUMNS = [f.name for f in FEED_SCHEMAS["cur_matches"]]
 
@@ -29,39 +30,47 @@ class MatchTable:
         self.path = path
         self.commits = f"{path}/commits"
 
-    def _commits(self) -> list[tuple[str, str, str]]:
-        """(number, version, delivery) of every commit, oldest first."""
-        return [tuple(n.split("~", 2)) for n in storage.list_names(self.spark, self.commits) if n.count("~") >= 2]
+    def _newest(self) -> tuple[int, dict]:
+        """The number and content of the newest commit; -1 before the first."""
+        names = storage.list_names(self.spark, self.commits)
+        if not names:
+            return -1, {"version": None, "deliveries": [], "parts": []}
+        return int(names[-1]), json.loads(storage.read_text(self.spark, f"{self.commits}/{names[-1]}"))
 
     def committed(self) -> set[str]:
-        return {delivery for _, _, delivery in self._commits()}
+        return set(self._newest()[1]["deliveries"])
 
     def merged_parts(self) -> set[str]:
         """The parts of all committed deliveries."""
-        names = storage.list_names(self.spark, self.commits)
-        return {part for n in names for part in (storage.read_text(self.spark, f"{self.commits}/{n}") or "").split("\n")}
+        return set(self._newest()[1]["parts"])
 
     def merge(self, delivery: str, rows: DataFrame, parts: Iterable[str] = ()) -> bool:
-        """Merge one delivery, noting its parts; returns False when it was already committed."""
-        commits = self._commits()
-        if delivery in {c[2] for c in commits}:
-            return False
-        version = uuid.uuid4().hex
-        both = self.read().unionByName(rows.select(*MATCH_COLUMNS))
-        latest_version(both, ["match_id"], "updated_at").write.parquet(f"{self.path}/versions/{version}")
-        storage.write_text(self.spark, f"{self.commits}/{len(commits):09d}~{version}~{delivery}", "\n".join(parts or [delivery]))
-        return True
+        """Merge one delivery, noting its parts; returns False when it was already committed.
+
+        If another merge commits first, this one starts again on the newer table.
+        """
+        while True:
+            number, last = self._newest()
+            if delivery in last["deliveries"]:
+                return False
+            version = uuid.uuid4().hex
+            both = self._read(last["version"]).unionByName(rows.select(*MATCH_COLUMNS))
+            latest_version(both, ["match_id"], "updated_at").write.parquet(f"{self.path}/versions/{version}")
+            commit = {"version": version, "deliveries": [*last["deliveries"], delivery], "parts": [*last["parts"], *(parts or [delivery])]}
+            if storage.write_text(self.spark, f"{self.commits}/{number + 1:09d}", json.dumps(commit)):
+                return True
 
     def merge_all(self, deliveries: Iterable[tuple[str, DataFrame]]) -> list[str]:
         """Merge deliveries in the given order, skipping committed ones; returns the merged ones."""
         return [name for name, rows in deliveries if self.merge(name, rows)]
 
-    def read(self) -> DataFrame:
-        commits = self._commits()
-        if not commits:
+    def _read(self, version: str | None) -> DataFrame:
+        if version is None:
             return self.spark.createDataFrame([], FEED_SCHEMAS["cur_matches"])
-        path = f"{self.path}/versions/{commits[-1][1]}"
-        return self.spark.read.schema(FEED_SCHEMAS["cur_matches"]).parquet(path)
+        return self.spark.read.schema(FEED_SCHEMAS["cur_matches"]).parquet(f"{self.path}/versions/{version}")
+
+    def read(self) -> DataFrame:
+        return self._read(self._newest()[1]["version"])
 
 
 def incremental_match_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -70,12 +79,12 @@ def incremental_match_upsert(spark: SparkSession, root: str) -> DataFrame:
     A file counts as merged with its path, length and modification time, so
     both new and rewritten files are read on the next run, all in one pass.
     """
-    table = MatchTable(spark, storage.workspace(spark, "matches", storage.fingerprint(storage.abs_root(root))))
-    files = {storage.fingerprint(*map(str, f)): f[0]
-             for f in storage.list_files(spark, feed_path(spark, root, "cur_matches"))}
+    table = MatchTable(spark, storage.workspace(spark, "match-table", storage.fingerprint(storage.abs_root(root))))
+    path = feed_path(spark, root, "cur_matches")
+    files = {storage.fingerprint(*map(str, f)): f[0] for f in storage.list_files(spark, path)}
     new = sorted(files.keys() - table.merged_parts())
     if new:
-        rows = spark.read.schema(FEED_SCHEMAS["cur_matches"]).parquet(*[files[m] for m in new])
+        rows = read_declared(spark, path, FEED_SCHEMAS["cur_matches"], [files[m] for m in new])
         table.merge(storage.fingerprint(*new), rows, new)
     return table.read()
 

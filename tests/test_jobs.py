@@ -12,11 +12,11 @@ from starforge.operators.checks import IntegrityError
 from starforge.plans import analytics, measures, ops, outcome
 from starforge.plans.model import StarModel
 from starforge.sources.database import export_tables, read_table
-from starforge.sources.feeds import FEED_SCHEMAS, csv_scan
+from starforge.sources.feeds import FEED_SCHEMAS, OPTIONAL_SCHEMAS, csv_scan
 from starforge.sources.landing import land_and_profile, land_feeds
 from starforge.streaming import events as live
 from starforge.streaming.quarantine import classify_events
-from starforge.streaming.upsert import MatchTable
+from starforge.streaming.upsert import MatchTable, incremental_match_upsert
 from tests.helpers import data_root, duck, rows_of_spark
 
 T0 = dt.datetime(2026, 6, 12, 18, 0, 0)
@@ -55,6 +55,41 @@ def test_csv_scan_keeps_quotes_newlines_and_nulls(spark):
     assert rows[1] == (2, "Türmen", None, "TÜR", "B", None, 2054, None)
 
 
+def test_csv_columns_are_found_by_header_name(spark):
+    folder = _fresh("csv-headers-")
+    os.makedirs(f"{folder}/cur_referees.csv")
+    # Made-up rows for the test: one file in declared order, one reversed with an extra and a repeated column.
+    for name, text in (("a", "referee_id,name,country,avg_cards_per_game\n1,Ann,Chile,2.5\n"),
+                       ("b", '\ufeffnote,avg_cards_per_game,country,name,referee_id,name\nx,NA,"Peru, S",Bo,2,other\n'), ("empty", "")):
+        with open(f"{folder}/cur_referees.csv/{name}.csv", "w", encoding="utf-8") as f:
+            f.write(text)
+    sources, target = {"cur_referees": f"{folder}/cur_referees.csv"}, f"{folder}/raw"
+    landed = lambda: [tuple(r) for r in land_feeds(spark, sources, target, OPTIONAL_SCHEMAS).collect()]
+    rows = lambda: sorted(tuple(r) for r in spark.read.parquet(f"{target}/raw_cur_referees").collect())
+    assert landed() == [("cur_referees", "loaded", 2, 4)]
+    assert rows() == [(1, "Ann", "Chile", 2.5), (2, "Bo", "Peru, S", None)]
+    with open(f"{folder}/cur_referees.csv/c.csv", "w", encoding="utf-8") as f:
+        f.write("referee_id,name,avg_cards_per_game\n3,Cy,1\n")
+    assert landed() == [("cur_referees", "skipped", None, None)]
+    assert len(rows()) == 2
+
+
+def test_match_upsert_reads_csv_feeds(spark):
+    root = _fresh("upsert-csv-")
+    names = FEED_SCHEMAS["cur_matches"].names
+
+    def deliver(*matches):
+        with open(f"{root}/cur_matches.csv", "w", encoding="utf-8") as f:
+            f.write(",".join(reversed(names)) + "\n")
+            f.writelines(",".join("" if v is None else str(v) for v in reversed(m)) + "\n" for m in matches)
+
+    deliver(_match(1, "Live", 10, 1))
+    assert [r["home_score"] for r in incremental_match_upsert(spark, root).collect()] == [1]
+    deliver(_match(1, "Completed", 100, 2), _match(2, "Live", 5, 0))
+    for _ in range(2):
+        assert sorted((r["match_id"], r["home_score"]) for r in incremental_match_upsert(spark, root).collect()) == [(1, 2), (2, 0)]
+
+
 def test_csv_feeds_land_with_a_profile_and_keep_the_last_good_table(spark):
     folder = _fresh("csv-feeds-")
     path = os.path.join(folder, "manual_awards.csv")
@@ -243,6 +278,24 @@ def test_match_upsert_is_order_free_idempotent_and_resumable(spark):
     assert got == {1: ("Completed", 2), 2: ("Scheduled", None), 3: ("Postponed", None)}
 
 
+def test_of_two_merges_at_once_none_is_lost(spark):
+    schema = FEED_SCHEMAS["cur_matches"]
+    table = MatchTable(spark, _fresh("matches-race-"))
+    inner = spark.createDataFrame([_match(2, "Live", 5, 0)], schema)
+    outer = spark.createDataFrame([_match(1, "Live", 10, 1)], schema)
+    read, raced = table._read, []
+
+    def read_then_lose(version):
+        rows = read(version)
+        if not raced:
+            raced.append(MatchTable(spark, table.path).merge("inner", inner))
+        return rows
+
+    table._read = read_then_lose
+    assert table.merge("outer", outer) and raced == [True]
+    assert table.committed() == {"inner", "outer"} and {r["match_id"] for r in table.read().collect()} == {1, 2}
+
+
 # --------------------------------------------------------------- quarantine
 def test_quarantine_reasons_in_order(spark):
     events = spark.createDataFrame([
