@@ -207,7 +207,7 @@ FROM fact_bookings GROUP BY card_type
     "edition_awards": ("""
 SELECT m.award_name, m.player_name, COALESCE(a.canonical_name, m.team_name) AS team_name, m.tournament_id
 FROM manual_awards m LEFT JOIN aliases a ON a.source_name = m.team_name
-WHERE COALESCE(a.canonical_name, m.team_name) IN (SELECT team_name FROM dim_team)
+WHERE m.tournament_id = 'GC-2026' AND COALESCE(a.canonical_name, m.team_name) IN (SELECT team_name FROM dim_team)
 """, ("manual_awards", "aliases", "dim_team")),
     "edition_kpis": ("""
 SELECT t.tournament_id,

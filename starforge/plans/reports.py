@@ -233,8 +233,8 @@ def card_distribution(model: StarModel) -> DataFrame:
 
 @model_job
 def edition_awards(model: StarModel) -> DataFrame:
-    """Manual current-edition awards whose canonical team is a modelled team."""
-    a = model.manual_awards
+    """Manual awards of the current edition whose canonical team is a modelled team."""
+    a = model.manual_awards.where(F.col("tournament_id") == model.config.current_edition["tournament_id"])
     team = model.canonical("team_name") if model.config.alias_scope == "all" else F.col("team_name")
     teams = model.bounded("dim_team", model.dim_team.select("team_name"))
     return (a.select("award_name", "player_name", team.alias("team_name"), "tournament_id")
