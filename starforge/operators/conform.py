@@ -92,6 +92,17 @@ def new_members(candidates: DataFrame, dim: DataFrame, on: str) -> DataFrame:
             .join(dim.select(on).where(F.col(on).isNotNull()), on, "left_anti"))
 
 
+def lookup_spread(df: DataFrame, dim: DataFrame, on: str, spread: str) -> DataFrame:
+    """Left join to ``dim`` on ``on``; rows without a value are dealt over many tasks by ``spread``.
+
+    They match nothing, yet a plain join would send them all to the task of the
+    NULL key.  The second key holds 0 for every row that can match.
+    """
+    deal = F.when(F.col(on).isNull(), F.pmod(F.xxhash64(spread), F.lit(1 << 12)) + 1).otherwise(0).alias("_deal")
+    known = dim.select("*", F.when(F.col(on).isNull(), -1).otherwise(0).cast("long").alias("_deal"))
+    return df.select("*", deal).join(known, [on, "_deal"], "left").drop("_deal")
+
+
 # Most that a join may copy to every executor, and what a column of a row is reckoned at.
 BROADCAST_BYTES = 32 << 20
 COLUMN_BYTES = 64

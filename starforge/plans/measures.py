@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.config import CURRENT, HISTORICAL
@@ -203,6 +203,10 @@ MEASURES: dict[str, Measure] = {
     "red_cards": Measure("cards", lambda: F.count_if(F.col("card_type") == "Red")),
     "total_cards": Measure("cards", lambda: F.count(F.lit(1))),
     "avg_possession": Measure("stats", lambda: F.avg(F.col("possession_pct").cast("double")), zero=False),
+    "avg_shots": Measure("stats", lambda: F.try_divide(F.sum("total_shots").cast("double"), F.count_distinct("match_key").cast("double")), zero=False),
+    "avg_xg": Measure("xg", lambda: F.avg(F.col("total_xg").cast("double")), zero=False),
+    "total_xg": Measure("xg", lambda: F.sum("total_xg").cast("double"), zero=False),
+    "titles": Measure("titles", lambda: F.count(F.lit(1))),
 }
 
 # Attribute -> the dimension that holds it and the key by which facts reach that dimension.
@@ -213,6 +217,8 @@ MATCH_ATTRIBUTES = {
     "stadium_name": ("dim_venue", "venue_key"), "city": ("dim_venue", "venue_key"), "country": ("dim_venue", "venue_key"),
 }
 TEAM_ATTRIBUTES = {"team_name": ("dim_team", "team_key"), "confederation_name": ("dim_team", "team_key")}
+# Editions have winners; stages, venues and single matches have not, so they don't narrow titles down.
+TITLE_ATTRIBUTES = ("tournament_id", "tournament_name", "year", "host_country", *TEAM_ATTRIBUTES)
 # Every fact row carries these itself; the card type belongs to cards alone.
 FACT_ATTRIBUTES = ("match_key", "source", "card_type")
 
@@ -241,6 +247,19 @@ def _match_rows(model: StarModel, per_team: bool) -> DataFrame:
                                                              side("away_team_key", second, away, home))))
 
 
+def _xg_rows(model: StarModel, per_team: bool) -> DataFrame:
+    """Both sides' expected goals of each current match that has them: one row, or one per team playing in it."""
+    xg = (F.col("home_xg") + F.col("away_xg")).alias("total_xg")
+    rows = _detail_sides(model).select("match_key", "team_key", xg) if per_team else model.fact_matches_current_detail.select("match_key", xg)
+    return rows.where("total_xg IS NOT NULL").withColumn("source", F.lit(CURRENT))
+
+
+def _title_rows(model: StarModel) -> DataFrame:
+    """Editions with their winner's team key; editions won by no modelled team are left out."""
+    teams = model.bounded("dim_team", model.dim_team.select("team_key", F.col("team_name").alias("winner")))
+    return model.dim_tournament.join(teams, "winner", "inner").select("tournament_id", "team_key")
+
+
 def _with_attributes(model: StarModel, fact: DataFrame, names: Sequence[str]) -> DataFrame:
     """``fact`` with the named dimension attributes; an unresolved key leaves them null."""
     wanted: dict[tuple[str, str], list[str]] = {}
@@ -270,7 +289,8 @@ def evaluate(model: StarModel, measures: Sequence[str], by: Sequence[str] = ("te
     Each fact is aggregated once, with all of its measures, before the small
     results are folded together.  Within a group a match counts once, however
     many of its sides the group holds.  Rows without a known team are left out
-    as soon as a team attribute is used.
+    as soon as a team attribute is used.  Titles belong to an edition and its
+    winner, so slicers on stages, venues and matches leave them as they are.
     """
     where = {c: list(v) if isinstance(v, (list, tuple, set)) else [v] for c, v in (where or {}).items()}
     used = list(dict.fromkeys([*by, *where]))
@@ -280,25 +300,39 @@ def evaluate(model: StarModel, measures: Sequence[str], by: Sequence[str] = ("te
         raise ValueError("only card measures can be grouped by card_type")
     per_team = any(c in TEAM_ATTRIBUTES for c in used)
     facts = {"matches": lambda: _match_rows(model, per_team), "goals": lambda: model.fact_goals,
-             "cards": lambda: model.fact_bookings,
+             "cards": lambda: model.fact_bookings, "xg": lambda: _xg_rows(model, per_team), "titles": lambda: _title_rows(model),
              "stats": lambda: model.fact_match_team_stats_current.withColumn("source", F.lit(CURRENT))}
+    # Titles don't depend on every slicer, so groups that are told apart by others have their titles looked up.
+    title_by = [c for c in by if c in TITLE_ATTRIBUTES]
+    apart = "titles" in measures and len(title_by) < len(by)
+    asked = [m for m in measures if not (apart and m == "titles")] or ["matches_played"]
     parts = []
-    for fact in dict.fromkeys(MEASURES[m].fact for m in measures):
+    for fact in dict.fromkeys(MEASURES[m].fact for m in [*asked, *(["titles"] if apart else [])]):
+        own_by, reached = (title_by, [c for c in used if c in TITLE_ATTRIBUTES]) if fact == "titles" else (by, used)
         rows = facts[fact]()
         if per_team:
             rows = rows.where(F.col("team_key").isNotNull())
-        rows = _with_attributes(model, rows, used)
+        rows = _with_attributes(model, rows, reached)
         for column, values in where.items():
-            if column != "card_type" or fact == "cards":
+            if (column in reached) and (column != "card_type" or fact == "cards"):
                 rows = rows.where(F.col(column).isin(*values))
         if fact == "matches" and per_team and "team_name" not in by:
             # Both sides of a match may be in one group.
             rows = rows.groupBy(*dict.fromkeys(["match_key", *by])).agg(*[F.bool_or(f).alias(f) for f in _MATCH_FLAGS])
-        parts.append(rows.groupBy(*by).agg(*[MEASURES[m].agg().alias(m) for m in measures if MEASURES[m].fact == fact]))
+        if fact == "xg" and per_team and "team_name" not in by:
+            rows = rows.groupBy(*dict.fromkeys(["match_key", *by])).agg(F.max("total_xg").alias("total_xg"))
+        found = rows.groupBy(*own_by).agg(*[MEASURES[m].agg().alias(m) for m in dict.fromkeys([*asked, *measures]) if MEASURES[m].fact == fact])
+        if fact == "titles" and apart:
+            titles = found
+        else:
+            parts.append(found)
     # One row per group and fact: stack them and fold with one aggregation.
     # Null group values form one group, as slicers do.
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    folded = stacked.groupBy(*by).agg(*[F.max(m).alias(m) for m in measures])
+    folded = stacked.groupBy(*by).agg(*[F.max(m).alias(m) for m in asked])
+    if apart:
+        same = reduce(lambda a, b: a & b, [F.col(f"f.{c}").eqNullSafe(F.col(f"t.{c}")) for c in title_by], F.lit(True))
+        folded = folded.alias("f").join(F.broadcast(titles.alias("t")), same, "left").select("f.*", "t.titles")
     return folded.select(*by, *[F.coalesce(m, F.lit(0)).cast("long").alias(m) if MEASURES[m].zero else F.col(m)
                                 for m in measures])
 
@@ -377,3 +411,61 @@ def measure_cube(model: StarModel) -> DataFrame:
         *[total(c).alias(c) for c in counts], (total("goals_rows") + total("cards_rows")).alias("_rows"))
     return (cube.where(F.col("matches") + F.col("_rows") > 0)
             .select("slicers", *CUBE_SLICERS, "matches", "shootout_matches", *counts))
+
+
+AVERAGE_SLICERS = ("year", "host_country", "stage_name", "team_name")
+
+
+@model_job
+def average_measure_cube(model: StarModel) -> DataFrame:
+    """Titles, possession, shots and expected goals for every combination of edition, host, stage and team slicers.
+
+    Averages are kept as sums and counts per combination of all slicers, so each
+    fact is read once and only those few rows are expanded into the subsets.
+    Where teams are told apart, a match counts for each of its teams with that
+    team's statistics, else once with those of both.
+    """
+    matches = (_match_rows(model, True).select("match_key", "tournament_id", "stage_key", "team_key", "at_home", "played")
+               .join(_xg_rows(model, False).select("match_key", "total_xg"), "match_key", "left"))
+    of_match = Window.partitionBy("match_key")
+    sides = model.fact_matches.select("match_key", "tournament_id", "stage_key", "home_team_key", "away_team_key")
+    stats = (model.fact_match_team_stats_current.groupBy("match_key", "team_key")
+             .agg(F.sum("possession_pct").alias("possession"), F.count("possession_pct").alias("n"), F.sum("total_shots").alias("shots"))
+             .withColumn("first", F.col("team_key") == F.min("team_key").over(of_match)).join(sides, "match_key")
+             .withColumn("plays", F.coalesce(F.col("team_key").isin(F.col("home_team_key"), F.col("away_team_key")), F.lit(False))))
+
+    def total(value: str, rows: str) -> Column:
+        return F.sum(F.when(F.col(rows), F.col(value)))
+
+    def cells(fact: DataFrame, **sums: Column) -> DataFrame:
+        return _with_attributes(model, fact, AVERAGE_SLICERS).groupBy(*AVERAGE_SLICERS).agg(*[c.alias(n) for n, c in sums.items()])
+
+    known = F.col("total_xg").isNotNull()
+    stacked = cells(
+        matches, played_team=F.count_if("played"), played_all=F.count_if("at_home"), xg_team=total("total_xg", "played"),
+        xg_all=total("total_xg", "at_home"), xg_n_team=F.count_if(known & F.col("played")), xg_n_all=F.count_if(known & F.col("at_home")),
+    ).unionByName(cells(
+        stats, possession_team=total("possession", "plays"), possession_all=F.sum("possession"), n_team=total("n", "plays"),
+        n_all=F.sum("n"), shots_team=total("shots", "plays"), shots_all=F.sum("shots"), matches_team=F.count_if("plays"),
+        matches_all=F.count_if("first")), allowMissingColumns=True)
+    by_team = F.grouping("team_name") == 0
+
+    def pick(name: str) -> Column:
+        return F.when(by_team, F.sum(f"{name}_team")).otherwise(F.sum(f"{name}_all")).cast("double")
+
+    def named(slicers: tuple[str, ...]) -> Column:
+        return F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in slicers])
+
+    edition = tuple(c for c in AVERAGE_SLICERS if c != "stage_name")
+    cube = stacked.cube(*AVERAGE_SLICERS).agg(
+        named(AVERAGE_SLICERS).alias("slicers"), named(edition).alias("title_slicers"), pick("played").alias("matches"),
+        F.try_divide(pick("possession"), pick("n")).alias("avg_possession"),
+        F.try_divide(pick("shots"), pick("matches")).alias("avg_shots"), F.try_divide(pick("xg"), pick("xg_n")).alias("avg_xg"))
+    titles = (_with_attributes(model, _title_rows(model), edition).cube(*edition)
+              .agg(named(edition).alias("title_slicers"), F.count(F.lit(1)).alias("titles")))  # a few rows per edition
+    same = F.col("c.title_slicers") == F.col("t.title_slicers")
+    for c in edition:
+        same = same & F.col(f"c.{c}").eqNullSafe(F.col(f"t.{c}"))
+    return (cube.where("matches > 0").alias("c").join(F.broadcast(titles.alias("t")), same, "left")
+            .select("slicers", *[F.col(f"c.{c}").alias(c) for c in AVERAGE_SLICERS], F.coalesce("titles", F.lit(0)).cast("long").alias("titles"),
+                    "avg_possession", "avg_shots", "avg_xg"))

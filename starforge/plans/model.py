@@ -28,8 +28,8 @@ from pyspark.sql import types as T
 from starforge.config import CURRENT, HISTORICAL, MANUAL, ModelConfig
 from starforge.functions.exprs import (cast_date, collapse_flags, flag_to_bool, full_name,
                                        parse_stoppage_minute, presence_flag)
-from starforge.operators.conform import (broadcast_if_small, first_wins, latest_version, new_members, one_per_key,
-                                         resolve_alias, scope_filter)
+from starforge.operators.conform import (broadcast_if_small, first_wins, latest_version, lookup_spread, new_members,
+                                         one_per_key, resolve_alias, scope_filter)
 from starforge.operators.keys import rank_key, small_rank_key
 from starforge.sources import storage
 from starforge.sources.feeds import FEED_SCHEMAS, RawFeeds, feed_state
@@ -74,11 +74,11 @@ class StarModel:
     _registry: dict[tuple, tuple[str, "StarModel"]] = {}
     _lock = threading.Lock()
 
-    def __init__(self, spark: SparkSession, root: str, config: ModelConfig | None = None):
+    def __init__(self, spark: SparkSession, root: str, config: ModelConfig | None = None, feeds: RawFeeds | None = None):
         self.spark = spark
         self.root = root
         self.config = config or ModelConfig()
-        self.raw = RawFeeds(spark, root)
+        self.raw = feeds or RawFeeds(spark, root)
         self.row_counts: dict[str, int] = {}
         self._memo: dict[str, DataFrame] = {}
         self._locks: dict[str, threading.RLock] = {}
@@ -100,14 +100,14 @@ class StarModel:
 
     @classmethod
     def from_published(cls, spark: SparkSession, root: str, tables: dict[str, DataFrame],
-                       config: ModelConfig | None = None) -> "StarModel":
+                       config: ModelConfig | None = None, feeds: RawFeeds | None = None) -> "StarModel":
         """A model whose tables are read from a published build, not rebuilt.
 
         ``tables`` maps table names to frames, as ``ops.published_tables``
         returns them.  Queries on this model scan the published Parquet
         tables; only tables missing from ``tables`` are built from ``root``.
         """
-        model = cls(spark, root, config)
+        model = cls(spark, root, config, feeds)
         model._memo.update(tables)
         return model
 
@@ -328,24 +328,26 @@ class StarModel:
         feed when one is present; without it they are NULL.
         """
         def build():
-            ids = (self.latest_cur_matches.select(F.col("referee_id").alias("raw_referee_id"))
-                   .where(F.col("raw_referee_id").isNotNull()).distinct())
+            referees = self.referee_rows(self.latest_cur_matches)
             if self.raw.has("cur_referees"):
-                refs = self.raw["cur_referees"]
-                refs = refs.select(F.col("referee_id").alias("raw_referee_id"),
-                                   F.col("name").alias("referee_name"), "country",
-                                   F.col("avg_cards_per_game").cast(DEC).alias("avg_cards_per_game"))
-                ids = ids.unionByName(refs.select("raw_referee_id")).distinct().join(
-                    refs, "raw_referee_id", "left")
-            else:
-                ids = ids.select("raw_referee_id", F.lit(None).cast("string").alias("referee_name"),
-                                 F.lit(None).cast("string").alias("country"),
-                                 F.lit(None).cast(DEC).alias("avg_cards_per_game"))
-            keyed = self._keyed("dim_referee_current", ids, ["raw_referee_id"], "referee_key")
-            return keyed.select("referee_key", "raw_referee_id", "referee_name", "country",
-                                "avg_cards_per_game")
+                unseen = self.raw["cur_referees"].select(F.col("referee_id").alias("raw_referee_id"))
+                referees = self._described_referees(referees.select("raw_referee_id").union(unseen).distinct())
+            return self._keyed("dim_referee_current", referees, ["raw_referee_id"], "referee_key")
         return self._get("dim_referee_current", build)
 
+    def referee_rows(self, matches: DataFrame) -> DataFrame:
+        """The referees that rows of the current match feed name, without keys."""
+        return self._described_referees(matches.where("referee_id IS NOT NULL").select(
+            F.col("referee_id").alias("raw_referee_id")).distinct())
+
+    def _described_referees(self, ids: DataFrame) -> DataFrame:
+        if not self.raw.has("cur_referees"):
+            return ids.select("raw_referee_id", F.lit(None).cast("string").alias("referee_name"),
+                              F.lit(None).cast("string").alias("country"), F.lit(None).cast(DEC).alias("avg_cards_per_game"))
+        known = self.raw["cur_referees"].select(F.col("referee_id").alias("raw_referee_id"), F.col("name").alias("referee_name"),
+                                                "country", F.col("avg_cards_per_game").cast(DEC).alias("avg_cards_per_game"))
+        return ids.join(known, "raw_referee_id", "left")
+
     @property
     def dim_player_current(self) -> DataFrame:
         def build():
@@ -362,72 +364,83 @@ class StarModel:
 
     # ------------------------------------------------------------------ facts
     @property
-    def _matches_keyed(self) -> DataFrame:
+    def match_log(self) -> DataFrame:
         """Both sources' matches with resolved keys and the current-only detail columns."""
         def build():
-            tourn = self.dim_tournament.select("tournament_id")
-            h = (self.raw["hist_matches"].join(self.bounded("dim_tournament", tourn), "tournament_id", "left_semi")
-                 .select(F.lit(HISTORICAL).alias("source"),
-                         F.col("match_id").alias("source_match_id"), "tournament_id",
-                         cast_date("match_date").alias("match_date"), "stage_name",
-                         "stadium_name", F.col("city_name").alias("city"),
-                         self.hist_team_name("home_team_name").alias("home_name"),
-                         self.hist_team_name("away_team_name").alias("away_name"),
-                         F.col("home_team_score").alias("home_score"),
-                         F.col("away_team_score").alias("away_score"),
-                         flag_to_bool("extra_time").alias("extra_time"),
-                         flag_to_bool("penalty_shootout").alias("penalty_shootout")))
-            for c, t in (("home_xg", DEC), ("away_xg", DEC), ("home_penalty_score", "int"),
-                         ("away_penalty_score", "int"), ("status", "string"),
-                         ("result_type", "string"), ("referee_id", "long"),
-                         ("player_of_the_match_id", "long")):
-                h = h.withColumn(c, F.lit(None).cast(t))
-            stages = self.bounded("cur_stages", self.raw["cur_stages"].select("stage_id", "stage_name"))
-            venues = self.bounded("cur_venues", self.raw["cur_venues"].select("venue_id", "stadium_name", "city"))
-            xw = self.team_id_crosswalk
-            home = self.bounded("team_id_crosswalk", xw.select(F.col("team_id").alias("home_team_id"),
-                                         F.col("canonical_name").alias("home_name")))
-            away = self.bounded("team_id_crosswalk", xw.select(F.col("team_id").alias("away_team_id"),
-                                         F.col("canonical_name").alias("away_name")))
-            c = (self.latest_cur_matches
-                 .join(stages, "stage_id", "left").join(venues, "venue_id", "left")
-                 .join(home, "home_team_id", "left").join(away, "away_team_id", "left")
-                 .select(F.lit(CURRENT).alias("source"),
-                         F.col("match_id").cast("string").alias("source_match_id"),
-                         F.lit(self.config.current_edition["tournament_id"]).alias("tournament_id"),
-                         cast_date("date").alias("match_date"), "stage_name", "stadium_name",
-                         "city", "home_name", "away_name", "home_score", "away_score",
-                         F.lit(None).cast("boolean").alias("extra_time"),
-                         F.col("home_penalty_score").isNotNull().alias("penalty_shootout"),
-                         F.col("home_xg").cast(DEC).alias("home_xg"),
-                         F.col("away_xg").cast(DEC).alias("away_xg"),
-                         "home_penalty_score", "away_penalty_score", "status", "result_type",
-                         "referee_id", "player_of_the_match_id"))
-            both = h.unionByName(c)
-            stage = self.bounded("dim_stage", self.dim_stage.where(F.col("stage_name").isNotNull())
-                                .select("stage_name", "stage_key"))
-            venue = self.dim_venue.where(F.col("city").isNotNull()).select(
-                "stadium_name", "city", "venue_key")
-            venue = self.bounded("dim_venue", venue)
-            teams = self.dim_team.select("team_name", "team_key")
-            both = (both.join(stage, "stage_name", "left")
-                    .join(venue, ["stadium_name", "city"], "left")
-                    .join(self.bounded("dim_team", teams.select(F.col("team_name").alias("home_name"),
-                                                   F.col("team_key").alias("home_team_key"))),
-                          "home_name", "left")
-                    .join(self.bounded("dim_team", teams.select(F.col("team_name").alias("away_name"),
-                                                   F.col("team_key").alias("away_team_key"))),
-                          "away_name", "left")
-                    .drop("stage_name", "stadium_name", "city", "home_name", "away_name"))
-            return self._keyed("fact_matches", both,
+            rows = self._historical_match_rows().unionByName(self._current_match_rows(self.latest_cur_matches))
+            return self._keyed("fact_matches", self._with_match_dimensions(rows),
                                [source_rank("source"), F.col("source_match_id")], "match_key")
-        return self._get("_matches_keyed", build)
+        return self._get("match_log", build)
+
+    def _historical_match_rows(self) -> DataFrame:
+        tourn = self.dim_tournament.select("tournament_id")
+        h = (self.raw["hist_matches"].join(self.bounded("dim_tournament", tourn), "tournament_id", "left_semi")
+             .select(F.lit(HISTORICAL).alias("source"),
+                     F.col("match_id").alias("source_match_id"), "tournament_id",
+                     cast_date("match_date").alias("match_date"), "stage_name",
+                     "stadium_name", F.col("city_name").alias("city"),
+                     self.hist_team_name("home_team_name").alias("home_name"),
+                     self.hist_team_name("away_team_name").alias("away_name"),
+                     F.col("home_team_score").alias("home_score"),
+                     F.col("away_team_score").alias("away_score"),
+                     flag_to_bool("extra_time").alias("extra_time"),
+                     flag_to_bool("penalty_shootout").alias("penalty_shootout")))
+        for c, t in (("home_xg", DEC), ("away_xg", DEC), ("home_penalty_score", "int"),
+                     ("away_penalty_score", "int"), ("status", "string"),
+                     ("result_type", "string"), ("referee_id", "long"),
+                     ("player_of_the_match_id", "long")):
+            h = h.withColumn(c, F.lit(None).cast(t))
+        return h
+
+    def _current_match_rows(self, matches: DataFrame) -> DataFrame:
+        stages = self.bounded("cur_stages", self.raw["cur_stages"].select("stage_id", "stage_name"))
+        venues = self.bounded("cur_venues", self.raw["cur_venues"].select("venue_id", "stadium_name", "city"))
+        xw = self.team_id_crosswalk
+        home = self.bounded("team_id_crosswalk", xw.select(F.col("team_id").alias("home_team_id"),
+                                     F.col("canonical_name").alias("home_name")))
+        away = self.bounded("team_id_crosswalk", xw.select(F.col("team_id").alias("away_team_id"),
+                                     F.col("canonical_name").alias("away_name")))
+        return (matches
+             .join(stages, "stage_id", "left").join(venues, "venue_id", "left")
+             .join(home, "home_team_id", "left").join(away, "away_team_id", "left")
+             .select(F.lit(CURRENT).alias("source"),
+                     F.col("match_id").cast("string").alias("source_match_id"),
+                     F.lit(self.config.current_edition["tournament_id"]).alias("tournament_id"),
+                     cast_date("date").alias("match_date"), "stage_name", "stadium_name",
+                     "city", "home_name", "away_name", "home_score", "away_score",
+                     F.lit(None).cast("boolean").alias("extra_time"),
+                     F.col("home_penalty_score").isNotNull().alias("penalty_shootout"),
+                     F.col("home_xg").cast(DEC).alias("home_xg"),
+                     F.col("away_xg").cast(DEC).alias("away_xg"),
+                     "home_penalty_score", "away_penalty_score", "status", "result_type",
+                     "referee_id", "player_of_the_match_id"))
+
+    def _with_match_dimensions(self, matches: DataFrame) -> DataFrame:
+        stage = self.bounded("dim_stage", self.dim_stage.where(F.col("stage_name").isNotNull())
+                            .select("stage_name", "stage_key"))
+        venue = self.dim_venue.where(F.col("city").isNotNull()).select(
+            "stadium_name", "city", "venue_key")
+        venue = self.bounded("dim_venue", venue)
+        teams = self.dim_team.select("team_name", "team_key")
+        return (matches.join(stage, "stage_name", "left")
+                .join(venue, ["stadium_name", "city"], "left")
+                .join(self.bounded("dim_team", teams.select(F.col("team_name").alias("home_name"),
+                                               F.col("team_key").alias("home_team_key"))),
+                      "home_name", "left")
+                .join(self.bounded("dim_team", teams.select(F.col("team_name").alias("away_name"),
+                                               F.col("team_key").alias("away_team_key"))),
+                      "away_name", "left")
+                .drop("stage_name", "stadium_name", "city", "home_name", "away_name"))
+
+    def current_matches(self, matches: DataFrame) -> DataFrame:
+        """Rows of the current match feed, one per match, as ``match_log`` holds them but without a key."""
+        return self._with_match_dimensions(self._current_match_rows(matches))
 
     @property
     def fact_matches(self) -> DataFrame:
         if "fact_matches" in self._memo:
             return self._memo["fact_matches"]
-        return self._matches_keyed.select(
+        return self.match_log.select(
             "match_key", "source", "source_match_id", "tournament_id", "match_date",
             "stage_key", "venue_key", "home_team_key", "away_team_key", "home_score",
             "away_score", "extra_time", "penalty_shootout")
@@ -439,7 +452,7 @@ class StarModel:
     @property
     def fact_matches_current_detail(self) -> DataFrame:
         def build():
-            d = self._matches_keyed.where(F.col("source") == CURRENT)
+            d = self.match_log.where(F.col("source") == CURRENT)
             potm = self.dim_player_current.select(
                 F.col("raw_player_id").alias("player_of_the_match_id"),
                 F.col("player_key").alias("player_of_the_match_key"))
@@ -462,37 +475,37 @@ class StarModel:
         return self._get("events_once", build)
 
     @property
-    def _events_resolved(self) -> DataFrame:
-        """Current events, one per event id, with match, team and player keys."""
-        def build():
-            e = self.events_once.select("event_id", "match_id", "team_id", "player_id", "minute",
-                                        "event_type")
-            matches = self._match_keys(CURRENT).withColumnRenamed("source_match_id", "_mid")
-            xw = self.bounded("team_id_crosswalk", self.team_id_crosswalk.where(F.col("team_key").isNotNull())
-                             .select("team_id", "team_key"))
-            players = self.dim_player_current.select(
-                F.col("raw_player_id").alias("player_id"), "player_key")
-            e = (e.join(matches, F.col("match_id").cast("string") == F.col("_mid"), "inner")
-                 .join(xw, "team_id", "inner")
-                 .join(players, "player_id", "left")
-                 .select("event_id", "player_id", "match_key", "team_key", "player_key",
-                         parse_stoppage_minute("minute").alias("minute"), "event_type"))
-            return self._keyed("fact_match_events_current", e, ["event_id"], "event_key")
-        return self._get("_events_resolved", build)
+    def event_log(self) -> DataFrame:
+        """Current events, one per event id, with native ids and with match, team and player keys."""
+        return self._get("event_log", lambda: self._keyed(
+            "fact_match_events_current", self.current_events(self.events_once, self._match_keys(CURRENT)), ["event_id"], "event_key"))
+
+    def _current_team_keys(self) -> DataFrame:
+        return self.bounded("team_id_crosswalk", self.team_id_crosswalk.where(F.col("team_key").isNotNull()).select("team_id", "team_key"))
+
+    def current_events(self, events: DataFrame, match_keys: DataFrame) -> DataFrame:
+        """Rows of the event feed, one per event id, whose match is in ``match_keys``, without a key."""
+        players = self.dim_player_current.select(F.col("raw_player_id").alias("player_id"), "player_key")
+        e = (events.select("event_id", "match_id", "team_id", "player_id", "minute", "event_type")
+             .join(match_keys.withColumnRenamed("source_match_id", "_mid"), F.col("match_id").cast("string") == F.col("_mid"), "inner")
+             .join(self._current_team_keys(), "team_id", "inner"))
+        return lookup_spread(e, players, "player_id", "event_id").select(
+            "event_id", "player_id", "match_key", "team_key", "player_key", parse_stoppage_minute("minute").alias("minute"), "event_type")
 
     @property
     def fact_match_events_current(self) -> DataFrame:
         if "fact_match_events_current" in self._memo:
             return self._memo["fact_match_events_current"]
-        return self._events_resolved.select("event_key", "match_key", "team_key", "player_key",
+        return self.event_log.select("event_key", "match_key", "team_key", "player_key",
                                             "minute", "event_type")
 
     @property
-    def fact_goals(self) -> DataFrame:
+    def goal_log(self) -> DataFrame:
+        """All goals with their native id and their scorer's native id."""
         def build():
             g = one_per_key(self.raw["hist_goals"], ["goal_id"])
             teams = self.bounded("dim_team", self.dim_team.select("team_name", "team_key"))
-            hist = (g.select("goal_id", "match_id",
+            hist = (g.select("goal_id", "match_id", F.col("player_id").alias("scorer_id"),
                              self.hist_team_name("team_name").alias("team_name"),
                              full_name("given_name", "family_name").alias("player_name"),
                              F.col("minute_regulation").alias("minute"),
@@ -501,24 +514,30 @@ class StarModel:
                     .join(self._match_keys(HISTORICAL), F.col("match_id") == F.col("source_match_id"),
                           "inner")
                     .join(teams, "team_name", "inner")
-                    .select(F.lit(HISTORICAL).alias("source"), F.col("goal_id").alias("native_id"),
+                    .select(F.lit(HISTORICAL).alias("source"), F.col("goal_id").alias("native_id"), "scorer_id",
                             "match_key", "team_key", "player_name", "minute", "own_goal", "penalty"))
-            names = one_per_key(self.raw["cur_squads_and_players"].select("player_id", "player_name"),
-                                ["player_id"])
-            cur = (self._events_resolved.where(F.col("event_type").isin(*GOAL_EVENTS))
-                   .join(names, "player_id", "left")
-                   .select(F.lit(CURRENT).alias("source"),
-                           F.col("event_id").cast("string").alias("native_id"), "match_key",
-                           "team_key", "player_name", "minute", F.lit(False).alias("own_goal"),
-                           (F.col("event_type") == SHOOTOUT_GOAL).alias("penalty")))
-            keyed = self._keyed("fact_goals", hist.unionByName(cur),
-                                [source_rank("source"), F.col("native_id")], "goal_key")
-            return keyed.select("goal_key", "source", "match_key", "team_key", "player_name",
-                                "minute", "own_goal", "penalty")
-        return self._get("fact_goals", build)
+            return self._keyed("fact_goals", hist.unionByName(self.current_goals(self.event_log)),
+                               [source_rank("source"), F.col("native_id")], "goal_key")
+        return self._get("goal_log", build)
+
+    def current_goals(self, events: DataFrame) -> DataFrame:
+        """The goals among rows of ``event_log``, without a key."""
+        names = one_per_key(self.raw["cur_squads_and_players"].select("player_id", "player_name"), ["player_id"])
+        return lookup_spread(events.where(F.col("event_type").isin(*GOAL_EVENTS)), names, "player_id", "event_id").select(
+            F.lit(CURRENT).alias("source"), F.col("event_id").cast("string").alias("native_id"),
+            F.col("player_id").cast("string").alias("scorer_id"), "match_key", "team_key", "player_name", "minute",
+            F.lit(False).alias("own_goal"), (F.col("event_type") == SHOOTOUT_GOAL).alias("penalty"))
 
     @property
-    def fact_bookings(self) -> DataFrame:
+    def fact_goals(self) -> DataFrame:
+        if "fact_goals" in self._memo:
+            return self._memo["fact_goals"]
+        return self.goal_log.select("goal_key", "source", "match_key", "team_key", "player_name",
+                                    "minute", "own_goal", "penalty")
+
+    @property
+    def booking_log(self) -> DataFrame:
+        """All cards with their native id."""
         def build():
             b = one_per_key(self.raw["hist_bookings"], ["booking_id"])
             teams = self.bounded("dim_team", self.dim_team.select("team_name", "team_key"))
@@ -532,36 +551,39 @@ class StarModel:
                     .join(teams, "team_name", "inner")
                     .select(F.lit(HISTORICAL).alias("source"), F.col("booking_id").alias("native_id"),
                             "match_key", "team_key", "player_name", "minute", "card_type"))
-            names = self.dim_player_current.select("player_key", "player_name")
-            cur = (self._events_resolved.where(F.col("event_type").isin(*CARD_EVENTS))
-                   .join(names, "player_key", "left")
-                   .select(F.lit(CURRENT).alias("source"),
-                           F.col("event_id").cast("string").alias("native_id"), "match_key",
-                           "team_key", "player_name", "minute",
-                           F.when(F.col("event_type") == "Red Card", "Red").otherwise("Yellow")
-                           .alias("card_type")))
-            keyed = self._keyed("fact_bookings", hist.unionByName(cur),
-                                [source_rank("source"), F.col("native_id")], "booking_key")
-            return keyed.select("booking_key", "source", "match_key", "team_key", "player_name",
-                                "minute", "card_type")
-        return self._get("fact_bookings", build)
+            return self._keyed("fact_bookings", hist.unionByName(self.current_bookings(self.event_log)),
+                               [source_rank("source"), F.col("native_id")], "booking_key")
+        return self._get("booking_log", build)
+
+    def current_bookings(self, events: DataFrame) -> DataFrame:
+        """The cards among rows of ``event_log``, without a key."""
+        names = self.dim_player_current.select("player_key", "player_name")
+        card = F.when(F.col("event_type") == "Red Card", "Red").otherwise("Yellow")
+        return lookup_spread(events.where(F.col("event_type").isin(*CARD_EVENTS)), names, "player_key", "event_id").select(
+            F.lit(CURRENT).alias("source"), F.col("event_id").cast("string").alias("native_id"), "match_key",
+            "team_key", "player_name", "minute", card.alias("card_type"))
+
+    @property
+    def fact_bookings(self) -> DataFrame:
+        if "fact_bookings" in self._memo:
+            return self._memo["fact_bookings"]
+        return self.booking_log.select("booking_key", "source", "match_key", "team_key", "player_name",
+                                       "minute", "card_type")
 
     @property
     def fact_match_team_stats_current(self) -> DataFrame:
-        def build():
-            s = one_per_key(self.raw["cur_match_team_stats"], ["match_id", "team_id"])
-            matches = self._match_keys(CURRENT).withColumnRenamed("source_match_id", "_mid")
-            xw = self.bounded("team_id_crosswalk", self.team_id_crosswalk.where(F.col("team_key").isNotNull())
-                             .select("team_id", "team_key"))
-            s = (s.join(matches, F.col("match_id").cast("string") == F.col("_mid"), "inner")
-                 .join(xw, "team_id", "inner")
-                 .select("match_key", "team_key", F.col("possession_pct").cast(DEC).alias("possession_pct"),
-                         "total_shots", "shots_on_target", "corners", "fouls", "offsides", "saves",
-                         presence_flag("player_of_the_match").alias("was_player_of_the_match"),
-                         "data_source"))
-            return self._keyed("fact_match_team_stats_current", s, ["match_key", "team_key"],
-                               "stat_key")
-        return self._get("fact_match_team_stats_current", build)
+        return self._get("fact_match_team_stats_current", lambda: self._keyed(
+            "fact_match_team_stats_current", self.current_team_stats(self._match_keys(CURRENT)), ["match_key", "team_key"], "stat_key"))
+
+    def current_team_stats(self, match_keys: DataFrame) -> DataFrame:
+        """Team statistics of the matches in ``match_keys``, without a key."""
+        s = one_per_key(self.raw["cur_match_team_stats"], ["match_id", "team_id"])
+        return (s.join(match_keys.withColumnRenamed("source_match_id", "_mid"), F.col("match_id").cast("string") == F.col("_mid"), "inner")
+                .join(self._current_team_keys(), "team_id", "inner")
+                .select("match_key", "team_key", F.col("possession_pct").cast(DEC).alias("possession_pct"),
+                        "total_shots", "shots_on_target", "corners", "fouls", "offsides", "saves",
+                        presence_flag("player_of_the_match").alias("was_player_of_the_match"),
+                        "data_source"))
 
     @property
     def manual_awards(self) -> DataFrame:

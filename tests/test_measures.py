@@ -1,6 +1,7 @@
 """Measures under slicers, against counts written out over plain match rows."""
 
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,6 +83,59 @@ def test_cube_by_hand(small):
     assert len({k[0] for k in cube}) == 32
 
 
+def test_titles_shots_and_expected_goals_under_slicers(spark, small):
+    # Made-up statistics: a match without expected goals, and a second edition that is won but not played.
+    own = {"dim_tournament": spark.createDataFrame(
+               [("T", "Cup", 2026, "Land", "Ado"), ("U", "Cup", 2022, "Land", "Ado"), ("V", "Cup", 2022, "Hill", "Gone")],
+               "tournament_id string, tournament_name string, year int, host_country string, winner string"),
+           "fact_matches_current_detail": spark.createDataFrame([(0, 1.0, 0.5), (1, 2.0, 2.5), (4, None, 1.0), (2, 3.0, 0.0)],
+                                                                "match_key long, home_xg double, away_xg double"),
+           "fact_match_team_stats_current": spark.createDataFrame([(0, 1, 60.0, 10), (0, 2, 40.0, 5), (1, 1, 30.0, 3)],
+                                                                  "match_key long, team_key long, possession_pct double, total_shots int")}
+    keep = {n: getattr(small, n) for n in ("fact_matches", "dim_team", "dim_stage", "fact_goals", "fact_bookings")}
+    model = StarModel.from_published(spark, small.root, keep | own)
+    ask = ["titles", "avg_shots", "avg_xg", "total_xg"]
+    assert _rows(measures.evaluate(model, ask, by=())) == [(2, 9.0, 3.0, 9.0)]
+    assert _rows(measures.evaluate(model, ask)) == [("Ado", 2, 6.5, 3.0, 9.0), ("Bex", 0, 5.0, 3.0, 6.0)]
+    assert _rows(measures.evaluate(model, ask, by=("confederation_name",))) == [("X", 2, 9.0, 3.0, 9.0)]
+    assert _rows(measures.evaluate(model, ask, by=(), where={"year": 2022})) == [(1, None, None, None)]
+    # Stages don't narrow titles down.
+    assert _rows(measures.evaluate(model, ask, by=("stage_name",))) == [("Final", 2, 3.0, 4.5, 4.5), ("Group", 2, 15.0, 2.25, 4.5)]
+    assert _rows(measures.evaluate(model, ["titles"], by=("stage_name", "team_name"), where={"stage_name": "Final"})) == [
+        ("Final", "Ado", 2), ("Final", "Bex", 0), ("Final", "Cor", 0)]
+
+
+def test_average_cube_equals_plain_loops(spark):
+    model = StarModel.open(spark, data_root("sf0.001"))
+    editions = {r.tournament_id: r for r in model.dim_tournament.collect()}
+    stages = {r.stage_key: r.stage_name for r in model.dim_stage.collect()}
+    teams = {None: None} | {r.team_key: r.team_name for r in model.dim_team.collect()}
+    xg = {r.match_key: float(r.home_xg + r.away_xg) for r in model.fact_matches_current_detail.collect() if None not in (r.home_xg, r.away_xg)}
+    stats = {}
+    for r in model.fact_match_team_stats_current.collect():
+        stats.setdefault(r.match_key, []).append(r)
+    groups = {}
+    for m in model.fact_matches.collect():
+        values = (editions[m.tournament_id].year, editions[m.tournament_id].host_country, stages.get(m.stage_key))
+        for use in product((True, False), repeat=4):
+            for team in {m.home_team_key, m.away_team_key} if use[3] else {0}:
+                key = tuple(v if u else None for u, v in zip(use, (*values, teams[team] if use[3] else None)))
+                own = [s for s in stats.get(m.match_key, []) if not use[3] or s.team_key == team]
+                groups.setdefault((use, key), []).append((own, xg.get(m.match_key)))
+    mean = lambda v: round(sum(v) / len(v), 6) if v else None
+    wanted = {}
+    for (use, key), rows in groups.items():
+        won = sum(e.winner in teams.values() and all(not u or v == k for u, v, k in zip((use[0], use[1], use[3]), (e.year, e.host_country, e.winner), (key[0], key[1], key[3])))
+                  for e in editions.values())
+        shots = [sum(s.total_shots for s in own) for own, _ in rows if own]
+        slicers = ",".join(n for n, u in zip(measures.AVERAGE_SLICERS, use) if u)
+        wanted[slicers, *key] = (won, mean([float(s.possession_pct) for own, _ in rows for s in own]), mean(shots), mean([x for _, x in rows if x is not None]))
+    found = {tuple(r)[:5]: (r.titles, *(None if v is None else round(v, 6) for v in tuple(r)[6:])) for r in measures.average_measure_cube.on_model(model).collect()}
+    assert found.keys() == wanted.keys()
+    for key, row in wanted.items():
+        assert found[key] == pytest.approx(row, abs=2e-6), key
+
+
 def test_comebacks_by_hand(spark, small):
     # Made-up matches: a comeback from two down, and goals that don't add up to the score.
     matches = small.fact_matches.limit(0).unionByName(spark.createDataFrame(
