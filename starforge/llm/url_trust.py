@@ -21,6 +21,7 @@ RULES = (("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "exa
 DAMPING = 0.85
 TOLERANCE = 1e-4
 BLOCK_SHARE = 0.5
+ROWS_PER_TASK = 200_000
 _LINK = r"""(?i)(?:href|src)\s*=\s*["']?(?:https?:)?//([^/?#"'>\s]+)"""
 
 
@@ -58,6 +59,15 @@ def host_links(pages: DataFrame) -> DataFrame:
             .groupBy("source", "target").agg(F.sum("weight").alias("weight")))
 
 
+def dealt(graph: DataFrame, links: int) -> DataFrame:
+    """``graph`` dealt by host into as many parts as ``links`` need, whatever the session's setting.
+
+    Rounds over a small graph then are single tasks, without a shuffle.
+    """
+    parts = -(-links // ROWS_PER_TASK)
+    return graph.coalesce(1) if parts <= 1 else graph.repartition(parts, "host")
+
+
 def spread(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE, damping: float = DAMPING) -> DataFrame:
     """(host, trust, distrust) once propagation from ``seeds`` (host, trust, distrust) has settled.
 
@@ -68,15 +78,17 @@ def spread(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE, dam
     round, so no host in reach is left out.  The state is checkpointed every
     other round.
     """
+    links = pin(links)
+    size = links.count()
     out = links.groupBy(F.col("source").alias("host")).agg(F.sum("weight").alias("total"))
     into = links.groupBy(F.col("target").alias("host")).agg(F.sum("weight").alias("total"))
     forward = links.join(out, links.source == out.host).select(
         F.col("source").alias("host"), F.col("target").alias("to"), (F.col("weight") / F.col("total")).alias("share"), F.lit(True).alias("ahead"))
     backward = links.join(into, links.target == into.host).select(
         F.col("target").alias("host"), F.col("source").alias("to"), (F.col("weight") / F.col("total")).alias("share"), F.lit(False).alias("ahead"))
-    edges = pin(forward.unionByName(backward))
+    edges = pin(dealt(forward.unionByName(backward), size))
     total = seeds.agg(F.sum("trust").alias("t"), F.sum("distrust").alias("d")).first()
-    start = pin(seeds.select("host", (F.col("trust") * (1 - damping) / F.lit(total.t or 1)).alias("trust"),
+    start = pin(dealt(seeds, size).select("host", (F.col("trust") * (1 - damping) / F.lit(total.t or 1)).alias("trust"),
                              (F.col("distrust") * (1 - damping) / F.lit(total.d or 1)).alias("distrust")))
     # What the last round added spreads by the same rule as the whole, only without the seeds' share.
     restart = start.withColumns({"new_trust": F.lit(0.0), "new_distrust": F.lit(0.0)})
@@ -87,7 +99,7 @@ def spread(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE, dam
     while state.agg(unsettled).first()[0]:
         for _ in range(2):
             moved = edges.join(state, "host").select(F.col("to").alias("host"), *[passed(*k) for k in kinds.items()])
-            state = moved.unionByName(restart).groupBy("host").agg(*[F.sum(k).alias(k) for k in kinds])
+            state = dealt(moved.unionByName(restart), size).groupBy("host").agg(*[F.sum(k).alias(k) for k in kinds])
         state = pin(state)
     return state.select("host", "trust", "distrust")
 
