@@ -1,8 +1,9 @@
 """Web archives written in deterministic shards and read back.
 
-Records are range-sorted by key, so equal input gives equal files.  Each task
-writes its range into gzip-compressed archives, one member per record, and
-starts a new file once the compressed size reaches the limit.  A file is
+Records are range-sorted by key and cut into parts at fixed positions in that
+order, so equal input gives equal files, whatever the session's settings.  Each part
+is written into gzip-compressed archives, one member per record, and a
+new file starts once the compressed size reaches the limit.  A file is
 written under a temporary name and renamed when it is complete; it counts only
 once the manifest lists it, and the manifest is committed after all tasks are
 done.  A repeated task writes the same bytes under the same name.
@@ -16,16 +17,18 @@ import uuid
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyarrow import fs
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm.tables import broadcast_if_small, read_table
+from starforge.operators.keys import rank_key
 from starforge.sources.storage import workspace
 
 FILE_BYTES = 128 << 20
+PART_BYTES = 64 << 20
 REVISIT_BYTES = 100
 _DATE = "2000-01-01T00:00:00Z"
 _MANIFEST = "file string, records long, bytes long, first_key long, last_key long"
@@ -83,16 +86,37 @@ def _page_record(key, url, payload, size: int, digest: str, refers_to) -> bytes:
     }, http if revisit else http + payload.encode("utf-8", "replace"))
 
 
-def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> DataFrame:
+def part_starts(pages: DataFrame, part_bytes: int) -> np.ndarray:
+    """The keys at which parts start, so that each holds about ``part_bytes`` of payload.
+
+    Only keys are ranked, and one key per part reaches the driver.
+    """
+    rows, size = pages.agg(F.count("key"), F.sum(F.octet_length("payload"))).first()
+    each = max(1, rows * part_bytes // max(size or 0, 1))
+    if rows <= each:
+        return np.zeros(0, dtype=np.int64)
+    ranked, _ = rank_key(pages.select("key").where("key IS NOT NULL"), ["key"], "position")
+    starts = ranked.where((F.col("position") > 1) & (F.col("position") % each == 1 % each)).select("key").collect()
+    return np.unique(np.array([r["key"] for r in starts], dtype=np.int64))
+
+
+def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES, part_bytes: int = PART_BYTES) -> DataFrame:
     """Write one record per row of ``pages`` (key, url, payload) and return the committed manifest.
 
-    Null payloads are empty; rows without a key have an empty record id; an
-    empty table gives an empty manifest.  Other columns are ignored.
+    Null payloads are empty; rows without a key have an empty record id and come
+    first; rows that share a key each get a record, in one part; an empty table
+    gives an empty manifest.  Other columns are ignored.
     """
+    starts = part_starts(pages, part_bytes)
+
+    @F.pandas_udf("int")
+    def part_of(keys: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(starts, keys.to_numpy(), side="right"), dtype="int32")
+
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, base = _file_system(f"{folder}/archives")
         store.create_dir(base, recursive=True)
-        part, files, out = TaskContext.get().partitionId(), 0, None
+        part, files, out = -1, 0, None
 
         def close() -> pd.DataFrame:
             out.close()
@@ -100,26 +124,31 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES)
             return pd.DataFrame([(name, records, size, *keys)], columns=["file", "records", "bytes", "first_key", "last_key"])
 
         for batch in batches:
-            for row in batch.itertuples(index=False):
+            for at, *row in batch.itertuples(index=False, name=None):
+                if at != part:
+                    if out is not None:
+                        yield close()
+                    part, files, out = at, 0, None
                 if out is None:
                     name = f"part-{part:05d}-{files:05d}.warc.gz"
                     temporary = f"{base}/.{name}.{uuid.uuid4().hex}"
-                    out, records, keys = store.open_output_stream(temporary, compression=None), 0, [row.key, row.key]
+                    out, records, keys = store.open_output_stream(temporary, compression=None), 0, [row[0], row[0]]
                     info = _record("warcinfo", {"WARC-Record-ID": f"<urn:file:{name}>", "WARC-Filename": name,
                                                 "Content-Type": "application/warc-fields"}, b"format: WARC File Format 1.1\r\n")
                     out.write(info)
                     size, files = len(info), files + 1
                 member = _page_record(*row)
                 out.write(member)
-                size, records, keys[1] = size + len(member), records + 1, row.key
+                size, records, keys[1] = size + len(member), records + 1, row[0]
                 if size >= file_bytes:
                     yield close()
                     out = None
         if out is not None:
             yield close()
 
-    width = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = with_revisits(pages).repartitionByRange(width, "key").sortWithinPartitions("key", "digest", "url")
+    placed = with_revisits(pages).withColumn("part", part_of(F.coalesce("key", F.lit(-(1 << 63)))))
+    ordered = (placed.repartitionById(len(starts) + 1, "part").sortWithinPartitions("key", "digest", "url")
+               .select("part", "key", "url", "payload", "size", "digest", "refers_to"))
     ordered.mapInPandas(write, _MANIFEST).write.parquet(f"{folder}/manifest")
     return pages.sparkSession.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
 
