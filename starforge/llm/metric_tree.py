@@ -165,12 +165,12 @@ def _distinct(rows: pd.DataFrame) -> pd.DataFrame:
 def whole_vectors(embeddings: DataFrame, scale: int = SCALE) -> DataFrame:
     """(vec_id, vector) with each component x as floor(scale * x).
 
-    Vectors that are null or hold a null or non-finite component are left out,
-    and so are rows without a vec_id.
+    Vectors that are null, without components or with a null or non-finite
+    component are left out, and so are rows without a vec_id.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
     scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
-    return embeddings.where(F.col("vec_id").isNotNull() & finite).select("vec_id", scaled.alias("vector"))
+    return embeddings.where(F.col("vec_id").isNotNull() & finite & (F.size("embedding") > 0)).select("vec_id", scaled.alias("vector"))
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
