@@ -14,8 +14,9 @@ parallel.
 from __future__ import annotations
 
 import re
+import uuid
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -23,9 +24,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm.tables import broadcast_if_small, read_table
+from starforge.llm.tables import read_table
+from starforge.sources.storage import workspace
 
 SAMPLE_PER_LABEL = 3000
+SAMPLE_CHARACTERS = 1 << 15
 FOLDS = 5
 SCORE_BINS = 1 << 12
 _BUCKETS = 1 << 17
@@ -264,56 +267,62 @@ def language_thresholds(scored: DataFrame) -> dict[str, float]:
     return {lang: best_threshold(whole(*n[1]), whole(*n[0])) for lang, n in counts.items()}
 
 
-def fit_classifier(docs: DataFrame, labels: DataFrame,
-                   per_label: int = SAMPLE_PER_LABEL) -> tuple[ConvClassifier, dict[str, float]]:
-    """Fit on at most ``per_label`` labelled documents of each class, never on held-out ones.
+def fit_classifier(docs: DataFrame, known: DataFrame, per_label: int = SAMPLE_PER_LABEL,
+                   longest: int = SAMPLE_CHARACTERS) -> tuple[ConvClassifier, list]:
+    """A classifier fitted on a sample of the ``known`` documents (doc_id, toxic), and the ids it was fitted on.
 
-    A fifth of the sample is not fitted, so that small tables have new documents
-    too.  All labelled documents that are not held out then decide the threshold
-    of their language; languages without both labels keep 0.5.
+    The sample has at most ``per_label`` documents of each class, none over
+    ``longest`` characters, so what reaches the driver is bounded.  A fifth
+    of it is not fitted, so that small tables have new documents too.
     """
-    known = (labels.where(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id")))
-             .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     drawn = F.xxhash64("doc_id")
     picked = [known.where(F.col("toxic") == c).orderBy(drawn, "doc_id").limit(per_label) for c in (0, 1)]
     sample = F.broadcast(picked[0].union(picked[1]))  # at most 2 * per_label rows
-    rows = docs.join(sample, "doc_id").select("doc_id", "toxic", F.coalesce("text", F.lit("")).alias("text")).collect()
+    text = F.coalesce("text", F.lit(""))
+    rows = (docs.join(sample, "doc_id").where(F.char_length(text) <= longest)
+            .groupBy("doc_id", "toxic").agg(F.min(text).alias("text")).collect())
     rows.sort(key=lambda r: (zlib.crc32(f"{r['doc_id']} order".encode()), r["doc_id"]))
     kept = rows[len(rows) // FOLDS:]
-    model = ConvClassifier().fit([r["text"] for r in kept], np.array([r["toxic"] for r in kept]))
-    if not model.fitted or "lang" not in docs.columns:
-        return model, {}
-    fitted = docs.sparkSession.createDataFrame([(i,) for i in {r["doc_id"] for r in kept}], known.select("doc_id").schema)
-    marked = known.join(F.broadcast(fitted.withColumn("fitted", F.lit(True))), "doc_id", "left")
-    scored = docs.select("doc_id", "text", "lang").join(broadcast_if_small(marked), "doc_id").select(
-        "lang", "toxic", F.coalesce("fitted", F.lit(False)).alias("fitted"), scorer(docs.sparkSession, model)("text").alias("toxicity"))
-    return model, language_thresholds(scored)
-
-
-def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` with toxicity (0 to 1) and rejected (toxicity at or over its language's threshold).
-
-    The score depends on the text alone.  Null and empty texts are scored like
-    a text without known words.  ``docs`` keeps all its rows and columns; the
-    two new ones replace any of the same name.
+    return ConvClassifier().fit([r["text"] for r in kept], np.array([r["toxic"] for r in kept])), [r["doc_id"] for r in kept]
+
+
+def score_documents(docs: DataFrame, labels: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
+    """One row per document: doc (a struct of its columns, or of those in ``keep``), toxicity (0 to 1) and rejected.
+
+    A document is rejected if its toxicity reaches the threshold of its language,
+    which all labelled documents decide that are not held out; languages
+    without both labels keep 0.5.  The score depends on the text alone.  Null and
+    empty texts are scored like a text without known words.  Each text is scored
+    once; the scores are stored with the rows, and labels meet only ids and scores.
     """
-    model, thresholds = fit_classifier(docs, labels)
-    toxicity = scorer(docs.sparkSession, model)
+    spark = docs.sparkSession
+    known = (labels.where(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id")))
+             .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    model, fitted_ids = fit_classifier(docs.select("doc_id", "text"), known)
+    lang = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")
+    path = workspace(spark, "toxicity", uuid.uuid4().hex)
+    (docs.select(F.struct(*(keep or docs.columns)).alias("doc"), F.col("doc_id").alias("id"), lang.alias("lang"),
+                 scorer(spark, model)("text").alias("toxicity")).write.parquet(path))
+    scored = spark.read.parquet(path)
     cut = F.lit(0.5)
-    if thresholds:
-        by_lang = F.create_map(*[F.lit(x) for pair in thresholds.items() for x in pair])
-        cut = F.coalesce(F.element_at(by_lang, F.coalesce(F.col("lang").cast("string"), F.lit("None"))), F.lit(0.5))
-    return docs.withColumn("toxicity", toxicity("text")).withColumn("rejected", F.col("toxicity") >= cut)
+    if model.fitted:
+        fitted = spark.createDataFrame([(i,) for i in fitted_ids], known.select("doc_id").schema).withColumn("fitted", F.lit(True))
+        marked = known.join(F.broadcast(fitted), "doc_id", "left").select(
+            F.col("doc_id").alias("id"), "toxic", F.coalesce("fitted", F.lit(False)).alias("fitted"))
+        thresholds = language_thresholds(scored.select("id", "lang", "toxicity").join(marked, "id"))
+        if thresholds:
+            by_lang = F.create_map(*[F.lit(x) for pair in thresholds.items() for x in pair])
+            cut = F.coalesce(F.try_element_at(by_lang, F.coalesce("lang", F.lit("None"))), F.lit(0.5))
+    return scored.select("doc", "toxicity", (F.col("toxicity") >= cut).alias("rejected"))
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of all documents, with the rows whose labels were never learned from marked."""
-    scored = score_documents(read_table(spark, folder, "documents").select("doc_id", "text", "lang"),
-                             read_table(spark, folder, "labels"))
-    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity").alias("score"),
+    scored = score_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), ["doc_id"])
+    return scored.select("doc.doc_id", held_out(F.col("doc.doc_id")).alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "rejected")
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the rejected ones."""
-    return score_documents(docs, labels).where("NOT rejected").select(docs.columns)
+    """``docs`` without the rejected ones; columns of any name stay as they are."""
+    return score_documents(docs, labels).where("NOT rejected").select("doc.*")

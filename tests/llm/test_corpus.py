@@ -137,7 +137,7 @@ def test_nearest_vectors_equal_all_products(spark):
     rng = np.random.default_rng(1)
     vectors = {i: [float(x) for x in rng.normal(0, 0.2, 8)] for i in range(300)}
     vectors |= {i: vectors[0] for i in range(300, 330)}  # ties
-    odd = [(900, None), (901, [None] * 8), (902, [float("nan")] * 8), (None, vectors[0])]
+    odd = [(899, []), (900, None), (901, [None] * 8), (902, [float("nan")] * 8), (None, vectors[0])]
     df = spark.createDataFrame([*vectors.items(), *odd], "vec_id long, embedding array<float>")
     whole = metric_tree.whole_vectors(df)
     stored = {r.vec_id: np.array(r.vector) for r in whole.collect()}
@@ -178,6 +178,21 @@ def test_archives_round_trip(spark):
     assert warc.read_archives(warc.write_archives(df.limit(0), out), out).count() == 0
 
 
+def test_equal_pages_give_equal_archives(spark):
+    rows = [(i, f"http://a.example/{i}", f"page {i % 40} " * 30) for i in range(400)] + [(7, "http://a.example/7", "again")] * 2 + [(None, None, "x")]
+    names = {}
+    for width, order in (("3", rows), ("11", rows[::-1])):
+        before = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", width)
+        out = workspace(spark, "archive-twice", os.urandom(8).hex())
+        manifest = warc.write_archives(spark.createDataFrame(order, "key long, url string, payload string").repartition(int(width)), out,
+                                       file_bytes=4000, part_bytes=20_000)
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        store, base = warc._file_system(f"{out}/archives")
+        names[width] = {r.file: store.open_input_stream(f"{base}/{r.file}", compression=None).read() for r in manifest.collect()}
+    assert len(names["3"]) > 4 and names["3"] == names["11"]
+
+
 def test_url_rules_and_spreading_trust(spark):
     link = '<a href="http://{}/">x</a>'.format
     pages = [(1, "http://A.org/x", link("friend.net")), (2, "http://bad.com/de/1", None), (3, "http://friend.net/", ""),
@@ -195,9 +210,28 @@ def test_url_rules_and_spreading_trust(spark):
 def test_toxicity_on_held_out_rows(spark, docs, empty):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     table, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
-    scored = toxicity.score_documents(table, labels).join(labels, "doc_id").where(toxicity.held_out(table["doc_id"]))
-    rows = scored.select("toxicity", "toxic").where("toxic IS NOT NULL").collect()
+    scored = toxicity.score_documents(table, labels, ["doc_id"]).select("doc.doc_id", "toxicity").join(labels, "doc_id")
+    rows = scored.where(toxicity.held_out(scored["doc_id"]) & scored["toxic"].isNotNull()).select("toxicity", "toxic").collect()
     assert sum((r.toxicity >= 0.5) == r.toxic for r in rows) >= 0.95 * len(rows)
     assert toxicity.score_documents(docs, labels).where("toxicity BETWEEN 0 AND 1").count() == docs.count()
     assert toxicity.score_documents(docs, labels.limit(0)).where("rejected").count() == 0
     assert toxicity.drop_toxic(empty, labels).columns == empty.columns
+    clashing = docs.selectExpr("*", "doc_id AS toxic", "'mine' AS toxicity", "7 AS rejected", "1 AS id", "2 AS doc", "3 AS fitted")
+    kept = toxicity.drop_toxic(clashing, labels)
+    assert kept.columns == clashing.columns
+    assert {(r.toxicity, r.rejected, r.toxic == r.doc_id) for r in kept.collect()} == {("mine", 7, True)}
+
+
+def test_toxicity_equals_a_plain_convolution():
+    # Made-up texts for the test.
+    texts = ["you vile toad", "a calm day", "vile vile words", "the calm sea and sky", "toad", "", None, "unseen things only"]
+    model = toxicity.ConvClassifier(epochs=2).fit([t or "" for t in texts[:4]] * 4, np.array([1, 0, 1, 0] * 4))
+    def plain(text):
+        vectors = [sum((model.table[p] for p in toxicity.word_pieces(w)), np.zeros(model.dim)) for w in (text or "").lower().split()]
+        vectors += [np.zeros(model.dim)] * 3
+        tops = []
+        for width, kernel in enumerate(model.kernels, 1):
+            spans = [np.concatenate(vectors[i:i + width]) for i in range(len(vectors) - 2)]
+            tops += list(np.max([s @ kernel for s in spans], axis=0))
+        return 1 / (1 + np.exp(-(np.tanh(np.array(tops) + model.shift) @ model.out + model.bias[0])))
+    assert np.allclose(model.scores(texts), [plain(t) for t in texts], atol=1e-5)
