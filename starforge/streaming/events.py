@@ -36,13 +36,13 @@ def event_stream(spark: SparkSession, folder: str, files_per_batch: int | None =
     return reader.parquet(folder)
 
 
-def _run(query: StreamingQuery) -> None:
+def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def _stored(spark: SparkSession, table: str, schema: str, below: int | None = None) -> DataFrame | None:
+def stored_batches(spark: SparkSession, table: str, schema: str, below: int | None = None) -> DataFrame | None:
     """Rows of the batch folders of ``table`` with their batch id, optionally only batches before ``below``."""
     batches = [int(n.split("=", 1)[1]) for n in storage.list_names(spark, table) if n.startswith(f"{BATCH_COL}=")]
     paths = [f"{table}/{BATCH_COL}={b}" for b in sorted(batches) if below is None or b < below]
@@ -68,7 +68,7 @@ def store_new_events(batch: DataFrame, table: str, batch_id: int) -> None:
     fresh = first_wins(batch.select(*EVENT_COLUMNS), ["event_id"],
                        ["received_at", "match_id", "team_id", "player_id", "minute",
                         "event_type", "event_ts"]).withColumn("event_day", F.expr(EVENT_DAY))
-    seen = _stored(spark, table, STORED_EVENTS, below=batch_id)
+    seen = stored_batches(spark, table, STORED_EVENTS, below=batch_id)
     if seen is not None:
         # As many days as a batch's events span: a few, once the first backlog is in.
         days = [r[0] for r in batch.select(F.expr(EVENT_DAY)).distinct().collect()]
@@ -82,25 +82,25 @@ def ingest_events(spark: SparkSession, source: str, table: str, checkpoint: str,
     q = (event_stream(spark, source, files_per_batch).writeStream
          .foreachBatch(lambda batch, batch_id: store_new_events(batch, table, batch_id))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _run(q)
+    run_to_end(q)
 
 
 def event_table(spark: SparkSession, table: str) -> DataFrame:
     """The ingested event table."""
-    df = _stored(spark, table, STORED_EVENTS)
+    df = stored_batches(spark, table, STORED_EVENTS)
     if df is None:
         return spark.createDataFrame([], EVENT_SCHEMA)
     return df.select(*EVENT_COLUMNS)
 
 
-def _job_dirs(spark: SparkSession, job: str, root: str) -> tuple[str, str]:
+def job_folders(spark: SparkSession, job: str, root: str) -> tuple[str, str]:
     base = storage.workspace(spark, "live", job, storage.fingerprint(storage.abs_root(root)))
     return f"{base}/table", f"{base}/checkpoint"
 
 
 def live_event_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream the event feed of ``root`` into a persistent table, each event once."""
-    table, checkpoint = _job_dirs(spark, "staged-events", root)
+    table, checkpoint = job_folders(spark, "staged-events", root)
     source = staged_feed(spark, root, "cur_match_events")
     ingest_events(spark, source, table, checkpoint)
     return event_table(spark, table)
@@ -127,7 +127,7 @@ def running_scores(spark: SparkSession, source: str, table: str, checkpoint: str
     q = (event_stream(spark, source, files_per_batch).writeStream
          .foreachBatch(write_batch).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
-    _run(q)
+    run_to_end(q)
 
 
 def score_table(spark: SparkSession, table: str, matches: DataFrame) -> DataFrame:
@@ -136,7 +136,7 @@ def score_table(spark: SparkSession, table: str, matches: DataFrame) -> DataFram
     ``matches`` has one row per match_id with home_team_id and away_team_id.
     Goals of any other team count for neither side.
     """
-    counts = _stored(spark, f"{table}/counts", GOAL_COUNTS)
+    counts = stored_batches(spark, f"{table}/counts", GOAL_COUNTS)
     if counts is None:
         return spark.createDataFrame([], SCORE_SCHEMA)
     side = lambda team: F.sum(F.when(F.col("team_id") == F.col(team), F.col("goals")).otherwise(0))
@@ -147,7 +147,7 @@ def score_table(spark: SparkSession, table: str, matches: DataFrame) -> DataFram
 
 def live_match_scores(spark: SparkSession, root: str) -> DataFrame:
     """Running goals per side for every current match with a goal event."""
-    table, checkpoint = _job_dirs(spark, "staged-goal-counts", root)
+    table, checkpoint = job_folders(spark, "staged-goal-counts", root)
     matches = latest_version(read_feed(spark, root, "cur_matches"), ["match_id"], "updated_at")
     source = staged_feed(spark, root, "cur_match_events")
     running_scores(spark, source, table, checkpoint)
@@ -181,12 +181,12 @@ def card_windows(spark: SparkSession, source: str, table: str, checkpoint: str,
 
     q = (counts.writeStream.outputMode("update").foreachBatch(write_batch)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _run(q)
+    run_to_end(q)
 
 
 def window_table(spark: SparkSession, table: str) -> DataFrame:
     """The newest counts of every window."""
-    rows = _stored(spark, table, WINDOW_SCHEMA)
+    rows = stored_batches(spark, table, WINDOW_SCHEMA)
     if rows is None:
         return spark.createDataFrame([], WINDOW_SCHEMA)
     return (rows.groupBy("window_start", "window_end")
@@ -195,7 +195,7 @@ def window_table(spark: SparkSession, table: str) -> DataFrame:
 
 def live_card_windows(spark: SparkSession, root: str) -> DataFrame:
     """Cards per fifteen-minute window of event time from the streamed feed."""
-    table, checkpoint = _job_dirs(spark, "staged-card-counts", root)
+    table, checkpoint = job_folders(spark, "staged-card-counts", root)
     source = staged_feed(spark, root, "cur_match_events")
     card_windows(spark, source, table, checkpoint)
     return window_table(spark, table)
