@@ -260,7 +260,7 @@ def _title_rows(model: StarModel) -> DataFrame:
     return model.dim_tournament.join(teams, "winner", "inner").select("tournament_id", "team_key")
 
 
-def _with_attributes(model: StarModel, fact: DataFrame, names: Sequence[str]) -> DataFrame:
+def with_attributes(model: StarModel, fact: DataFrame, names: Sequence[str]) -> DataFrame:
     """``fact`` with the named dimension attributes; an unresolved key leaves them null."""
     wanted: dict[tuple[str, str], list[str]] = {}
     for name in names:
@@ -312,7 +312,7 @@ def evaluate(model: StarModel, measures: Sequence[str], by: Sequence[str] = ("te
         rows = facts[fact]()
         if per_team:
             rows = rows.where(F.col("team_key").isNotNull())
-        rows = _with_attributes(model, rows, reached)
+        rows = with_attributes(model, rows, reached)
         for column, values in where.items():
             if (column in reached) and (column != "card_type" or fact == "cards"):
                 rows = rows.where(F.col(column).isin(*values))
@@ -395,7 +395,7 @@ def measure_cube(model: StarModel) -> DataFrame:
         "goals": (model.fact_goals, {c: counts[c] for c in ("goals", "penalty_goals", "shootout_goals")}),
         "cards": (model.fact_bookings, {c: counts[c] for c in ("yellow", "second_yellow", "red")}),
     }
-    reduced = [_with_attributes(model, fact, CUBE_SLICERS).groupBy(*CUBE_SLICERS)
+    reduced = [with_attributes(model, fact, CUBE_SLICERS).groupBy(*CUBE_SLICERS)
                .agg(*[a.alias(c) for c, a in aggs.items()], F.count(F.lit(1)).alias(f"{name}_rows"))
                for name, (fact, aggs) in parts.items()]
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), reduced)
@@ -438,7 +438,7 @@ def average_measure_cube(model: StarModel) -> DataFrame:
         return F.sum(F.when(F.col(rows), F.col(value)))
 
     def cells(fact: DataFrame, **sums: Column) -> DataFrame:
-        return _with_attributes(model, fact, AVERAGE_SLICERS).groupBy(*AVERAGE_SLICERS).agg(*[c.alias(n) for n, c in sums.items()])
+        return with_attributes(model, fact, AVERAGE_SLICERS).groupBy(*AVERAGE_SLICERS).agg(*[c.alias(n) for n, c in sums.items()])
 
     known = F.col("total_xg").isNotNull()
     stacked = cells(
@@ -461,7 +461,7 @@ def average_measure_cube(model: StarModel) -> DataFrame:
         named(AVERAGE_SLICERS).alias("slicers"), named(edition).alias("title_slicers"), pick("played").alias("matches"),
         F.try_divide(pick("possession"), pick("n")).alias("avg_possession"),
         F.try_divide(pick("shots"), pick("matches")).alias("avg_shots"), F.try_divide(pick("xg"), pick("xg_n")).alias("avg_xg"))
-    titles = (_with_attributes(model, _title_rows(model), edition).cube(*edition)
+    titles = (with_attributes(model, _title_rows(model), edition).cube(*edition)
               .agg(named(edition).alias("title_slicers"), F.count(F.lit(1)).alias("titles")))  # a few rows per edition
     same = F.col("c.title_slicers") == F.col("t.title_slicers")
     for c in edition:

@@ -5,8 +5,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from starforge.plans import names, timeline
+from starforge.plans import measures, names, sketches, timeline
 from starforge.plans.model import StarModel
+from starforge.plans.model_sql import with_model
 from starforge.plans.refresh import GROWING, LiveModel
 from starforge.sources.feeds import RawFeeds
 from tests.helpers import assert_same, data_root, duck, rows_of_spark
@@ -71,6 +72,23 @@ def test_scores_at_cards_equal_a_nested_loop(spark):
     assert len({w[6:] for w in wanted}) > 5
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_team_travel_matches_reference_sql(spark, scale):
+    root = data_root(scale)
+    assert_same(timeline.team_travel(spark, root), duck(root), with_model(timeline.TEAM_TRAVEL_SQL, ("latest_cur_matches", "team_id_crosswalk")), tol=1e-4)
+
+
+def test_scorer_sketches_are_close_to_exact_counts(spark):
+    model = StarModel.open(spark, data_root("sf0.01"))
+    goals = measures.with_attributes(model, model.goal_log.where("NOT own_goal AND scorer_id IS NOT NULL"), sketches.SLICERS)
+    exact = {tuple(r)[:-1]: r.n for r in goals.cube(*sketches.SLICERS).agg(
+        F.grouping_id().alias("g"), F.count_distinct("source", "scorer_id").alias("n")).select(*sketches.SLICERS, "g", "n").collect()}
+    bits = {",".join(n for i, n in enumerate(sketches.SLICERS) if not g >> (2 - i) & 1): g for g in range(8)}
+    found = {(r.year, r.stage_name, r.team_name, bits[r.slicers]): r.scorers for r in sketches.scorer_sketches.on_model(model).collect()}
+    assert found.keys() == exact.keys() and len(found) > 500
+    assert all(abs(found[k] - n) <= 0.05 * n for k, n in exact.items())
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_alias_suggestions_equal_all_pairs(spark, scale):
     root = data_root(scale)
