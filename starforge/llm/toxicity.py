@@ -14,9 +14,8 @@ parallel.
 from __future__ import annotations
 
 import re
-import uuid
 import zlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -25,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm.tables import read_table
-from starforge.sources.storage import workspace
+from starforge.operators.keys import pin
 
 SAMPLE_PER_LABEL = 3000
 SAMPLE_CHARACTERS = 1 << 15
@@ -246,7 +245,8 @@ def scorer(spark: SparkSession, model: ConvClassifier) -> Callable[[str], Column
             yield pd.Series(shared.value.scores(texts.tolist()))
         shared.value.forget()  # the worker goes on to other tasks
 
-    return toxicity
+    # A deterministic function would be copied into filters, and texts scored twice.
+    return toxicity.asNondeterministic()
 
 
 def language_thresholds(scored: DataFrame) -> dict[str, float]:
@@ -286,41 +286,47 @@ def fit_classifier(docs: DataFrame, known: DataFrame, per_label: int = SAMPLE_PE
     return ConvClassifier().fit([r["text"] for r in kept], np.array([r["toxic"] for r in kept])), [r["doc_id"] for r in kept]
 
 
-def score_documents(docs: DataFrame, labels: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
-    """One row per document: doc (a struct of its columns, or of those in ``keep``), toxicity (0 to 1) and rejected.
+def calibrate(docs: DataFrame, labels: DataFrame) -> tuple[ConvClassifier, Column, DataFrame]:
+    """The classifier, the threshold of a row's ``lang``, and all scores (doc_id, lang, toxicity).
 
-    A document is rejected if its toxicity reaches the threshold of its language,
-    which all labelled documents decide that are not held out; languages
-    without both labels keep 0.5.  The score depends on the text alone.  Null and
-    empty texts are scored like a text without known words.  Each text is scored
-    once; the scores are stored with the rows, and labels meet only ids and scores.
+    All labelled documents that are not held out decide the threshold of their
+    language; languages without both labels keep 0.5.  Only ids and scores are
+    stored and meet the labels, never texts.
     """
     spark = docs.sparkSession
     known = (labels.where(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id")))
              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     model, fitted_ids = fit_classifier(docs.select("doc_id", "text"), known)
-    lang = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")
-    path = workspace(spark, "toxicity", uuid.uuid4().hex)
-    (docs.select(F.struct(*(keep or docs.columns)).alias("doc"), F.col("doc_id").alias("id"), lang.alias("lang"),
-                 scorer(spark, model)("text").alias("toxicity")).write.parquet(path))
-    scored = spark.read.parquet(path)
-    cut = F.lit(0.5)
-    if model.fitted:
-        fitted = spark.createDataFrame([(i,) for i in fitted_ids], known.select("doc_id").schema).withColumn("fitted", F.lit(True))
-        marked = known.join(F.broadcast(fitted), "doc_id", "left").select(
-            F.col("doc_id").alias("id"), "toxic", F.coalesce("fitted", F.lit(False)).alias("fitted"))
-        thresholds = language_thresholds(scored.select("id", "lang", "toxicity").join(marked, "id"))
-        if thresholds:
-            by_lang = F.create_map(*[F.lit(x) for pair in thresholds.items() for x in pair])
-            cut = F.coalesce(F.try_element_at(by_lang, F.coalesce("lang", F.lit("None"))), F.lit(0.5))
-    return scored.select("doc", "toxicity", (F.col("toxicity") >= cut).alias("rejected"))
+    scored = pin(docs.select("doc_id", _language(docs).alias("lang"), scorer(spark, model)("text").alias("toxicity")))
+    fitted = spark.createDataFrame([(i,) for i in fitted_ids], known.select("doc_id").schema).withColumn("fitted", F.lit(True))
+    marked = known.join(F.broadcast(fitted), "doc_id", "left").withColumn("fitted", F.coalesce("fitted", F.lit(False)))
+    thresholds = language_thresholds(scored.join(marked, "doc_id")) if model.fitted else {}
+    by_lang = F.create_map(*[F.lit(x) for pair in thresholds.items() for x in pair]).cast("map<string,double>")
+    return model, F.coalesce(F.try_element_at(by_lang, F.coalesce("lang", F.lit("None"))), F.lit(0.5)), scored
+
+
+def _language(docs: DataFrame) -> Column:
+    return (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string")
+
+
+def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """One row per document: doc (a struct of all its columns), toxicity (0 to 1) and rejected.
+
+    A document is rejected if its toxicity reaches the threshold of its language.
+    The score depends on the text alone.  Null and empty texts are scored like a
+    text without known words.  Scoring again is cheaper than storing all texts
+    beside their scores until the thresholds are known.
+    """
+    model, threshold, _ = calibrate(docs, labels)
+    scored = docs.select(F.struct("*").alias("doc"), _language(docs).alias("lang"), scorer(docs.sparkSession, model)("text").alias("toxicity"))
+    return scored.select("doc", "toxicity", (F.col("toxicity") >= threshold).alias("rejected"))
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of all documents, with the rows whose labels were never learned from marked."""
-    scored = score_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), ["doc_id"])
-    return scored.select("doc.doc_id", held_out(F.col("doc.doc_id")).alias("held_out"), F.col("toxicity").alias("score"),
-                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "rejected")
+    _, threshold, scored = calibrate(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), (F.col("toxicity") >= threshold).alias("rejected"))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:

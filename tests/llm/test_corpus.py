@@ -210,7 +210,7 @@ def test_url_rules_and_spreading_trust(spark):
 def test_toxicity_on_held_out_rows(spark, docs, empty):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     table, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
-    scored = toxicity.score_documents(table, labels, ["doc_id"]).select("doc.doc_id", "toxicity").join(labels, "doc_id")
+    scored = toxicity.score_documents(table, labels).select("doc.doc_id", "toxicity").join(labels, "doc_id")
     rows = scored.where(toxicity.held_out(scored["doc_id"]) & scored["toxic"].isNotNull()).select("toxicity", "toxic").collect()
     assert sum((r.toxicity >= 0.5) == r.toxic for r in rows) >= 0.95 * len(rows)
     assert toxicity.score_documents(docs, labels).where("toxicity BETWEEN 0 AND 1").count() == docs.count()
