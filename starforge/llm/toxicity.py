@@ -286,7 +286,7 @@ def fit_classifier(docs: DataFrame, known: DataFrame, per_label: int = SAMPLE_PE
     return ConvClassifier().fit([r["text"] for r in kept], np.array([r["toxic"] for r in kept])), [r["doc_id"] for r in kept]
 
 
-def calibrate(docs: DataFrame, labels: DataFrame) -> tuple[ConvClassifier, Column, DataFrame]:
+def calibrate(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> tuple[ConvClassifier, Column, DataFrame]:
     """The classifier, the threshold of a row's ``lang``, and all scores (doc_id, lang, toxicity).
 
     All labelled documents that are not held out decide the threshold of their
@@ -296,7 +296,7 @@ def calibrate(docs: DataFrame, labels: DataFrame) -> tuple[ConvClassifier, Colum
     spark = docs.sparkSession
     known = (labels.where(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id")))
              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    model, fitted_ids = fit_classifier(docs.select("doc_id", "text"), known)
+    model, fitted_ids = fit_classifier(docs.select("doc_id", "text"), known, per_label)
     scored = pin(docs.select("doc_id", _language(docs).alias("lang"), scorer(spark, model)("text").alias("toxicity")))
     fitted = spark.createDataFrame([(i,) for i in fitted_ids], known.select("doc_id").schema).withColumn("fitted", F.lit(True))
     marked = known.join(F.broadcast(fitted), "doc_id", "left").withColumn("fitted", F.coalesce("fitted", F.lit(False)))

@@ -20,10 +20,11 @@ def test_a_language_outside_the_fitting_sample_gets_its_own_threshold(spark):
     noise = lambda n: " ".join(f"w{i}" for i in rng.integers(0, 50, n))
     rows = [(i, f"{noise(10)} {'vex' if i % 2 else 'tea'}", "is" if i >= 400 else "en", i % 2) for i in range(800)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
-    _, cuts = toxicity.fit_classifier(docs.drop("toxic"), docs.select("doc_id", "toxic"), per_label=20)
+    _, threshold, scored = toxicity.calibrate(docs.drop("toxic"), docs.select("doc_id", "toxic"), per_label=20)
+    cuts = {r.lang: r.cut for r in scored.select("lang", threshold.alias("cut")).distinct().collect()}
     assert cuts.keys() == {"en", "is"}
     scored = toxicity.score_documents(docs.drop("toxic"), docs.select("doc_id", "toxic"))
-    assert scored.where("rejected != (doc_id % 2 = 1)").count() <= 8
+    assert scored.where("rejected != (doc.doc_id % 2 = 1)").count() <= 8
 
 
 def test_best_threshold_equals_trying_every_cut():
