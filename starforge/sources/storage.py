@@ -74,6 +74,12 @@ def replace_folder(spark: SparkSession, new: str, path: str) -> None:
     fs.rename(jvm_path(new), p)
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the caller made itself in this run; never call it for any other path."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names in a folder, without hidden ones, in order."""
     fs, p = _fs(spark, path)
