@@ -72,21 +72,33 @@ def _numbered_sides(model: StarModel) -> DataFrame:
     return positions_within(s, ["team_name"], side_order(), "seq")
 
 
+# Rows of one team that a window task takes at once, and results that count as form.
+CHUNK_ROWS = 1 << 16
+FORM_RESULTS = 5
+
+
+def rolling_form(numbered: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """``numbered`` (team_name, seq from 1, points) with form_points and matches_in_window over the last five results.
+
+    A team's results are cut into chunks, so a hot team is spread over many
+    tasks.  Only the few results just before a chunk are copied into it.
+    """
+    before = FORM_RESULTS - 1
+    chunk = lambda at: F.floor((at - 1) / chunk_rows)
+    # The last results of a chunk also lie, as copies, in the next one.
+    places = F.array_distinct(F.array(chunk(F.col("seq")), chunk(F.col("seq") + before)))
+    last = Window.partitionBy("team_name", "_chunk").orderBy("seq").rowsBetween(-before, Window.currentRow)
+    return (numbered.withColumn("_chunk", F.explode(places))
+            .withColumn("form_points", F.sum("points").over(last)).withColumn("matches_in_window", F.count(F.lit(1)).over(last))
+            .where(F.col("_chunk") == chunk(F.col("seq"))).drop("_chunk"))
+
+
 @model_job
 def team_form_rolling(model: StarModel) -> DataFrame:
     """Points of each result and the sum over the team's last five results up to it."""
     s = _numbered_sides(model).withColumn("points", result_points("goals_for", "goals_against"))
-    # Each row contributes its points to itself and the next four rows of its
-    # team; grouping on (team, target position) spreads even a hot team.
-    spread = s.select("team_name", F.explode(F.sequence(F.col("seq"), F.col("seq") + 4)).alias("seq"),
-                      F.col("points").alias("p"))
-    window = spread.groupBy("team_name", "seq").agg(F.sum("p").alias("form_points"),
-                                                    F.count(F.lit(1)).alias("matches_in_window"))
-    return s.join(window, ["team_name", "seq"], "inner").select(
-        "team_name", "source", "source_match_id", "match_date",
-        F.col("points").cast("int").alias("points"),
-        F.col("form_points").cast("int").alias("form_points"),
-        F.col("matches_in_window").cast("int").alias("matches_in_window"))
+    return rolling_form(s).select("team_name", "source", "source_match_id", "match_date",
+                                  *[F.col(c).cast("int").alias(c) for c in ("points", "form_points", "matches_in_window")])
 
 
 @model_job

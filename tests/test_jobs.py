@@ -278,6 +278,17 @@ def test_match_upsert_is_order_free_idempotent_and_resumable(spark):
     assert got == {1: ("Completed", 2), 2: ("Scheduled", None), 3: ("Postponed", None)}
 
 
+def test_a_merge_rewrites_only_the_ranges_it_touches(spark):
+    schema = FEED_SCHEMAS["cur_matches"]
+    table = MatchTable(spark, _fresh("matches-ranges-"), range_ids=10)
+    table.merge("all", spark.createDataFrame([_match(i, "Live", 1, 0) for i in range(40)], schema))
+    before = set(table.read().inputFiles())
+    table.merge("late", spark.createDataFrame([_match(12, "Completed", 9, 3), _match(41, "Live", 9, 0)], schema))
+    after = table.read()
+    assert {f.rpartition("span=")[2][0] for f in before & set(after.inputFiles())} == {"0", "2", "3"}
+    assert {r["match_id"]: r["home_score"] for r in after.collect()} == {i: 3 if i == 12 else 0 for i in [*range(40), 41]}
+
+
 def test_of_two_merges_at_once_none_is_lost(spark):
     schema = FEED_SCHEMAS["cur_matches"]
     table = MatchTable(spark, _fresh("matches-race-"))
@@ -296,6 +307,13 @@ def test_of_two_merges_at_once_none_is_lost(spark):
     assert table.committed() == {"inner", "outer"} and {r["match_id"] for r in table.read().collect()} == {1, 2}
 
 
+def test_form_in_chunks_equals_a_running_sum(spark):
+    points = [3, 0, 1, 1, 3, 3, 0, 0, 3, 1, 1, 3, 0]
+    rows = spark.createDataFrame([("A", i, p) for i, p in enumerate(points, 1)] + [("B", 1, 1)], "team_name string, seq long, points int")
+    found = {(r.team_name, r.seq): (r.form_points, r.matches_in_window) for r in analytics.rolling_form(rows, chunk_rows=5).collect()}
+    assert found == {("A", i): (sum(points[max(0, i - 5):i]), min(i, 5)) for i in range(1, 14)} | {("B", 1): (1, 1)}
+
+
 # --------------------------------------------------------------- quarantine
 def test_quarantine_reasons_in_order(spark):
     events = spark.createDataFrame([
