@@ -106,8 +106,16 @@ def fit_and_score(frame: DataFrame, cutoff: dt.date = CUTOFF,
     more than ``z`` standard errors: when the features carry no signal, the
     frequencies are the honest forecast.
     """
-    # Every candidate fit reads the frame many times: keep one row per match cached.
+    # Every candidate fit reads the frame many times: keep one row per match cached until the last fit.
     frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _chosen_forecast(frame, cutoff, regs, z).drop("label")
+    finally:
+        frame.unpersist()
+
+
+def _chosen_forecast(frame: DataFrame, cutoff: dt.date, regs: tuple[float, ...], z: float) -> DataFrame:
+    """Forecasts of the best candidate for the matches from ``cutoff`` on."""
     train = frame.where(F.col("match_date") < F.lit(cutoff))
     test = frame.where(~(F.col("match_date") < F.lit(cutoff)) | F.col("match_date").isNull())
     day = F.datediff(F.col("match_date"), F.lit(dt.date(1970, 1, 1)))
@@ -126,10 +134,8 @@ def fit_and_score(frame: DataFrame, cutoff: dt.date = CUTOFF,
         if better and gain < best_gain:
             best_reg, best_gain = reg, gain
     if best_reg is None:
-        out = _with_frequencies(test, _frequencies(train))
-    else:
-        out = _probabilities(_pipeline(best_reg).fit(train).transform(test))
-    return out.drop("label")
+        return _with_frequencies(test, _frequencies(train))
+    return _probabilities(_pipeline(best_reg).fit(train).transform(test))
 
 
 def match_outcome_model(spark: SparkSession, root: str) -> DataFrame:
