@@ -2,12 +2,13 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from starforge.functions.exprs import (collapse_flags, flag_to_bool, full_name,
                                        parse_stoppage_minute, presence_flag, score_text)
 from starforge.operators.checks import check_counts, constraint_report
-from starforge.operators.conform import (first_wins, latest_version, new_members, resolve_alias,
+from starforge.operators.conform import (first_wins, latest_version, new_members, one_per_key, resolve_alias,
                                          scope_filter)
 from starforge.operators.keys import positions_within, rank_key
 
@@ -122,3 +123,14 @@ def test_check_counts_reports_missing_groups(spark):
     got = {r["event_type"]: (r["actual"], r["expected"], r["matches"])
            for r in check_counts(actual, expected, ["event_type"]).collect()}
     assert got == {"Goal": (3, 3, True), "Assist": (2, 0, False), "Red Card": (0, 1, False)}
+
+
+@pytest.mark.parametrize("merge", [lambda df: first_wins(df, ["id"], ["ts"]), lambda df: latest_version(df, ["id"], "ts"),
+                                   lambda df: one_per_key(df, ["id"])])
+def test_merges_sort_rows_only_after_dealing_them_out(spark, merge):
+    df = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (2, 1, "c")], "id long, ts long, name string")
+    merged = merge(df)
+    above, _, below = merged._jdf.queryExecution().executedPlan().toString().partition("Exchange")
+    assert "Aggregate" in above
+    assert "Aggregate" not in below and "Sort" not in below
+    assert merged.count() == 2
