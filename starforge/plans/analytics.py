@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starforge.config import CURRENT, HISTORICAL
 from starforge.functions.exprs import result_points
-from starforge.operators.conform import scope_filter
+from starforge.operators.conform import dealt, scope_filter
 from starforge.operators.keys import positions_within
 from starforge.plans.model import StarModel, model_job, source_rank
 
@@ -367,7 +367,9 @@ def comeback_record(model: StarModel) -> DataFrame:
     match = ["match_key", "home_team_key", "away_team_key", "home_score", "away_score"]
     goals = (model.fact_goals.where(~((F.col("source") == CURRENT) & F.col("penalty")))
              .select("match_key", "team_key", "minute"))
-    per_minute = (m.select(*match).join(goals, "match_key", "inner").groupBy(*match, "minute")
+    rows = model.size_of("fact_goals") + model.size_of("fact_matches")
+    per_minute = (dealt(m.select(*match), rows, "match_key").join(dealt(goals, rows, "match_key"), "match_key", "inner")
+                  .groupBy(*match, "minute")
                   .agg(F.count_if(F.col("team_key") == F.col("home_team_key")).alias("home"),
                        F.count_if(F.col("team_key") == F.col("away_team_key")).alias("away")))
     so_far = Window.partitionBy("match_key").orderBy("minute").rowsBetween(Window.unboundedPreceding, 0)

@@ -3,12 +3,13 @@
 import pytest
 
 from starforge.operators import conform
-from starforge.plans import reconcile, timeline
+from starforge.plans import analytics, reconcile, timeline
 from starforge.plans.model import StarModel
 from tests.helpers import data_root
 
 
 @pytest.mark.parametrize("query, tables", [
+    (analytics.comeback_record, ["fact_goals", "fact_matches"]),
     (timeline.score_at_event, ["fact_bookings", "fact_goals", "fact_matches"]),
     (reconcile.load_reconciliation, ["cur_match_events"]),
 ])
