@@ -146,13 +146,13 @@ class LiveModel:
         waiting = self._read(state, "waiting_events")
         arrived = waiting.join(new_keys.select(F.col("source_match_id").cast("long").alias("match_id")), "match_id", "left_semi")
         all_keys = keys.unionByName(new_keys)
-        event_rows = model.current_events(fresh.unionByName(arrived.select(*EVENT_COLUMNS)), all_keys)
-        new_events, _ = self._numbered(event_rows, ["event_id"], "event_key", rows["event_log"])
+        event_rows = model.current_events(fresh.unionByName(arrived.select(*EVENT_COLUMNS)), all_keys, fresh.count())
+        new_events, n_events = self._numbered(event_rows, ["event_id"], "event_key", rows["event_log"])
         new_events = pin(new_events)
         referees = model.referee_rows(changed).join(model.dim_referee_current, "raw_referee_id", "left_anti")
         grown = {"event_log": new_events}
-        for table, found, order in (("goal_log", model.current_goals(new_events), ["native_id"]),
-                                    ("booking_log", model.current_bookings(new_events), ["native_id"]),
+        for table, found, order in (("goal_log", model.current_goals(new_events, n_events), ["native_id"]),
+                                    ("booking_log", model.current_bookings(new_events, n_events), ["native_id"]),
                                     ("fact_match_team_stats_current", model.current_team_stats(new_keys), ["match_key", "team_key"]),
                                     ("dim_referee_current", referees, ["raw_referee_id"])):
             grown[table], _ = self._numbered(found, order, GROWING[table], rows[table])
