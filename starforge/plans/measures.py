@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.config import CURRENT, HISTORICAL
+from starforge.operators.conform import dealt_if_large
 from starforge.plans.model import StarModel, model_job
 
 
@@ -366,7 +367,7 @@ def match_measures(model: StarModel) -> DataFrame:
         MEASURES["avg_possession"].agg().alias("avg_possession"), F.sum("total_shots").cast("long").alias("total_shots"))
     detail = model.fact_matches_current_detail.select(
         "match_key", (F.col("home_xg") + F.col("away_xg")).cast("double").alias("total_xg"))
-    out = model.fact_matches.select("match_key", "source", "source_match_id")
+    out = dealt_if_large(model.fact_matches.select("match_key", "source", "source_match_id"), model.size_of("fact_matches"), "match_key")
     for part in (goals, cards, stats, detail):
         out = out.join(part, "match_key", "left")
     return out.select("source", "source_match_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starforge.operators import conform, keys
-from starforge.plans import analytics, reconcile, timeline
+from starforge.plans import analytics, measures, reconcile, timeline
 from starforge.plans.model import StarModel
 from tests.helpers import data_root
 
@@ -33,7 +33,7 @@ def test_keyed_rows_are_sorted_in_tasks_of_bounded_size(spark, monkeypatch):
 def test_merges_and_joins_of_the_model_follow_the_rows(spark, monkeypatch):
     monkeypatch.setattr(conform, "TASK_ROWS", 500)
     model = StarModel(spark, data_root("sf0.01"))
-    for query, table in ((lambda m: m.events_once, "cur_match_events"),):
+    for query, table in ((lambda m: m.events_once, "cur_match_events"), (measures.match_measures.on_model, "fact_matches")):
         frame = query(model)
         parts = model.size_of(table) // 500 + 1
         assert parts > 8 and f", {parts}), REPARTITION_BY_NUM" in frame._jdf.queryExecution().executedPlan().toString()
