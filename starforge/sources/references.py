@@ -30,18 +30,24 @@ def column_references(tables: dict[str, DataFrame], least_percent: int = LEAST_P
     (no value of the other column stands in two rows that differ anywhere).
     """
     def cells(name: str, df: DataFrame) -> DataFrame:
-        # As JSON, rows with nulls in different places differ; their plain hashes would not.
-        row = F.xxhash64(F.to_json(F.struct("*"))).alias("row")
-        values = [F.struct(F.lit(f.name).alias("column_name"), F.lit(_KINDS[type(f.dataType)]).alias("kind"), F.col(f.name).cast("string").alias("value"))
+        # A hash passes over nulls, so rows with nulls in different places differ only by the marks.
+        row = F.xxhash64(*[c for f in df.schema for c in (F.col(f.name), F.col(f.name).isNull())]).alias("row")
+        values = [F.struct(F.lit(place[name, f.name]).alias("place"), F.lit(_KINDS[type(f.dataType)]).alias("kind"), F.col(f.name).cast("string").alias("value"))
                   for f in df.schema if type(f.dataType) in _KINDS]
-        return df.select(F.lit(name).alias("feed"), row, F.inline(F.array(*values))).where("value IS NOT NULL")
+        return df.select(row, F.inline(F.array(*values))).where("value IS NOT NULL")
 
-    counts = (reduce(DataFrame.unionByName, [cells(*t) for t in tables.items()]).groupBy("kind", "value", "feed", "column_name")
+    # Cells carry the number of their column, not its names, which would outweigh most values.
+    named = [(name, f.name) for name, df in tables.items() for f in df.schema if type(f.dataType) in _KINDS]
+    place = {column: i for i, column in enumerate(named)}
+    counts = (reduce(DataFrame.unionByName, [cells(*t) for t in tables.items()]).groupBy("kind", "value", "place")
               .agg(F.count(F.lit(1)).alias("n"), (F.min("row") != F.max("row")).alias("repeats")))
-    places = counts.groupBy("kind", "value").agg(F.array_sort(F.collect_list(F.struct("feed", "column_name", "n", "repeats"))).alias("at"))
+    places = counts.groupBy("kind", "value").agg(F.array_sort(F.collect_list(F.struct("place", "n", "repeats"))).alias("at"))
     # A value has at most one entry per column, and values of the same columns are added up before they are paired.
-    shared = places.select(F.transform("at", lambda a: F.struct(a["feed"], a["column_name"], a["repeats"])).alias("others"), F.inline("at"))
-    sums = shared.groupBy("others", "feed", "column_name").agg(F.sum("n").alias("n"))
+    shared = places.select(F.transform("at", lambda a: F.struct(a["place"], a["repeats"])).alias("others"), F.inline("at"))
+    few = shared.groupBy("others", "place").agg(F.sum("n").alias("n"))
+    names = F.array(*[F.struct(F.lit(feed).alias("feed"), F.lit(column).alias("column_name")) for feed, column in named])
+    sums = few.select(F.transform("others", lambda a: F.struct(names[a["place"]]["feed"], names[a["place"]]["column_name"], a["repeats"])).alias("others"),
+                      names[F.col("place")]["feed"].alias("feed"), names[F.col("place")]["column_name"].alias("column_name"), "n")
     pairs = sums.select("feed", "column_name", "n", F.inline("others").alias("ref_feed", "ref_column", "repeats"))
     rows = F.when((F.col("feed") == F.col("ref_feed")) & (F.col("column_name") == F.col("ref_column")), F.col("n"))
     own = sums.groupBy("feed", "column_name").agg(F.sum("n").alias("row_count"))
