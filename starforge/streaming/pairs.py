@@ -1,32 +1,32 @@
 """Streaming jobs that relate events of one match: reviewed goals, and silences of the feed.
 
 Both read the live event feed as a stream and write into batch folders that a
-repeated batch overwrites.  What they remember is part of the checkpoint, so a
-stop and restart at any point neither loses nor repeats a row.
+repeated batch overwrites.  What they remember is in the checkpoint or in earlier
+batch folders, so a stop and restart at any point neither loses nor repeats a row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from starforge.operators.conform import dealt
 from starforge.sources.feeds import staged_feed
 from starforge.streaming.events import BATCH_COL, event_stream, job_folders, run_to_end, stored_batches
 
 
-def _write_batches(rows: DataFrame, table: str, checkpoint: str, mode: str) -> None:
-    """Run ``rows`` until the feed is drained, one folder of ``table`` per batch."""
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/{BATCH_COL}={batch_id}")
-
-    run_to_end(rows.writeStream.outputMode(mode).foreachBatch(write_batch)
+def _run_batches(rows: DataFrame, store: Callable[[DataFrame, str, int], None], table: str, checkpoint: str) -> None:
+    """Run ``rows`` until the feed is drained; ``store`` writes each batch to ``table``."""
+    run_to_end(rows.writeStream.foreachBatch(lambda batch, batch_id: store(batch, table, batch_id))
                .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+def _store_batch(batch: DataFrame, table: str, batch_id: int) -> None:
+    batch.write.mode("overwrite").parquet(f"{table}/{BATCH_COL}={batch_id}")
+
+
 # --------------------------------------------------------------- reviewed goals
 REVIEWED_GOALS = ("goal_event_id bigint, review_event_id bigint, match_id bigint, team_id bigint, "
                   "goal_ts timestamp, review_ts timestamp")
@@ -49,7 +49,7 @@ def review_pairs(spark: SparkSession, source: str, table: str, checkpoint: str,
     reviews = once("VAR Review").select(F.col("event_id").alias("review_event_id"), F.col("match_id").alias("reviewed"),
                                         F.col("event_ts").alias("review_ts"))
     pairs = goals.join(reviews, F.expr("match_id = reviewed AND review_ts >= goal_ts AND review_ts <= goal_ts + INTERVAL 5 MINUTES"))
-    _write_batches(pairs.select("goal_event_id", "review_event_id", "match_id", "team_id", "goal_ts", "review_ts"), table, checkpoint, "append")
+    _run_batches(pairs.select("goal_event_id", "review_event_id", "match_id", "team_id", "goal_ts", "review_ts"), _store_batch, table, checkpoint)
 
 
 def review_table(spark: SparkSession, table: str) -> DataFrame:
@@ -67,7 +67,7 @@ def reviewed_goals(spark: SparkSession, root: str) -> DataFrame:
 
 # --------------------------------------------------------------- silent matches
 SILENCE_MICROS = 30 * 60 * 1_000_000
-SILENCES = "match_id bigint, silences array<bigint>"
+SILENCES = "match_id bigint, runs array<bigint>, silences array<bigint>"
 
 
 def merge_runs(runs: list[int], times: Iterable[int], longest: int = SILENCE_MICROS) -> list[int]:
@@ -86,23 +86,36 @@ def merge_runs(runs: list[int], times: Iterable[int], longest: int = SILENCE_MIC
     return merged
 
 
+def store_silences(times: DataFrame, table: str, batch_id: int) -> None:
+    """Write the runs and pauses of each match whose runs the events at ``times`` (match_id, at) change.
+
+    The runs known so far are the newest ones that earlier batches stored.
+    Times are gathered and matched to them for all matches at once; only the
+    merge of one match's few runs and times is left to a function per row.
+    """
+    merged = F.udf(lambda runs, new: merge_runs([int(t) for t in runs], [int(t) for t in new]), "array<bigint>", useArrow=True)
+    # Otherwise the optimizer copies the function into the filter below, and each match is merged twice.
+    merged = merged.asNondeterministic()
+    new = dealt(times, times.count(), "match_id").groupBy("match_id").agg(F.collect_set("at").alias("new"))
+    seen = stored_batches(times.sparkSession, table, SILENCES, below=batch_id)
+    if seen is None:
+        known = new.withColumn("before", F.array().cast("array<bigint>"))
+    else:
+        newest = seen.groupBy("match_id").agg(F.max_by("runs", BATCH_COL).alias("before"))
+        known = new.join(newest, "match_id", "left").withColumn("before", F.coalesce("before", F.array().cast("array<bigint>")))
+    runs = known.select("match_id", "before", merged("before", "new").alias("runs")).where("runs != before")
+    _store_batch(runs.select("match_id", "runs", F.expr("slice(runs, 2, size(runs) - 2)").alias("silences")), table, batch_id)
+
+
 def track_silences(spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int | None = None) -> None:
     """Keep in ``table`` the pauses of over 30 minutes between a match's events.
 
-    The state of a match is where its runs of events start and end: two times,
-    and two more per pause.  A batch writes all pauses of the matches whose pauses it changed.
+    What is remembered of a match is where its runs of events start and end: two
+    times, and two more per pause.
     """
-    def update(key: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = list(state.get[0]) if state.exists else []
-        after = merge_runs(before, (int(t) for batch in batches for t in batch["at"].unique()))
-        state.update((after,))
-        if after[1:-1] != before[1:-1]:
-            yield pd.DataFrame({"match_id": [key[0]], "silences": [after[1:-1]]})
-
     times = event_stream(spark, source, files_per_batch).where("match_id IS NOT NULL AND event_ts IS NOT NULL").select(
         "match_id", F.unix_micros("event_ts").alias("at"))
-    pauses = times.groupBy("match_id").applyInPandasWithState(update, SILENCES, "runs array<bigint>", "update", GroupStateTimeout.NoTimeout)
-    _write_batches(pauses, table, checkpoint, "update")
+    _run_batches(times, store_silences, table, checkpoint)
 
 
 def silence_table(spark: SparkSession, table: str) -> DataFrame:
@@ -119,7 +132,7 @@ def silence_table(spark: SparkSession, table: str) -> DataFrame:
 
 def silent_matches(spark: SparkSession, root: str) -> DataFrame:
     """Pauses of over 30 minutes in the streamed event feed of each match."""
-    table, checkpoint = job_folders(spark, "silent-matches", root)
+    table, checkpoint = job_folders(spark, "match-silences", root)
     track_silences(spark, staged_feed(spark, root, "cur_match_events"), table, checkpoint)
     return silence_table(spark, table)
 

@@ -47,6 +47,17 @@ def test_runs_of_events_in_any_order():
     assert pairs.merge_runs([0, 10, 20, 30], [15], longest=5) == [0, 30]
 
 
+def test_repeated_batch_of_times_starts_from_earlier_batches(spark):
+    table = tempfile.mkdtemp(prefix="silences-")
+    minute = 60_000_000
+    # Made-up times, in minutes: the second batch splits a silence of match 1 and adds match 2.
+    batches = [[(1, 0), (1, 100), (3, 5)], [(1, 50), (2, 0), (2, 31), (3, 5)]]
+    for number in (0, 1, 1):
+        pairs.store_silences(spark.createDataFrame([(m, t * minute) for m, t in batches[number]], "match_id bigint, at bigint"), table, number)
+    assert sorted((r.match_id, r.silent_minutes) for r in pairs.silence_table(spark, table).collect()) == [(1, 50), (1, 50), (2, 31)]
+    assert spark.read.parquet(f"{table}/batch_id=1").count() == 2
+
+
 @pytest.mark.parametrize("job, sql", [(pairs.reviewed_goals, pairs.REVIEWED_GOALS_SQL), (pairs.silent_matches, pairs.SILENT_MATCHES_SQL)])
 def test_final_tables_equal_reference_sql(spark, job, sql):
     root = data_root("sf0.01")
