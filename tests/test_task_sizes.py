@@ -41,3 +41,12 @@ def test_merges_and_joins_of_the_model_follow_the_rows(spark, monkeypatch):
     for table in ("fact_goals", "fact_bookings", "fact_match_events_current", "fact_matches_current_detail", "fact_match_team_stats_current"):
         assert getattr(model, table).exceptAll(getattr(known, table)).isEmpty()
         assert getattr(model, table).count() == getattr(known, table).count()
+
+
+def test_rows_are_dealt_out_once_to_drop_copies_and_find_matches(spark, monkeypatch):
+    model = StarModel.open(spark, data_root("sf0.01"))
+    keys_of_matches = model.fact_matches.select("source_match_id", "match_key")
+    monkeypatch.setattr(conform, "TASK_ROWS", 500)
+    stats = model.current_team_stats(keys_of_matches)
+    assert stats._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_NUM") == 1
+    assert stats.count() == model.fact_match_team_stats_current.count()
