@@ -112,6 +112,32 @@ def test_constraint_report_counts_violations(spark):
                    ("child", "not_null", "id"): 0, ("child", "foreign_key", "k"): 1}
 
 
+@pytest.mark.parametrize("parents, children, copies, orphans", [
+    (range(1, 101), [0, 1, 100, 101, 101, None], 0, 3),
+    ([-70, -1, 5, 200], [-70, 0, 5, 5, 201], 0, 2),
+    ([-1, 0, 1, 1, 1, 2, 2], [-2, 1, 3], 5, 2),
+    ([], [7, 7], 0, 2),
+])
+@pytest.mark.parametrize("child_type", ["long", "string"])
+def test_constraint_report_is_exact_with_and_without_gaps(spark, parents, children, copies, orphans, child_type):
+    parent = spark.createDataFrame([(k,) for k in parents], "k int")
+    child = spark.createDataFrame([(k,) for k in children], "k long").select(F.col("k").cast(child_type))
+    report = constraint_report({"parent": parent, "child": child}, unique=[("parent", ["k"])], not_null=[("child", "k")],
+                               foreign=[("child", "k", "parent", "k")])
+    got = {r["check_type"]: r["violations"] for r in report.collect()}
+    assert got == {"unique": copies, "not_null": children.count(None), "foreign_key": orphans}
+
+
+def test_sound_number_keys_are_not_compared_one_by_one(spark):
+    parent = spark.range(1, 1001).withColumnRenamed("id", "k")
+    child = spark.range(5000).select(F.col("id"), (F.col("id") % 1000 + 1).alias("k"))
+    report = constraint_report({"parent": parent, "child": child}, unique=[("parent", ["k"]), ("child", ["id"])],
+                               not_null=[("parent", "k")], foreign=[("child", "k", "parent", "k")])
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti" not in plan and "as string) AS k" not in plan
+    assert report.count() == 4 and report.where("violations > 0").isEmpty()
+
+
 def test_score_text(spark):
     df = spark.createDataFrame([(2, 1), (None, 1)], "h int, a int")
     assert _values(df.select(score_text("h", "a").alias("s")), "s") == ["2 - 1", None]
