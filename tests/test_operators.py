@@ -11,6 +11,7 @@ from starforge.operators.checks import check_counts, constraint_report
 from starforge.operators.conform import (first_wins, latest_version, new_members, one_per_key, resolve_alias,
                                          scope_filter)
 from starforge.operators.keys import positions_within, rank_key
+from starforge.sources.landing import column_profile
 
 
 def _values(df, col):
@@ -138,6 +139,16 @@ def test_sound_number_keys_are_not_compared_one_by_one(spark):
     assert report.count() == 4 and report.where("violations > 0").isEmpty()
 
 
+def test_column_profile_counts_whole_numbers_in_blocks(spark):
+    numbers = [-(1 << 63), -65, -64, -1, 0, 0, 1, 63, 64, (1 << 63) - 1, None, None]
+    profile = column_profile({"t": spark.createDataFrame([(n, n and n % 100, str(n)) for n in numbers], "a long, b int, c string")})
+    assert {tuple(r) for r in profile.select("column_name", "row_count", "null_count", "distinct_count").collect()} == {
+        ("a", 12, 2, 9), ("b", 12, 2, len({n % 100 for n in numbers if n is not None})), ("c", 12, 0, 10)}
+    keys = column_profile({"t": spark.range(6400)})
+    assert keys.first()["distinct_count"] == 6400
+    assert "shiftright(id" in keys._jdf.queryExecution().executedPlan().toString()
+
+
 def test_score_text(spark):
     df = spark.createDataFrame([(2, 1), (None, 1)], "h int, a int")
     assert _values(df.select(score_text("h", "a").alias("s")), "s") == ["2 - 1", None]
